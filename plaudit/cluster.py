@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, AtomicType, FloatType, StringType, StructField, StructType
@@ -62,10 +62,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """How many rows of a few short fields are within the broadcast limit."""
+    return broadcast_limit(spark) // (2 * ROW_OVERHEAD_BYTES)
+
+
 def is_small(frame: DataFrame) -> bool:
     """Measure the frame's rows and say whether they are within the broadcast limit."""
-    row_bytes = sum((_field_bytes(field) for field in frame.schema), F.lit(ROW_OVERHEAD_BYTES).cast("bigint"))
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(frame.sparkSession)
+    row_bytes = " + ".join([f"{ROW_OVERHEAD_BYTES}L", *(f"coalesce({_bytes_of(field)}, 0)" for field in frame.schema)])
+    return (frame.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= broadcast_limit(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -100,14 +105,12 @@ def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]
         return [future.result() for future in futures]
 
 
-def _field_bytes(field: StructField) -> Column:
+def _bytes_of(field: StructField) -> str:
     kind = field.dataType
     if isinstance(kind, StringType):
-        size = F.octet_length(field.name)
-    elif isinstance(kind, AtomicType):
-        size = F.lit(8)
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, FloatType):
-        size = F.array_size(field.name) * 4
-    else:
-        size = F.octet_length(F.to_json(field.name))
-    return F.coalesce(size, F.lit(0))
+        return f"octet_length(`{field.name}`)"
+    if isinstance(kind, AtomicType):
+        return "8"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, FloatType):
+        return f"4 * array_size(`{field.name}`)"
+    return f"octet_length(to_json(`{field.name}`))"

@@ -9,46 +9,45 @@ MAX_EDITS = 2
 # Join keys are cut from this many leading characters, which keeps them at 29 a word and loses no match.
 KEY_LENGTH = 7
 
+# Patterns for "<word> <term>" that match if the edits in their name, and no others, turn the word into the term.
+_SWAP = r"(\S*)(\S)(\S)(\S*+) \1\3\2\4"
+_TWO_SWAPS = r"(\S*)(\S)(\S)(\S*)(\S)(\S)(\S*+) \1\3\2\4\6\5\7"
+_SWAP_THEN_EDIT = r"(\S*)(\S)(\S)(?=\S*+ \1\3\2)(\S*)\S?(\S*+) \1\3\2\4.?\5"
+_EDIT_THEN_SWAP = r"(\S*)(?=\S*+ \1)\S?(\S*)(\S)(\S)(\S*+) \1.?\2\4\3\5"
 
-def deletion_keys(word: Column) -> Column:
+
+def deletion_keys(column: str) -> Column:
     """Hashes of the word's head with up to two characters deleted.
 
     Two words within two edits of each other always share one, so an equi-join on these keys finds every such pair.
     It finds others too; :func:`edit_distance` on the whole words decides.
     """
-    letters = [F.substring(word, place, 1) for place in range(1, KEY_LENGTH + 1)]
-    kept = (some for deleted in range(MAX_EDITS + 1) for some in combinations(letters, KEY_LENGTH - deleted))
-    return F.array_distinct(F.array(*(F.xxhash64(F.concat(*some)) for some in kept)))
-
-
-def edit_distance(left: Column, right: Column) -> Column:
-    """The optimal string alignment distance if it is at most two, else null.
-
-    It differs from Spark's Levenshtein distance in that a swap of neighbours is one edit. Among two edits, a swap
-    must mend either the first or the last difference of the words, so those are the only places to try.
-    """
-    distance = F.least(
-        _plain_edits(left, right, MAX_EDITS),
-        _edits_with_first_swapped(left, right, MAX_EDITS),
-        _edits_with_first_swapped(F.reverse(left), F.reverse(right), MAX_EDITS),
-    )
-    return F.when(F.levenshtein(left, right, 2 * MAX_EDITS) >= 0, distance)
 
+    def key_without(deleted: tuple[int, ...]) -> str:
+        gaps = zip((0, *deleted), (*deleted, KEY_LENGTH + 1))
+        kept = (f"substr(`{column}`, {left + 1}, {right - left - 1})" for left, right in gaps if right > left + 1)
+        return f"xxhash64({' || '.join(kept)})"
 
-def _plain_edits(left: Column, right: Column, allowed: int) -> Column:
-    return F.nullif(F.levenshtein(left, right, allowed), F.lit(-1))
+    deletions = (places for count in range(MAX_EDITS + 1) for places in combinations(range(1, KEY_LENGTH + 1), count))
+    return F.expr(f"array_distinct(array({', '.join(map(key_without, deletions))}))")
 
 
-def _edits_with_first_swapped(left: Column, right: Column, allowed: int) -> Column:
-    """The distance given that a swap mends the first difference; null if none does or too many edits follow."""
+def edit_distance(word: Column, term: Column) -> Column:
+    """The optimal string alignment distance from a word without spaces to a term if it is at most two, else null.
 
-    def swapping_at(place: Column) -> Column:
-        pair = F.substring(left, place, 2)
-        mends = (F.length(pair) == 2) & right.startswith(F.concat(F.left(left, place - 1), F.reverse(pair)))
-        left_rest, right_rest = F.substr(left, place + 2), F.substr(right, place + 2)
-        further = _plain_edits(left_rest, right_rest, allowed - 1)
-        if allowed > 1:
-            further = F.least(further, _edits_with_first_swapped(left_rest, right_rest, allowed - 1))
-        return F.when(mends, further + 1)
+    It is the Levenshtein distance, except that swapping two neighbours is one edit instead of two. So only pairs
+    two to four plain edits apart can be any closer, and only those are searched for swaps.
+    """
 
-    return F.array_min(F.transform(F.sequence(F.lit(1), F.greatest(F.length(left) - 1, F.lit(1))), swapping_at))
+    def differ_by(pattern: str) -> Column:
+        return F.concat_ws(" ", word, term).rlike(rf"(?s)\A{pattern}\z")
+
+    plain = F.levenshtein(word, term, 2 * MAX_EDITS)
+    equally_long = F.length(word) == F.length(term)
+    return (
+        F.when(plain < 0, None)
+        .when((plain == 2) & equally_long & differ_by(_SWAP), 1)
+        .when(plain <= 2, plain)
+        .when((plain == 3) & (differ_by(_SWAP_THEN_EDIT) | differ_by(_EDIT_THEN_SWAP)), 2)
+        .when(equally_long & differ_by(_TWO_SWAPS), 2)
+    )

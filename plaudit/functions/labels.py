@@ -29,7 +29,7 @@ def top_class(values: Column | str) -> Column:
 
 def label_counts(label: str) -> list[Column]:
     """The aggregates ``n_negative``, ``n_neutral`` and ``n_positive`` of a label column."""
-    return [F.count_if(F.col(label) == name).alias(count) for name, count in zip(CLASSES, COUNT_COLUMNS)]
+    return [F.expr(f"count_if(`{label}` = '{name}') AS {count}") for name, count in zip(CLASSES, COUNT_COLUMNS)]
 
 
 def probability_columns(probabilities: str) -> list[Column]:

@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.cluster import checkpoint
@@ -20,6 +20,20 @@ MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 2_000, 200_000
 SEED = 42
 
 
+def count_classes(train: DataFrame) -> dict[str, int]:
+    """The number of reviews of each class that occurs, in class order."""
+    sizes = {name: size for name, size in zip(CLASSES, train.agg(*label_counts("gold_label")).first()) if size}
+    if not sizes:
+        raise ValueError("There are no labelled reviews to learn from.")
+    return sizes
+
+
+def training_tasks(spark: SparkSession, n_rows: int) -> int:
+    """The number of partitions for data that a learner passes over many times."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), n_rows // MAX_ROWS_PER_TASK)
+
+
 @dataclass
 class TrainingSet:
     """Checkpointed ``examples`` of ``(review_id, gold_label, class_no, fold, vector)``.
@@ -34,12 +48,8 @@ class TrainingSet:
     @classmethod
     def embed(cls, train: DataFrame, embedder: Embedder) -> "TrainingSet":
         """Embed labelled reviews once, laid out by id so that seeded learners repeat whatever the input's layout."""
-        counts = train.agg(*label_counts("gold_label")).first()
-        sizes = {name: count for name, count in zip(CLASSES, counts) if count}
-        if not sizes:
-            raise ValueError("There are no labelled reviews to learn from.")
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(sum(counts) / MIN_ROWS_PER_TASK)), sum(counts) // MAX_ROWS_PER_TASK)
+        sizes = count_classes(train)
+        tasks = training_tasks(train.sparkSession, sum(sizes.values()))
         class_no = F.array_position(F.lit(list(sizes)), F.col("gold_label")) - 1
         fold = F.col("fold") if "fold" in train.columns else F.lit(0)
         texts = train.select("review_id", "gold_label", class_no.alias("class_no"), fold.alias("fold"), "text")

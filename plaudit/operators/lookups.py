@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.cluster import ROW_OVERHEAD_BYTES, broadcast_if_small, broadcast_limit, fetch_if_small, is_small
+from plaudit.cluster import broadcast_if_small, broadcast_rows, fetch_if_small, is_small
 from plaudit.functions.batches import split_batch
 from plaudit.functions.text import edited_text
 
@@ -19,7 +19,7 @@ def join_vocabulary(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     if is_small(vocabulary):
         return occurrences.join(F.broadcast(vocabulary), "term").drop("n_seen")
-    room = max(1, broadcast_limit(vocabulary.sparkSession) // (2 * ROW_OVERHEAD_BYTES))
+    room = max(1, broadcast_rows(vocabulary.sparkSession))
     is_common = F.col("n_seen") >= vocabulary.agg(F.sum("n_seen")).first()[0] / room
     common = broadcast_if_small(vocabulary.where(is_common))
     rare = vocabulary.where(~is_common).hint("merge")

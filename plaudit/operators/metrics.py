@@ -50,7 +50,7 @@ def confusion_matrix(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.struct(
             F.lit(actual).alias("actual"),
             F.lit(row_no).alias("row_no"),
-            *(_cell(actual, predicted).alias(f"as_{predicted.lower()}") for predicted in MATRIX_ORDER),
+            *(F.col(_cell(actual, predicted)).alias(f"as_{predicted.lower()}") for predicted in MATRIX_ORDER),
         )
         for row_no, actual in enumerate(MATRIX_ORDER, start=1)
     )
@@ -98,13 +98,13 @@ def error_sheet(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return errors(judged).select(*by, "text", "gold_label", "predicted").toDF(*by, "Text", "Actual", "Predicted")
 
 
-def _cell(actual: str, predicted: str) -> Column:
-    return F.col(f"{actual}_as_{predicted}")
+def _cell(actual: str, predicted: str) -> str:
+    return f"{actual}_as_{predicted}"
 
 
 def _confusion_cells(judged: DataFrame, by: Sequence[str]) -> DataFrame:
     cells = (
-        F.count_if((F.col("gold_label") == actual) & (F.col("predicted") == predicted)).alias(f"{actual}_as_{predicted}")
+        F.expr(f"count_if(gold_label = '{actual}' AND predicted = '{predicted}') AS {_cell(actual, predicted)}")
         for actual in CLASSES
         for predicted in CLASSES
     )
@@ -114,30 +114,28 @@ def _confusion_cells(judged: DataFrame, by: Sequence[str]) -> DataFrame:
 def _class_figures(judged: DataFrame, by: Sequence[str]) -> DataFrame:
     """``support``, ``accuracy`` and ``classes``: the figures of each class among a group's labels or predictions."""
 
-    def figures(name: str) -> Column:
+    def figures(name: str) -> str:
         right = _cell(name, name)
-        actual = sum(_cell(name, other) for other in CLASSES)
-        predicted = sum(_cell(other, name) for other in CLASSES)
-        row = F.struct(
-            F.lit(name).alias("entry"),
-            (right / F.greatest(predicted, F.lit(1))).alias("prec"),
-            (right / F.greatest(actual, F.lit(1))).alias("recall"),
-            (2 * right / (actual + predicted)).alias("f1"),
-            actual.alias("support"),
-        )
-        return F.when(actual + predicted > 0, row)
+        actual = " + ".join(_cell(name, other) for other in CLASSES)
+        predicted = " + ".join(_cell(other, name) for other in CLASSES)
+        return f"""CASE WHEN {actual} + {predicted} > 0 THEN struct(
+            '{name}' AS entry,
+            {right} / greatest({predicted}, 1) AS prec,
+            {right} / greatest({actual}, 1) AS recall,
+            2 * {right} / ({actual} + {predicted}) AS f1,
+            {actual} AS support) END"""
 
     return _confusion_cells(judged, by).select(
-        *(*by, "support"),
-        F.try_divide(sum(_cell(name, name) for name in CLASSES), "support").alias("accuracy"),
-        F.array_compact(F.array(*map(figures, CLASSES))).alias("classes"),
+        *by,
+        "support",
+        F.expr(f"try_divide({' + '.join(_cell(name, name) for name in CLASSES)}, support) AS accuracy"),
+        F.expr(f"array_compact(array({', '.join(map(figures, CLASSES))})) AS classes"),
     )
 
 
 def _weighted_mean(figure: str) -> Column:
-    total = F.aggregate("classes", F.lit(0.0), lambda so_far, row: so_far + row[figure] * row["support"])
-    return F.try_divide(total, "support")
+    return F.expr(f"try_divide(aggregate(classes, 0D, (total, one) -> total + one.{figure} * one.support), support)")
 
 
 def _plain_mean(figure: str) -> Column:
-    return F.try_divide(F.aggregate("classes", F.lit(0.0), lambda so_far, row: so_far + row[figure]), F.size("classes"))
+    return F.expr(f"try_divide(aggregate(classes, 0D, (total, one) -> total + one.{figure}), size(classes))")

@@ -80,13 +80,13 @@ class Refiner:
             reviews = reviews.withColumn("text", F.lower("text"))
         if switches.spelling:
             correct = correct_compounds if switches.compounds else correct_spelling
-            reviews = correct(self.basic_clean(reviews), self._table("spelling_terms")).select(*reviews.columns)
+            # The speller itself deletes punctuation and tidies white space, which completes the basic cleaning.
+            reviews = correct(self._spell_out_emoji(reviews), self._table("spelling_terms")).select(*reviews.columns)
         return self.lemmatize(reviews) if switches.lemmas else reviews
 
     def basic_clean(self, reviews: DataFrame) -> DataFrame:
         """Spell out emoji, delete ASCII punctuation and tidy white space in ``text``."""
-        spelled_out = cleaning.spell_out_emoji(or_empty("text"), self._emoji)
-        return reviews.withColumn("text", collapse_white_space(strip_punctuation(spelled_out)))
+        return self._spell_out_emoji(reviews).withColumn("text", collapse_white_space(strip_punctuation("text")))
 
     def with_emoji_count(self, reviews: DataFrame) -> DataFrame:
         """Add ``emoji_replaced``, the number of emoji that :meth:`basic_clean` spells out."""
@@ -105,6 +105,9 @@ class Refiner:
         """The reviews under each of the three cleaning schemes."""
         return {**self.light_schemes(reviews), REFINED_FULL: self.refine(reviews, Switches(tags=False))}
 
+    def _spell_out_emoji(self, reviews: DataFrame) -> DataFrame:
+        return reviews.withColumn("text", cleaning.spell_out_emoji(or_empty("text"), self._emoji))
+
     @cached_property
     def _emoji(self) -> dict[str, str]:
         rows = fetch_small(self._table("emoji_names"), "emoji table")

@@ -35,20 +35,14 @@ def closest_terms(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     The smallest distance wins, then the highest frequency, then code point order. Candidates come from an equi-join
     on deletion keys, so a word meets a handful of terms and never the whole dictionary.
     """
-    word, term = F.col("word"), F.col("term")
-    word_keys = fan_out(words.select("word"), "word").withColumn("key", F.explode(deletion_keys(word)))
-    term_keys = fan_out(dictionary, "term").withColumn("key", F.explode(deletion_keys(term)))
-    candidates = (
-        word_keys.join(term_keys.hint("shuffle_hash"), "key")
-        .where(F.abs(F.length(word) - F.length(term)) <= MAX_EDITS)
-        .select("word", "term", "frequency")
-    )
-    preference = F.struct("distance", (-F.col("frequency")).alias("rarity"), "term", "frequency")
+    word_keys = fan_out(words.select("word"), "word").withColumn("key", F.explode(deletion_keys("word")))
+    term_keys = fan_out(dictionary, "term").withColumn("key", F.explode(deletion_keys("term")))
+    preference = F.struct("distance", F.negative("frequency").alias("rarity"), "term", "frequency")
     return (
-        fan_out(candidates, "word")
-        .distinct()
-        .withColumn("distance", computed_once(edit_distance(word, term)))
-        .where(F.col("distance").isNotNull())
+        word_keys.join(term_keys.hint("shuffle_hash"), "key")
+        .where(F.abs(F.length("word") - F.length("term")) <= MAX_EDITS)
+        .withColumn("distance", computed_once(edit_distance(F.col("word"), F.col("term"))))
+        .where(F.isnotnull("distance"))
         .groupBy("word")
         .agg(F.min(preference).alias("best"))
         .select("word", "best.distance", "best.term", "best.frequency")

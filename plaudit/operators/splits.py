@@ -45,22 +45,26 @@ def with_folds(train: DataFrame) -> DataFrame:
     return ranked.select(*train.columns, (F.col("rank") % FOLDS).cast("int").alias("fold"))
 
 
-def _digest() -> Column:
-    return F.md5(F.col("review_id").cast("string"))
+def _digest(review_id: Column) -> Column:
+    return F.md5(review_id.cast("string"))
+
+
+def _key(review_id: Column) -> Column:
+    return F.struct(_digest(review_id).alias("digest"), review_id.alias("review_id"))
 
 
 def _in_blocks(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn("digest", _digest()).withColumn("block", F.substring("digest", 1, BLOCK_DIGITS))
+    digest = _digest(F.col("review_id"))
+    return reviews.withColumns({"digest": digest, "block": F.substring(digest, 1, BLOCK_DIGITS)})
 
 
 def _with_side(reviews: DataFrame, strata: Sequence[str]) -> DataFrame:
     """Once each stratum's last test review is known, the side is a comparison and the reviews are not shuffled."""
-    is_test = F.lit(False)
+    last_key = F.lit(None)
     for last in _last_test_reviews(reviews, strata).collect():
         in_stratum = F.col("gold_label") == last.gold_label if strata else F.lit(True)
-        no_later = (_digest() < last.digest) | ((_digest() == last.digest) & (F.col("review_id") <= last.review_id))
-        is_test |= in_stratum & no_later
-    return reviews.withColumn("side", F.when(is_test, TEST).otherwise(TRAIN))
+        last_key = F.when(in_stratum, _key(F.lit(last.review_id).cast("bigint"))).otherwise(last_key)
+    return reviews.withColumn("side", F.when(_key(F.col("review_id")) <= last_key, TEST).otherwise(TRAIN))
 
 
 def _last_test_reviews(reviews: DataFrame, strata: Sequence[str]) -> DataFrame:

@@ -25,12 +25,12 @@ def opinion_lexicon(lines: DataFrame) -> DataFrame:
 def parse_vector_lines(lines: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Add ``term`` and ``vector``. The vector is null unless the line is one word and so many finite numbers."""
     line_form = rf"\A{SPACE}*+{NON_SPACE}++(?:{SPACE}++{DECIMAL_NUMBER}){{{dimensions}}}+{SPACE}*+\z"
-    numbers = F.when(F.col("line").rlike(line_form), F.slice("fields", 2, dimensions).try_cast("array<float>"))
+    numbers = F.slice(F.split(trim("line"), f"{SPACE}+"), 2, dimensions).cast("array<float>")
     finite = (F.array_max("numbers") < float("inf")) & (F.array_min("numbers") > float("-inf"))
-    return (
-        lines.withColumn("fields", F.regexp_extract_all("line", F.lit(f"{NON_SPACE}+"), 0))
-        .withColumn("numbers", computed_once(numbers))
-        .select(*lines.columns, F.get("fields", 0).alias("term"), F.when(finite, F.col("numbers")).alias("vector"))
+    return lines.withColumn("numbers", computed_once(F.when(F.col("line").rlike(line_form), numbers))).select(
+        *lines.columns,
+        F.regexp_extract("line", f"{NON_SPACE}+", 0).alias("term"),
+        F.when(finite, F.col("numbers")).alias("vector"),
     )
 
 

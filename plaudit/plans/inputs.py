@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from plaudit.cluster import checkpoint
+from plaudit.cluster import checkpoint, spread
 from plaudit.operators import lexical, outside_scorer, pages, splits, word_tables
 from plaudit.operators.refining import RAW, Refiner, stack_schemes
 from plaudit.sources.tables import Tables
@@ -19,6 +19,14 @@ class Inputs(Tables):
         """Like :meth:`texts`, for the labelled reviews and with their ``gold_label``."""
         return splits.labelled(self.texts(*columns, "gold_label"))
 
+    def holdout(self) -> DataFrame:
+        """The labelled texts with their ``side`` of the plain split."""
+        return spread(splits.holdout(self.labels("text")), "review_id")
+
+    def stratified(self) -> DataFrame:
+        """The labelled texts with their ``side`` of the split by class."""
+        return spread(splits.stratified(self.labels("text")), "review_id")
+
     def labelled_in_all_schemes(self) -> DataFrame:
         """The labelled reviews as stored and under each cleaning scheme, told apart by ``scheme``."""
         raw = self.labelled_texts()

@@ -24,7 +24,7 @@ Learner = Callable[[TrainingSet], Classifier]
 
 def multinomial_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes on term counts, with the posterior of each prediction."""
-    split = splits.holdout(Inputs(spark, data_dir).labelled_texts())
+    split = Inputs(spark, data_dir).holdout()
     predicted = MultinomialBayes.fit(on_side(split, TRAIN)).predict(split)
     return predicted.select("review_id", "side", "predicted", "confidence")
 
@@ -37,7 +37,7 @@ def gaussian_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decision tree on the counts of all terms."""
-    [predicted] = predict_by_count_trees([splits.holdout(Inputs(spark, data_dir).labelled_texts())])
+    [predicted] = predict_by_count_trees([Inputs(spark, data_dir).holdout()])
     return predicted
 
 
@@ -89,7 +89,7 @@ def load_or_train(inputs: Inputs, output: Folder, model_dir: str | None) -> Sent
     """
     folder = Folder(inputs.spark, model_dir) if model_dir else output.subfolder(MODEL)
     if not model_dir and not SentimentModel.is_saved_in(folder):
-        train_model(splits.stratified(inputs.labelled_texts()), inputs.vectors(), fit_logistic).save(folder)
+        train_model(inputs.stratified(), inputs.vectors(), fit_logistic).save(folder)
     return SentimentModel.load(folder)
 
 
@@ -108,16 +108,16 @@ def prepare_search(split: DataFrame, vectors: DataFrame) -> tuple[Embedder, Trai
 
 
 def _predict_from_means(inputs: Inputs, learn: Learner) -> DataFrame:
-    split, embedder = splits.holdout(inputs.labelled_texts()), Embedder.plain_mean(inputs.vectors())
+    split, embedder = inputs.holdout(), Embedder.plain_mean(inputs.vectors())
     return SentimentModel(embedder, learn(TrainingSet.embed(on_side(split, TRAIN), embedder))).predict(split)
 
 
 def _predict_from_weighted_means(inputs: Inputs, learn: Learner) -> DataFrame:
-    split = splits.stratified(inputs.labelled_texts())
+    split = inputs.stratified()
     predicted = train_model(split, inputs.vectors(), learn).predict(split)
     return predicted.select("review_id", "side", "predicted", *PROBABILITY_COLUMNS)
 
 
 def _search(inputs: Inputs, family: tuning.Family, grid: Sequence[tuning.Setting] | None) -> DataFrame:
-    _, training = prepare_search(splits.stratified(inputs.labelled_texts()), inputs.vectors())
+    _, training = prepare_search(inputs.stratified(), inputs.vectors())
     return family.search(training, grid).table(inputs.spark)
