@@ -29,7 +29,7 @@ def profile(reviews: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 def value_counts(reviews: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """The number of reviews for each non-null value of a column."""
-    return reviews.dropna(subset=column).groupBy(*by, column).agg(F.count("*").alias("n_reviews"))
+    return reviews.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias("n_reviews"))
 
 
 def value_shares(reviews: DataFrame, column: str, by: str) -> DataFrame:

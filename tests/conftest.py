@@ -7,6 +7,8 @@ import pytest
 
 from plaudit.cluster import BROADCAST_LIMIT_SETTING
 from plaudit.session import build_session
+from plaudit.sources.tables import SCHEMAS
+from tests.awkward_rows import add_awkward_rows
 from tests.support import TableFolder
 
 
@@ -35,6 +37,15 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(samples, tmp_path_factory) -> Path:
+    """The smallest sample tables with hand-made awkward rows added."""
+    folder = TableFolder(tmp_path_factory.mktemp("awkward") / "input")
+    folder.copy(samples / "sf0.001", *SCHEMAS)
+    add_awkward_rows(folder)
+    return folder.root
+
+
 @pytest.fixture
 def tables(tmp_path) -> TableFolder:
     """An empty input folder for the test to fill."""
@@ -58,3 +69,11 @@ def either_join(request, limit_broadcasts):
     """Runs a test twice: with word tables broadcast, and as if each were too large for that."""
     if request.param == "shuffled":
         limit_broadcasts(0)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps small shuffles in several partitions, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

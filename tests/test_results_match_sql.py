@@ -95,8 +95,7 @@ SQL_OF = {
 
 
 @pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
-def test_on_the_sample_tables(spark, samples, job):
-    folder = samples / "sf0.01"
-    expected = run_sql(SQL_OF[job], folder)
+def test_job_equals_its_sql(spark, awkward, job):
+    expected = run_sql(SQL_OF[job], awkward)
     assert len(expected) > 0
-    assert_same_rows(job(spark, str(folder)), expected)
+    assert_same_rows(job(spark, str(awkward)), expected)
