@@ -13,15 +13,15 @@ class WordBatch(NamedTuple):
     distinct: list[str]
     codes: np.ndarray
     rows: np.ndarray
-    offsets: pa.Array
 
 
 def split_batch(texts: pa.Array) -> WordBatch:
-    """Split texts at single spaces. Each word gets its place in ``distinct`` and the row that it came from."""
+    """Split texts at plain spaces. Each word gets its place in ``distinct`` and the row that it came from."""
     lists = pc.split_pattern(texts, " ")
-    coded = lists.flatten().dictionary_encode()
-    rows = lists.value_parent_indices().to_numpy()
-    return WordBatch(coded.dictionary.to_pylist(), coded.indices.to_numpy(), rows, lists.offsets)
+    is_word = pc.not_equal(lists.flatten(), "")
+    coded = lists.flatten().filter(is_word).dictionary_encode()
+    rows = lists.value_parent_indices().filter(is_word)
+    return WordBatch(coded.dictionary.to_pylist(), coded.indices.to_numpy(), rows.to_numpy())
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:

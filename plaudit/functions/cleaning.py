@@ -20,9 +20,9 @@ def strip_repeated_title(text: Column | str, marker: str = REPEATED_TITLE_MARKER
     return F.substring_index(or_empty(text), marker, -1)
 
 
-def remove_links(text: Column | str) -> Column:
-    """Delete each link up to the next white space."""
-    return F.regexp_replace(text, LINK, "")
+def remove_links(text: Column) -> Column:
+    """Delete each link up to the next white space. Most texts have none and are spared the pattern search."""
+    return F.when(text.contains("://") | text.contains("www."), F.regexp_replace(text, LINK, "")).otherwise(text)
 
 
 def replace_phrases(text: Column, phrases: Mapping[str, str]) -> Column:
@@ -39,7 +39,9 @@ def remove_noise(text: Column | str) -> Column:
 
 def count_emoji(text: Column, names: Mapping[str, str]) -> Column:
     """The number of replacements that :func:`spell_out_emoji` makes."""
-    return F.regexp_count(text, F.lit(_any_emoji(names))) if names else F.lit(0)
+    if not names:
+        return F.lit(0)
+    return F.when(_may_hold_emoji(text, names), F.regexp_count(text, F.lit(_any_emoji(names)))).otherwise(0)
 
 
 def spell_out_emoji(text: Column, names: Mapping[str, str]) -> Column:
@@ -48,24 +50,32 @@ def spell_out_emoji(text: Column, names: Mapping[str, str]) -> Column:
         return text
     spelled = {emoji: f":{name}:" for emoji, name in names.items()}
     lookup = F.from_json(F.lit(json.dumps(spelled)), "map<string, string>")
-    emoji = _any_emoji(names)
-    pieces = F.regexp_extract_all(text, F.lit(f"(?s)[^{_first_characters(names)}]+|{emoji}|."), 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)[^{_starts(names)}]+|{_any_emoji(names)}|."), 0)
     rewritten = F.array_join(F.transform(pieces, lambda piece: F.coalesce(lookup[piece], piece)), "")
-    return F.when(text.rlike(emoji), rewritten).otherwise(text)
+    return F.when(_may_hold_emoji(text, names), rewritten).otherwise(text)
+
+
+def _may_hold_emoji(text: Column, names: Mapping[str, str]) -> Column:
+    """A quick test that looks for each emoji's highest code point only."""
+    return text.rlike(f"[{_covering(map(max, names))}]")
 
 
 def _any_emoji(names: Mapping[str, str]) -> str:
     """The look-ahead spares ordinary characters the walk through the list of alternatives."""
     longest_first = sorted(names, key=len, reverse=True)
-    return f"(?=[{_first_characters(names)}])(?:{'|'.join(map(_literal, longest_first))})"
+    return f"(?=[{_starts(names)}])(?:{'|'.join(map(_literal, longest_first))})"
+
+
+def _starts(names: Mapping[str, str]) -> str:
+    return _covering(emoji[0] for emoji in names)
 
 
-def _first_characters(names: Mapping[str, str]) -> str:
-    """A character class that covers every emoji's start. One wide range is far quicker to test than many."""
-    starts = sorted({emoji[0] for emoji in names})
-    beyond_ascii = [start for start in starts if not start.isascii()]
+def _covering(characters: Iterable[str]) -> str:
+    """The inside of a character class with at least these members. One wide range is far quicker than many."""
+    ordered = sorted(set(characters))
+    beyond_ascii = [character for character in ordered if not character.isascii()]
     wide_range = rf"{_literal(beyond_ascii[0])}-{_literal(beyond_ascii[-1])}" if beyond_ascii else ""
-    return _literal(start for start in starts if start.isascii()) + wide_range
+    return _literal(filter(str.isascii, ordered)) + wide_range
 
 
 def _literal(characters: Iterable[str]) -> str:

@@ -1,13 +1,9 @@
-"""Edit distance between words, and the keys by which close words are joined."""
-
-from itertools import combinations
+"""Edit distance between words."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_EDITS = 2
-# Join keys are cut from this many leading characters, which keeps them at 29 a word and loses no match.
-KEY_LENGTH = 7
 
 # Patterns for "<word> <term>" that match if the edits in their name, and no others, turn the word into the term.
 _SWAP = r"(\S*)(\S)(\S)(\S*+) \1\3\2\4"
@@ -16,22 +12,6 @@ _SWAP_THEN_EDIT = r"(\S*)(\S)(\S)(?=\S*+ \1\3\2)(\S*)\S?(\S*+) \1\3\2\4.?\5"
 _EDIT_THEN_SWAP = r"(\S*)(?=\S*+ \1)\S?(\S*)(\S)(\S)(\S*+) \1.?\2\4\3\5"
 
 
-def deletion_keys(column: str) -> Column:
-    """Hashes of the word's head with up to two characters deleted.
-
-    Two words within two edits of each other always share one, so an equi-join on these keys finds every such pair.
-    It finds others too; :func:`edit_distance` on the whole words decides.
-    """
-
-    def key_without(deleted: tuple[int, ...]) -> str:
-        gaps = zip((0, *deleted), (*deleted, KEY_LENGTH + 1))
-        kept = (f"substr(`{column}`, {left + 1}, {right - left - 1})" for left, right in gaps if right > left + 1)
-        return f"xxhash64({' || '.join(kept)})"
-
-    deletions = (places for count in range(MAX_EDITS + 1) for places in combinations(range(1, KEY_LENGTH + 1), count))
-    return F.expr(f"array_distinct(array({', '.join(map(key_without, deletions))}))")
-
-
 def edit_distance(word: Column, term: Column) -> Column:
     """The optimal string alignment distance from a word without spaces to a term if it is at most two, else null.
 

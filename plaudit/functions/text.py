@@ -28,24 +28,39 @@ def strip_punctuation(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\p{Punct}+", "")
 
 
+def plain_spaces(text: Column | str) -> Column:
+    """Turn each white-space character into a plain space. Cheaper than splitting, as most texts need no change."""
+    return F.regexp_replace(or_empty(text), f"[^ -~](?<={SPACE})", " ")
+
+
+def pieces(text: Column | str) -> Column:
+    """The pieces between white space, unchanged."""
+    return _matches(text, f"{NON_SPACE}+")
+
+
 def collapse_white_space(text: Column | str) -> Column:
     """Turn each run of white space into one space and trim both ends."""
-    return F.array_join(_matches(text, f"{NON_SPACE}+"), " ")
+    return F.array_join(pieces(text), " ")
 
 
 def word_count(text: Column | str) -> Column:
     """The number of pieces between white space."""
-    return F.size(_matches(text, f"{NON_SPACE}+"))
+    return F.size(pieces(text))
 
 
 def words(text: Column | str) -> Column:
     """The lower-cased pieces between white space, punctuation kept."""
-    return _matches(F.lower(text), f"{NON_SPACE}+")
+    return pieces(F.lower(text))
+
+
+def bare(text: Column | str) -> Column:
+    """The text lower-cased and without ASCII punctuation: what the speller sees."""
+    return strip_punctuation(F.lower(text))
 
 
 def bare_words(text: Column | str) -> Column:
-    """The lower-cased pieces between white space, ASCII punctuation deleted: what the speller sees."""
-    return _matches(strip_punctuation(F.lower(text)), f"{NON_SPACE}+")
+    """The pieces between white space of the bare text."""
+    return pieces(bare(text))
 
 
 def word_runs(text: Column | str) -> Column:

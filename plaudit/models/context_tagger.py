@@ -44,7 +44,8 @@ class ContextTagger:
             .where(F.array_size("readings") == 1)
             .unpivot(F.get("readings", 0)["pos_tag"].alias("tag"), neighbours, "side", "neighbour")
         )
-        counts = fetch_small(pairs.groupBy("side", "neighbour", "tag").count(), "table of tag pairs").to_pandas()
+        counted = checkpoint(pairs.groupBy("side", "neighbour", "tag").count())
+        counts = fetch_small(counted, "table of tag pairs").to_pandas()
         affinities = {side: _affinities(counts[counts["side"] == side]) for side in SIDES}
         return cls(readings, _reading_lists(guesses, "ending"), affinities)
 

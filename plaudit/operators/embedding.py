@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plaudit.cluster import broadcast_if_small, checkpoint, fetch_if_small
 from plaudit.functions.batches import from_matrix, split_batch
-from plaudit.functions.text import words
+from plaudit.functions.text import plain_spaces, words
 from plaudit.operators.vocabulary import inverse_document_frequencies
 from plaudit.operators.word_tables import DIMENSIONS
 
@@ -56,7 +56,7 @@ class Embedder:
         def embed(texts: pa.Array) -> pa.Array:
             return _weighted_means(texts, *shared.value)
 
-        embedded = reviews.withColumn("embedding", embed(F.array_join(words("text"), " ")))
+        embedded = reviews.withColumn("embedding", embed(plain_spaces(F.lower("text"))))
         return embedded.select(*reviews.columns, "embedding.*")
 
     def _embed_by_join(self, reviews: DataFrame, key: str) -> DataFrame:
@@ -109,7 +109,7 @@ def _weighted_means(
 ) -> pa.Array:
     """Sums run one dimension at a time, so memory follows the number of words and not words times dimensions."""
     batch = split_batch(texts)
-    found = np.array([numbers.get(word, -1) for word in batch.distinct])[batch.codes]
+    found = np.array([numbers.get(word, -1) for word in batch.distinct], dtype=int)[batch.codes]
     rows, found = batch.rows[found >= 0], found[found >= 0]
     weights = term_weights[found]
     per_text = partial(np.bincount, rows, minlength=len(texts))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plaudit.cluster import broadcast_if_small, broadcast_rows, fetch_if_small, is_small
 from plaudit.functions.batches import split_batch
-from plaudit.functions.text import edited_text
+from plaudit.functions.text import edited_text, pieces, plain_spaces
 
 
 def join_vocabulary(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -57,17 +57,17 @@ class WordReplacer:
             lookup = dict(zip(rows["word"].to_pylist(), rows["replacement"].to_pylist()))
             self._lookup = replacements.sparkSession.sparkContext.broadcast(lookup)
 
-    def rewrite(self, reviews: DataFrame, tokens: Column) -> DataFrame:
-        """Make ``text`` the replaced tokens. Add ``n_listed``, the tokens in the table, and ``n_changed``."""
+    def rewrite(self, reviews: DataFrame, source: Column) -> DataFrame:
+        """Make ``text`` the replaced words of ``source``. Add ``n_listed``, those in the table, and ``n_changed``."""
         if self._lookup is None:
-            return self._rewrite_by_join(reviews, tokens)
+            return self._rewrite_by_join(reviews, pieces(source))
         lookup = self._lookup
 
         @F.arrow_udf("text string, n_listed int, n_changed int")
         def replace(texts: pa.Array) -> pa.Array:
             return _replace_words(lookup.value, texts)
 
-        rewritten = reviews.withColumn("rewritten", replace(F.array_join(tokens, " ")))
+        rewritten = reviews.withColumn("rewritten", replace(plain_spaces(source)))
         fields = {name: F.col("rewritten")[name] for name in ("text", "n_listed", "n_changed")}
         return rewritten.withColumns(fields).drop("rewritten")
 
@@ -88,9 +88,10 @@ class WordReplacer:
 def _replace_words(table: dict[str, str], texts: pa.Array) -> pa.Array:
     batch = split_batch(texts)
     replaced = [table.get(word, word) for word in batch.distinct]
-    listed = np.array([word in table for word in batch.distinct])
-    changed = np.array([old != new for old, new in zip(batch.distinct, replaced)])
-    text = pc.binary_join(pa.ListArray.from_arrays(batch.offsets, pa.array(replaced).take(batch.codes)), " ")
+    listed = np.array([word in table for word in batch.distinct], dtype=bool)
+    changed = np.array([old != new for old, new in zip(batch.distinct, replaced)], dtype=bool)
+    starts = np.searchsorted(batch.rows, np.arange(len(texts) + 1))
+    text = pc.binary_join(pa.ListArray.from_arrays(starts, pa.array(replaced, pa.string()).take(batch.codes)), " ")
     counts = (np.bincount(batch.rows[flags[batch.codes]], minlength=len(texts)) for flags in (listed, changed))
     columns = [text, *(pa.array(count, pa.int32()) for count in counts)]
     return pa.StructArray.from_arrays(columns, ["text", "n_listed", "n_changed"])

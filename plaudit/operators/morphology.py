@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.cluster import broadcast_if_small, checkpoint
-from plaudit.functions.text import WORD_CHARACTER, words, words_and_symbols
+from plaudit.functions.text import WORD_CHARACTER, words_and_symbols
 from plaudit.operators.lookups import WordReplacer
 
 NOUN_TAG, SYMBOL_TAG = "NN", "SYM"
@@ -38,7 +38,7 @@ class Lemmatizer:
 
     def lemmatize(self, reviews: DataFrame) -> DataFrame:
         """Rewrite ``text`` as the lemmas of its lower-cased words and add ``n_changed``."""
-        return self._replacer.rewrite(reviews, words("text")).drop("n_listed")
+        return self._replacer.rewrite(reviews, F.lower("text")).drop("n_listed")
 
 
 def tag_tokens(reviews: DataFrame, word_forms: DataFrame) -> DataFrame:

@@ -15,6 +15,12 @@ from plaudit.functions.text import words
 INPUT_LIMIT = 512
 # Takes a batch of texts and returns, for each, a list of {"label": ..., "score": ...}.
 Scorer = Callable[[list[str]], list[list[dict]]]
+# The entries that have a score, as structs that sort by score and then by how early they are listed.
+_USABLE_ENTRIES = """
+    transform(
+        filter(scores, entry -> entry.score IS NOT NULL AND NOT isnan(entry.score)),
+        (entry, place) -> struct(entry.score AS score, -place AS earliness, lower(entry.label) AS label))
+"""
 
 
 def word_count_scorer(lexicon: DataFrame) -> Callable[[], Scorer]:
@@ -57,18 +63,18 @@ def read_scores(scored: DataFrame) -> DataFrame:
     Labels count in any case, null and NaN scores do not, and of a label listed twice the last entry is kept. The
     highest score wins, the first listed on a tie. ``predicted`` is null if no entry is usable.
     """
-    entries = {column: _last_entry(F.col("scores"), name) for column, name in zip(PROBABILITY_COLUMNS, CLASSES)}
-    ranked = (
-        F.when(F.isnotnull(column), F.struct(F.col(column)["score"], -F.col(column)["place"], F.lit(name).alias("label")))
+    lasts = {
+        column: F.expr(f"try_element_at(filter(entries, entry -> entry.label = '{name.lower()}'), -1)")
         for column, name in zip(PROBABILITY_COLUMNS, CLASSES)
-    )
+    }
     return (
-        scored.withColumns(entries)
-        .withColumn("predicted", computed_once(F.greatest(*ranked)["label"]))
+        scored.withColumn("entries", F.expr(_USABLE_ENTRIES))
+        .withColumns(lasts)
+        .withColumn("predicted", computed_once(F.initcap(F.greatest(*PROBABILITY_COLUMNS)["label"])))
         .select(
             *(column for column in scored.columns if column != "scores"),
             "predicted",
-            *(F.coalesce(F.col(column)["score"], F.lit(0.0)).alias(column) for column in PROBABILITY_COLUMNS),
+            *(F.coalesce(f"{column}.score", F.lit(0.0)).alias(column) for column in PROBABILITY_COLUMNS),
         )
     )
 
@@ -85,14 +91,3 @@ def top_labels(model_scores: DataFrame) -> DataFrame:
     """One prediction for each review and model, from its latest row; none if that row has no usable entry."""
     latest = latest_scorings(read_scores(model_scores)).where(F.isnotnull("predicted"))
     return latest.select("review_id", "model", "predicted", *PROBABILITY_COLUMNS)
-
-
-def _last_entry(scores: Column, name: str) -> Column:
-    """The ``place`` and ``score`` of the class's last usable entry; null if it has none."""
-
-    def if_usable(entry: Column, place: Column) -> Column:
-        score = entry["score"]
-        usable = (F.lower(entry["label"]) == name.lower()) & score.isNotNull() & ~F.isnan(score)
-        return F.when(usable, F.struct(place.alias("place"), score.alias("score")))
-
-    return F.array_max(F.transform(scores, if_usable))

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.cluster import broadcast_if_small, checkpoint, fan_out
-from plaudit.functions.edits import MAX_EDITS, deletion_keys, edit_distance
+from plaudit.functions.edits import MAX_EDITS, edit_distance
 from plaudit.functions.evaluation import computed_once
-from plaudit.functions.text import SPACE, bare_words, is_alphabetic
+from plaudit.functions.text import SPACE, bare, bare_words, is_alphabetic
 from plaudit.operators.lookups import WordReplacer
 
+# A word's keys grow with the square of its length. Cutting them from this many characters bounds that for freak
+# words and loses no match: words within two edits have heads that share a key, and whole words are then compared.
+KEY_LENGTH = 24
+
 
 def word_occurrences(reviews: DataFrame) -> DataFrame:
     """``(word, occurrences)`` over all reviews."""
@@ -29,18 +33,37 @@ def unknown_words(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     return word_occurrences(reviews).join(known_words(dictionary), "word", "left_anti")
 
 
+def longest_term(dictionary: DataFrame) -> int:
+    """The length of the dictionary's longest term."""
+    return dictionary.agg(F.max(F.length("term"))).first()[0] or 0
+
+
+def with_deletion_keys(words: DataFrame, column: str) -> DataFrame:
+    """Repeat each row for each ``key``: the hash of its word with up to two characters deleted.
+
+    Two words within two edits of each other always share a key, so an equi-join finds every such pair.
+    """
+    return (
+        fan_out(words, column)
+        .withColumn("whole", F.substring(column, 1, KEY_LENGTH))
+        .selectExpr("*", "explode(sequence(0, length(whole))) AS later")
+        .selectExpr("*", "left(whole, later - 1) || substr(whole, later + 1) AS shorter")
+        .selectExpr("*", "explode(sequence(0, greatest(later - 1, 0))) AS earlier")
+        .selectExpr(*words.columns, "xxhash64(left(shorter, earlier - 1) || substr(shorter, earlier + 1)) AS key")
+    )
+
+
 def closest_terms(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(word, distance, term, frequency)`` for each distinct ``word`` that has a term within two edits.
 
-    The smallest distance wins, then the highest frequency, then code point order. Candidates come from an equi-join
-    on deletion keys, so a word meets a handful of terms and never the whole dictionary.
+    The smallest distance wins, then the highest frequency, then code point order. A word is measured against the
+    handful of terms that share a deletion key with it, never against the whole dictionary.
     """
-    word_keys = fan_out(words.select("word"), "word").withColumn("key", F.explode(deletion_keys("word")))
-    term_keys = fan_out(dictionary, "term").withColumn("key", F.explode(deletion_keys("term")))
+    within_reach = words.select("word").where(F.length("word") <= longest_term(dictionary) + MAX_EDITS)
     preference = F.struct("distance", F.negative("frequency").alias("rarity"), "term", "frequency")
     return (
-        word_keys.join(term_keys.hint("shuffle_hash"), "key")
-        .where(F.abs(F.length("word") - F.length("term")) <= MAX_EDITS)
+        with_deletion_keys(within_reach, "word")
+        .join(with_deletion_keys(dictionary, "term").hint("shuffle_hash"), "key")
         .withColumn("distance", computed_once(edit_distance(F.col("word"), F.col("term"))))
         .where(F.isnotnull("distance"))
         .groupBy("word")
@@ -60,7 +83,7 @@ def correct_spelling(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Rewrite ``text`` as its corrected bare words. Add ``n_corrected`` and ``n_unknown``, the words that stayed."""
     corrections = suggest_corrections(reviews, dictionary).select("word", F.col("correction").alias("replacement"))
     replacer = WordReplacer(checkpoint(corrections), unlisted=known_words(dictionary))
-    return replacer.rewrite(reviews, bare_words("text")).select(
+    return replacer.rewrite(reviews, bare("text")).select(
         *reviews.columns,
         F.col("n_changed").alias("n_corrected"),
         (F.col("n_listed") - F.col("n_changed")).alias("n_unknown"),

@@ -10,7 +10,7 @@ from plaudit.cluster import broadcast_if_small, checkpoint
 from plaudit.functions.edits import MAX_EDITS
 from plaudit.functions.text import bare_words, is_alphabetic, with_neighbours
 from plaudit.operators.lookups import apply_edits
-from plaudit.operators.spelling import closest_terms
+from plaudit.operators.spelling import closest_terms, longest_term
 
 # Costs are negative log probabilities: of one wrong character, and of one stray or missing space.
 TYPO_COST = 9.0
@@ -28,7 +28,7 @@ def repair_breaks(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     terms = broadcast_if_small(dictionary)
     weight = F.col("first_frequency").cast("decimal(19)") * F.col("second_frequency").cast("decimal(19)")
     splits = (
-        _halves(places.where(~F.col("known")).select("word").distinct(), _longest_term(dictionary))
+        _halves(places.where(~F.col("known")).select("word").distinct(), longest_term(dictionary))
         .join(terms.toDF("first", "first_frequency"), "first")
         .join(terms.toDF("second", "second_frequency"), "second")
         .groupBy("word")
@@ -54,7 +54,7 @@ def correct_compounds(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     Rewrites ``text`` as bare words and adds ``n_merged``, ``n_split`` and ``n_corrected``.
     """
     places = _doubtful_places(reviews, dictionary).where(is_alphabetic("word"))
-    longest = _longest_term(dictionary) + MAX_EDITS
+    longest = longest_term(dictionary) + MAX_EDITS
     pairs = places.where(is_alphabetic("following")).select("word", "following").distinct()
     pairs = pairs.withColumn("joined", F.concat("word", "following")).where(F.length("joined") <= longest)
     typed = places.select("word").union(pairs.select("following")).distinct()
@@ -86,10 +86,6 @@ def _doubtful_places(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     return checkpoint(places.select("review_id", "place", "word", "following", F.isnotnull("known").alias("known")))
 
 
-def _longest_term(dictionary: DataFrame) -> int:
-    return dictionary.agg(F.max(F.length("term"))).first()[0] or 0
-
-
 def _halves(words: DataFrame, longest_half: int) -> DataFrame:
     """``(word, first, second)`` for each cut of each word short enough to consist of two terms."""
     cut = F.col("cut")
