@@ -42,10 +42,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", dest="output_dir", required=True, help="the folder for the results")
     for name, text in SWITCH_HELP.items():
         commands["refine"].add_argument("--" + name.replace("_", "-"), action="store_true", help=text)
+    commands["refine"].add_argument("--reviews-csv", help="raw reviews as CSV, in place of the input folder's")
+    commands["annotate"].add_argument("--refining-dir", help="the output folder of a cleaning run")
     commands["compare"].add_argument("--tuning-dir", help="the output folder of a tuning run")
     for name in ("score", "serve"):
         commands[name].add_argument("--model-dir", help="the folder of a saved model")
-    commands["serve"].add_argument("--interval", help="keep running and look for requests this often, e.g. '10 seconds'")
+    commands["serve"].add_argument("--interval", help="keep looking for requests this often, such as '10 seconds'")
     return parser
 
 

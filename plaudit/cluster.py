@@ -47,14 +47,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan with fewer splits than cores over all cores. A large scan is returned as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return fan_out(scan, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def fan_out(frame: DataFrame, key: str) -> DataFrame:
     """Shuffle by key for work that is heavy for its bytes, which adaptive execution would pack into too few tasks."""
-    spark = frame.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(tasks, key)
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

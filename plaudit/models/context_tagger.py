@@ -36,7 +36,8 @@ class ContextTagger:
     def train(cls, reviews: DataFrame, word_forms: DataFrame) -> "ContextTagger":
         """Count the neighbours of unambiguous words in one pass. The counts are as few as the pairs of tags."""
         readings = _reading_lists(word_forms, "form")
-        by_ending = word_forms.groupBy(F.right("form", F.lit(ENDING_LENGTH)).alias("ending"), "pos_tag")
+        open_classes = word_forms.where(word_class(F.col("pos_tag")).isNotNull())
+        by_ending = open_classes.groupBy(F.right("form", F.lit(ENDING_LENGTH)).alias("ending"), "pos_tag")
         guesses = by_ending.agg(F.count("*").alias("tag_count")).withColumn("lemma", F.lit(None).cast("string"))
         neighbours = [F.col(f"{side}_tag").alias(side) for side in SIDES]
         pairs = (
@@ -67,7 +68,9 @@ class ContextTagger:
             .withColumn("options", F.coalesce("readings", "guesses"))
             .withColumn("chosen", F.when(F.array_size("options") > 1, likeliest).otherwise(F.get("options", 0)))
             .select(
-                *("review_id", "token_no", "token"),
+                "review_id",
+                "token_no",
+                "token",
                 F.coalesce("chosen.pos_tag", default_tag(F.col("token"))).alias("pos_tag"),
                 F.coalesce("chosen.lemma", "form").alias("lemma"),
             )

@@ -84,7 +84,8 @@ class Embedder:
 def vector_coverage(reviews: DataFrame, vectors: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each group, how many of its words have a vector, and how many of its reviews have no such word."""
     known = broadcast_if_small(checkpoint(vectors.select("term", F.lit(True).alias("covered"))))
-    occurrences = reviews.select("review_id", *by, F.explode_outer(words("text")).alias("term")).join(known, "term", "left")
+    occurrences = reviews.select("review_id", *by, F.explode_outer(words("text")).alias("term"))
+    occurrences = occurrences.join(known, "term", "left")
     seen = (
         occurrences.groupBy("review_id", *by)
         .agg(F.count("term").alias("tokens"), F.count("covered").alias("covered"))
@@ -97,7 +98,9 @@ def vector_coverage(reviews: DataFrame, vectors: DataFrame, by: Sequence[str]) -
     )
     missing = occurrences.where(F.isnull("covered")).groupBy(*by).agg(F.count_distinct("term").alias("missing"))
     return seen.join(missing, list(by), "left").select(
-        *(*by, "n_tokens", "n_covered"),
+        *by,
+        "n_tokens",
+        "n_covered",
         F.try_divide("n_covered", "n_tokens").alias("coverage"),
         F.coalesce("missing", F.lit(0)).alias("n_missing_words"),
         "n_blind_reviews",

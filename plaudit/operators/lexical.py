@@ -4,6 +4,8 @@ The scorers consume ``text`` and keep the other columns, which together must tel
 stay in the task that split them, so only one narrow row for each text is shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ NEGATIONS = (
 WORD_LIST, SENSE_SCORE = "Word List", "Sense Score"
 
 
-def word_list_scores(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+def word_list_scores(reviews: DataFrame, lexicon: DataFrame, negations: Sequence[str] = NEGATIONS) -> DataFrame:
     """Add up the polarity of opinion words: ``score``, ``n_hits``, ``n_flipped`` and ``sentiment``."""
     return (
-        _valued_words(reviews, lexicon)
+        _valued_words(reviews, lexicon, negations)
         .where(F.isnotnull("value") | _opens_text())
         .groupBy(*_carried(reviews))
         .agg(
@@ -42,7 +44,7 @@ def top_opinion_phrases(tagged: DataFrame, lexicon: DataFrame, count: int = 10)
     phrase = F.when(F.col("negated"), F.concat(F.lit("not "), "word")).otherwise(F.col("word"))
     ranking = Window.partitionBy("topic", "direction").orderBy(F.desc("n_hits"), "phrase")
     return (
-        _valued_words(tagged.select("review_id", "subject_tag", "text"), lexicon)
+        _valued_words(tagged.select("review_id", "subject_tag", "text"), lexicon, NEGATIONS)
         .where(F.isnotnull("value"))
         .groupBy("review_id", "subject_tag", direction.alias("direction"), phrase.alias("phrase"))
         .count()
@@ -101,14 +103,14 @@ def sentiment_by_topic(scored: DataFrame, by: str, *figures: Column) -> DataFram
     return grouped.agg(F.count("*").alias("n_reviews"), *label_counts("sentiment"), *figures)
 
 
-def _valued_words(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _valued_words(reviews: DataFrame, lexicon: DataFrame, negations: Sequence[str]) -> DataFrame:
     """One row for each word, with the ``value`` that it adds if it is an opinion word; one row for an empty text."""
     polarities = broadcast_if_small(lexicon.select(F.col("term").alias("word"), "polarity"))
     carried = _carried(reviews)
     return (
         reviews.select(*carried, words("text").alias("tokens"))
         .select(*carried, F.posexplode_outer(with_neighbours(F.col("tokens"))).alias("place", "token"))
-        .select(*carried, "place", "token.word", F.col("token.previous").isin(*NEGATIONS).alias("negated"))
+        .select(*carried, "place", "token.word", F.col("token.previous").isin(*negations).alias("negated"))
         .join(polarities, "word", "left")
         .withColumn("value", F.when(F.col("negated"), -1).otherwise(1) * F.col("polarity"))
     )

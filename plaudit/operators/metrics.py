@@ -21,7 +21,9 @@ _CLASS_FIGURES = ("prec", "recall", "f1")
 def summarise(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``support``, ``accuracy``, the class-size-weighted precision, recall and F1, and ``macro_f1``."""
     return _class_figures(judged, by).select(
-        *(*by, "support", "accuracy"),
+        *by,
+        "support",
+        "accuracy",
         _weighted_mean("prec").alias("weighted_precision"),
         F.col("accuracy").alias("weighted_recall"),
         _weighted_mean("f1").alias("weighted_f1"),
@@ -79,7 +81,8 @@ def chart_rows(overall: DataFrame, breakdown: DataFrame, display_names: dict[str
     overall_rows = overall.unpivot("model", headline, "item", "score").withColumn("chart", F.lit("overall"))
     topic_rows = breakdown.unpivot(F.col("topic").alias("item"), by_model, "model", "score")
     rows = overall_rows.unionByName(topic_rows.withColumn("chart", F.lit("topic")))
-    return rows.replace(display_names, subset="model").select("chart", F.col("model").alias("model_name"), "item", "score")
+    named = rows.replace(display_names, subset="model").withColumnRenamed("model", "model_name")
+    return named.select("chart", "model_name", "item", "score")
 
 
 def one_column_per_model(predictions: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -49,7 +49,9 @@ def tag_tokens(reviews: DataFrame, word_forms: DataFrame) -> DataFrame:
         .withColumn("form", F.lower("token"))
         .join(readings, "form", "left")
         .select(
-            *("review_id", "token_no", "token"),
+            "review_id",
+            "token_no",
+            "token",
             F.coalesce("pos_tag", default_tag(F.col("token"))).alias("pos_tag"),
             F.coalesce("lemma", "form").alias("lemma"),
         )

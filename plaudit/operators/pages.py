@@ -97,7 +97,11 @@ def review_versions(parsed: DataFrame) -> DataFrame:
             "site_review_id",
             F.col("fetched_at").alias("first_seen_at"),
             F.col("fetched_at").alias("last_seen_at"),
-            *("fetch_id", "entry_no", "business_id", "rating", "text"),
+            "fetch_id",
+            "entry_no",
+            "business_id",
+            "rating",
+            "text",
         )
     )
 

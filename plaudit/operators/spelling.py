@@ -6,7 +6,7 @@ Each distinct unknown word is corrected once, so the search grows with the vocab
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.cluster import broadcast_if_small, checkpoint, fan_out
+from plaudit.cluster import checkpoint, fan_out
 from plaudit.functions.edits import MAX_EDITS, edit_distance
 from plaudit.functions.evaluation import computed_once
 from plaudit.functions.text import SPACE, bare, bare_words, is_alphabetic

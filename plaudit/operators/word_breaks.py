@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from plaudit.cluster import broadcast_if_small, checkpoint
 from plaudit.functions.edits import MAX_EDITS
-from plaudit.functions.text import bare_words, is_alphabetic, with_neighbours
+from plaudit.functions.text import bare_words, is_alphabetic, strip_punctuation, with_neighbours
 from plaudit.operators.lookups import apply_edits
 from plaudit.operators.spelling import closest_terms, longest_term
 
 # Costs are negative log probabilities: of one wrong character, and of one stray or missing space.
 TYPO_COST = 9.0
-SPACE_COST = 7.0
+SPACE_COST = 5.0
 # An unknown word that stays costs as much as a word seen once, plus this for each of its characters.
-NOVEL_CHARACTER_COST = 1.2
+NOVEL_CHARACTER_COST = 0.8
 
 
 def repair_breaks(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def repair_breaks(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
         .agg(F.max_by(F.concat_ws(" ", "first", "second"), F.struct(weight, -F.length("first"))).alias("alone"))
     )
     options = (
-        places.join(terms.select(F.col("term").alias("merged")), F.concat("word", "following") == F.col("merged"), "left")
+        places.join(terms.select(F.col("term").alias("merged")), F.expr("word || following = merged"), "left")
         .join(broadcast_if_small(checkpoint(splits)), "word", "left")
         .withColumn("is_split", F.col("alone").isNotNull())
     )
@@ -62,7 +62,7 @@ def correct_compounds(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     fragments = typed.union(pairs.select("joined")).union(halves.select(F.explode(F.array("first", "second"))))
 
     seen_once = F.log(F.lit(dictionary.agg(F.sum(F.col("frequency").cast("double"))).first()[0] or 1.0))
-    readings = checkpoint(_readings(fragments.distinct(), dictionary, seen_once))
+    readings = checkpoint(_readings(checkpoint(fragments.distinct()), dictionary, seen_once))
     singles = broadcast_if_small(checkpoint(_best_alone(typed, halves, readings, seen_once)))
     joins = broadcast_if_small(checkpoint(_gainful_joins(pairs, readings, singles)))
 
@@ -97,10 +97,21 @@ def _halves(words: DataFrame, longest_half: int) -> DataFrame:
 
 
 def _readings(fragments: DataFrame, dictionary: DataFrame, seen_once: Column) -> DataFrame:
-    """``(word, reading, cost)``: the closest term of each fragment of which something survives the edits."""
+    """``(word, reading, cost)``: the closest term of each fragment of which something survives the edits.
+
+    Terms are compared without their punctuation, like the words, so that "wasnt" is read as "wasn't" and not "want".
+    """
+    spellings = dictionary.groupBy(strip_punctuation("term").alias("bare_term")).agg(
+        F.max("frequency").alias("frequency"), F.max_by("term", F.struct("frequency", "term")).alias("reading")
+    )
+    spellings = checkpoint(spellings.withColumnRenamed("bare_term", "term"))
     cost = TYPO_COST * F.col("distance") + seen_once - F.log("frequency")
-    closest = closest_terms(fragments, dictionary).where(F.col("distance") < F.length("word"))
-    return closest.select("word", F.col("term").alias("reading"), cost.alias("cost"))
+    return (
+        closest_terms(fragments, spellings.drop("reading"))
+        .where(F.col("distance") < F.length("word"))
+        .join(broadcast_if_small(spellings.drop("frequency")), "term")
+        .select("word", "reading", cost.alias("cost"))
+    )
 
 
 def _best_alone(typed: DataFrame, halves: DataFrame, readings: DataFrame, seen_once: Column) -> DataFrame:

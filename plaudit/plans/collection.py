@@ -42,7 +42,9 @@ def audit_page_fetches(spark: SparkSession, data_dir: str, output_dir: str | Non
     return audited.select("fetch_id", "url", "outcome", "n_entries", "n_usable")
 
 
-def upsert_edited_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
+def upsert_edited_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+) -> DataFrame:
     """Merge a crawl into the stored table ``current_reviews``: new reviews are added and edited ones replaced.
 
     The crawl is applied in ``loads`` ranges of ``fetch_id``, each committed on its own. The newest sighting of a

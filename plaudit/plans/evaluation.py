@@ -54,7 +54,7 @@ def roc_auc_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_auc_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's weighted ROC area for each subject, from sketches whose size is the same for any number of scores."""
+    """Each model's weighted ROC area for each subject, estimated from sketches that stay small for any input."""
     inputs = Inputs(spark, data_dir)
     judged = topics.per_topic(inputs.predictions().join(_tagged_labels(inputs), "review_id"))
     return roc.weighted_area(roc.sketched_class_areas(judged, ["model", "topic"]), ["model", "topic"])
@@ -81,7 +81,9 @@ def misclassified_reviews(spark: SparkSession, data_dir: str, output_dir: str |
     path = Folder.for_output(spark, output_dir).make_room("errors")
     write_csv(metrics.error_sheet(wrong, ["model"]), path, partition_by="model")
     return wrong.select(
-        *("model", "review_id", "text"),
+        "model",
+        "review_id",
+        "text",
         F.col("gold_label").alias("actual"),
         "predicted",
         F.array(*PROBABILITY_COLUMNS)[class_number(F.col("predicted"))].alias("confidence"),

@@ -7,7 +7,8 @@ from plaudit.plans.sentiment_sql import WORD_LIST_SENTIMENT
 
 WORD_COUNT_SCORER_LABELS = f"""
 SELECT review_id,
-       CASE greatest(1, praise, blame) WHEN 1 THEN 'Neutral' WHEN praise THEN 'Positive' ELSE 'Negative' END AS predicted,
+       CASE greatest(1, praise, blame) WHEN 1 THEN 'Neutral' WHEN praise THEN 'Positive' ELSE 'Negative' END
+           AS predicted,
        blame / total AS p_negative, 1 / total AS p_neutral, praise / total AS p_positive, truncated
 FROM (SELECT review_id, count(*) FILTER (polarity = 1 AND place <= 512) AS praise,
              count(*) FILTER (polarity = -1 AND place <= 512) AS blame, praise + blame + 1 AS total,

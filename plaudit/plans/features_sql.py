@@ -40,13 +40,11 @@ FROM ({numbered("reviews", terms("text"))})
 GROUP BY review_id, word
 """
 
-MEAN_WORD_VECTORS = f"""
-SELECT * EXCLUDE (weight_sum) FROM ({_weighted_means(f"SELECT term, 1::DOUBLE AS weight, vector FROM ({WORD_VECTORS})")})
-"""
+_EQUAL_WEIGHTS = f"SELECT term, 1::DOUBLE AS weight, vector FROM ({WORD_VECTORS})"
+MEAN_WORD_VECTORS = f"SELECT * EXCLUDE (weight_sum) FROM ({_weighted_means(_EQUAL_WEIGHTS)})"
 
-IDF_WEIGHTED_VECTORS = _weighted_means(
-    f"SELECT term, idf AS weight, vector FROM ({WORD_VECTORS}) JOIN ({TERM_IDF}) USING (term)"
-)
+_IDF_WEIGHTS = f"SELECT term, idf AS weight, vector FROM ({WORD_VECTORS}) JOIN ({TERM_IDF}) USING (term)"
+IDF_WEIGHTED_VECTORS = _weighted_means(_IDF_WEIGHTS)
 
 VECTOR_COVERAGE = f"""
 WITH texts AS ({TEXTS_IN_ALL_SCHEMES})

@@ -28,7 +28,8 @@ def build_frequency_dictionary(spark: SparkSession, data_dir: str, output_dir: s
 def suggest_spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best dictionary term within two edits for each unknown word of the reviews."""
     inputs = Inputs(spark, data_dir)
-    return spelling.suggest_corrections(inputs.texts(), inputs.read("spelling_terms")).withColumnRenamed("word", "token")
+    suggested = spelling.suggest_corrections(inputs.texts(), inputs.read("spelling_terms"))
+    return suggested.withColumnRenamed("word", "token")
 
 
 def correct_review_spelling(spark: SparkSession, data_dir: str) -> DataFrame:

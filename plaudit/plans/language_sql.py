@@ -1,6 +1,15 @@
 """Spelling, lemmas and parts of speech in DuckDB SQL. The functions apply a step to any table of reviews."""
 
-from plaudit.functions.text_sql import NON_SPACE, SPACE, WORD_CHARACTER, bare_words, matches, numbered, word_class, words
+from plaudit.functions.text_sql import (
+    NON_SPACE,
+    SPACE,
+    WORD_CHARACTER,
+    bare_words,
+    matches,
+    numbered,
+    word_class,
+    words,
+)
 
 
 def _with_two_deletions(source: str, column: str) -> str:

@@ -23,7 +23,7 @@ def sense_score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sense_score_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's sense score with parts of speech taken from context, so 'a kind teller' praises and 'this kind' does not."""
+    """Each review's sense score with tags from context, so that 'a kind teller' is praise and 'this kind' is not."""
     inputs = Inputs(spark, data_dir)
     reviews = inputs.texts()
     tagged = ContextTagger.train(reviews, inputs.read("word_forms")).tag(reviews)

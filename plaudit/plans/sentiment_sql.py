@@ -68,7 +68,8 @@ SELECT topic, support, accuracy, macro_f1 FROM ({summary("judged", "topic")})
 """
 
 BUSINESS_TOPIC_SCORECARD = f"""
-WITH counted AS (SELECT business_id, text, min(review_id) AS review_id FROM reviews WHERE text IS NOT NULL GROUP BY 1, 2)
+WITH counted AS (
+    SELECT business_id, text, min(review_id) AS review_id FROM reviews WHERE text IS NOT NULL GROUP BY 1, 2)
 SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY net_sentiment, n_reviews DESC, topic) = 1 AS weakest
 FROM (SELECT business_id, topic, count(*) AS n_reviews, {label_counts("predicted")},
              (n_positive - n_negative) / n_reviews AS net_sentiment

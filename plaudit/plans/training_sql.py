@@ -6,7 +6,8 @@ from plaudit.plans.features_sql import HOLDOUT_SPLIT, MEAN_WORD_VECTORS
 _SIDES_AND_PRIORS = f"""
 sides AS ({HOLDOUT_SPLIT}),
 priors AS (
-    SELECT gold_label AS class, ln(count(*) / sum(count(*)) OVER ()) AS prior FROM sides WHERE side = 'train' GROUP BY 1),
+    SELECT gold_label AS class, ln(count(*) / sum(count(*)) OVER ()) AS prior
+    FROM sides WHERE side = 'train' GROUP BY 1),
 hypotheses AS (SELECT review_id, side, unnest((SELECT list(class) FROM priors)) AS class FROM sides)
 """
 
@@ -44,7 +45,8 @@ features AS (
 train AS (FROM features WHERE side = 'train'),
 normals AS (
     SELECT gold_label AS class, axis, avg(number) AS centre,
-           var_pop(number) + 1e-9 * (SELECT max(v) FROM (SELECT var_pop(number) AS v FROM train GROUP BY axis)) AS spread
+           var_pop(number) + 1e-9 * (SELECT max(v) FROM (SELECT var_pop(number) AS v FROM train GROUP BY axis))
+               AS spread
     FROM train GROUP BY 1, 2),
 evidence AS (
     SELECT review_id, class, -sum(ln(spread) + (number - centre) ** 2 / spread) / 2 AS likelihood

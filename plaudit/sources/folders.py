@@ -7,6 +7,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from plaudit.cluster import run_concurrently, shared_folder
 from plaudit.sources.text_files import read_csv, write_csv
@@ -40,8 +41,8 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._located(name))
 
-    def require(self, name: str) -> str:
-        """The path of an input, which must exist."""
+    def require(self, name: str = "") -> str:
+        """The path of an input, which must exist; without a name, the folder's own."""
         if not self.has(name):
             raise FileNotFoundError(f"Required input is missing: {self.path(name)}")
         return self.path(name)
@@ -60,10 +61,14 @@ class Folder:
             self._rename(name, f"{REPLACED}/{posixpath.basename(name)}-{uuid.uuid4().hex}")
         return self.path(name)
 
+    def read_table(self, name: str, schema: StructType | str) -> DataFrame:
+        """A stored Parquet data set, which must exist."""
+        return self.spark.read.schema(schema).parquet(self.require(name))
+
     def write_table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store the frame as Parquet and return the stored rows."""
         frame.write.parquet(self.make_room(name), partitionBy=partition_by)
-        return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
+        return self.read_table(name, frame.schema).select(*frame.columns)
 
     def write_csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Store the frame as CSV with a header and return the stored rows."""

@@ -39,7 +39,7 @@ STREAM_BYTES_PER_CORE = 128 * 1024 * 1024
 
 def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read reviews from CSV. Rows without a ``review_id`` get one that follows their order within each file."""
-    reviews = text_files.read_csv_by_header(spark, path, SCHEMAS["reviews"])
+    reviews = text_files.read_csv_by_header(spark, Folder(spark, path).require(), SCHEMAS["reviews"])
     if "review_id" in reviews.columns:
         return reviews
     return checkpoint(reviews.select(F.monotonically_increasing_id().alias("review_id"), "*"))
@@ -71,12 +71,11 @@ class Tables:
         if self._comes_as_text(name):
             reader, files = TEXT_FORMS[name]
             return reader(self.spark, *map(self.folder.path, files))
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.folder.require(f"{name}.parquet"))
+        return self.folder.read_table(f"{name}.parquet", SCHEMAS[name])
 
     def spread(self, name: str) -> DataFrame:
         """Read a table for costly work on each row, which should keep all cores busy even if its files are few."""
-        table = self.read(name)
-        return spread(table, SCHEMAS[name].split()[0])
+        return spread(self.read(name), key=SCHEMAS[name].split()[0])
 
     def stream(self, name: str) -> DataFrame:
         """Read a Parquet table as a stream of the files that land in it."""

@@ -10,7 +10,8 @@ from plaudit.plans.language_sql import lemmatized
 from plaudit.plans.sentiment_sql import WORD_LIST_SENTIMENT, word_list_scores
 
 COLLECTED_REVIEWS_LAST_SEEN = f"""
-FROM ({COLLECTED_REVIEWS}) JOIN (SELECT text, max(seen_at) AS last_seen_at FROM ({SIGHTINGS}) GROUP BY text) USING (text)
+FROM ({COLLECTED_REVIEWS})
+JOIN (SELECT text, max(seen_at) AS last_seen_at FROM ({SIGHTINGS}) GROUP BY text) USING (text)
 """
 
 REVIEWS_REFINED_WITHOUT_SPELLING = f"""

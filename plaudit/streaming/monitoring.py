@@ -1,7 +1,6 @@
 """Running figures that late and revised rows correct: daily sentiment and monthly model accuracy."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,9 @@ from plaudit.sources.folders import Folder
 from plaudit.sources.stored_table import StoredTable
 from plaudit.streaming.runner import run_stream
 
-_DAILY_SCHEMA = "review_day date, topic string, n_reviews bigint, n_negative bigint, n_neutral bigint, n_positive bigint"
+_DAILY_SCHEMA = (
+    "review_day date, topic string, n_reviews bigint, n_negative bigint, n_neutral bigint, n_positive bigint"
+)
 _VERDICT_SCHEMA = "review_id bigint, model string, scored_at timestamp, score_id bigint, is_right boolean"
 _MONTHLY_SCHEMA = "model string, score_month date, support bigint, n_right bigint"
 
@@ -28,7 +29,7 @@ def stream_daily_topic_sentiment(
     """
     inputs, output = Inputs(spark, data_dir), Folder.for_output(spark, output_dir)
     lexicon = checkpoint(inputs.lexicon())
-    daily = StoredTable(output.subfolder("daily_sentiment"), partial(_add_up, ["review_day", "topic"]), _DAILY_SCHEMA)
+    daily = _table_of_sums(output.subfolder("daily_sentiment"), _DAILY_SCHEMA, key=["review_day", "topic"])
 
     def count_batch(reviews: DataFrame, batch_id: int) -> None:
         scored = lexical.word_list_scores(topics.with_subject_tag(spread(reviews, "review_id")), lexicon)
@@ -49,7 +50,7 @@ def stream_model_accuracy(
     """
     inputs, output = Inputs(spark, data_dir), Folder.for_output(spark, output_dir)
     verdicts = StoredTable(output.subfolder("verdicts"), outside_scorer.latest_scorings, _VERDICT_SCHEMA)
-    monthly = StoredTable(output.subfolder("monthly_accuracy"), partial(_add_up, ["model", "score_month"]), _MONTHLY_SCHEMA)
+    monthly = _table_of_sums(output.subfolder("monthly_accuracy"), _MONTHLY_SCHEMA, key=["model", "score_month"])
 
     def count_batch(arrived: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(outside_scorer.latest_scorings(arrived))
@@ -75,5 +76,10 @@ def _as_counts(verdicts: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _add_up(key: Sequence[str], counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*key).agg(*(F.sum(column).alias(column) for column in counts.columns if column not in key))
+def _table_of_sums(folder: Folder, schema: str, key: Sequence[str]) -> StoredTable:
+    """A stored table in which a load adds to the counts of each key."""
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in key))
+
+    return StoredTable(folder, add_up, schema)

@@ -55,7 +55,9 @@ def stream_label_upserts(
     table = StoredTable(output.subfolder("labels"), annotation.latest_answers, answers.schema)
     run_stream(answers, table.merge, output, interval)
     return annotation.votes_from(table.read()).select(
-        *("review_id", *annotation.VOTE_COLUMNS, "ground_truth"),
+        "review_id",
+        *annotation.VOTE_COLUMNS,
+        "ground_truth",
         (F.col("failed_prompts") == 0).alias("complete"),
         "last_call_at",
     )

@@ -61,14 +61,16 @@ def add_awkward_rows(tables: TableFolder) -> None:
         {"title": "\u00a0No body at all"},
         {"id": "b", "title": "Eleven", "text": "now edited", "rating": 2},
     ]
-    pages = [page(entries), page(entries[::-1], "<script type=x id=__NEXT_DATA__>"), page({}), page([]), page(None), None]
+    unquoted = page(entries[::-1], "<script type=x id=__NEXT_DATA__>")
+    pages = [page(entries), unquoted, page({}), page([]), page(None), None]
     for _ in range(2):
         tables.add("review_pages", "html", pages)
         tables.add("predict_requests", "body", BODIES)
         replies = [(1 + number // 3, 1 + number % 3, reply) for number, reply in enumerate(REPLIES * 3)]
         tables.add("annotator_replies", "review_id prompt_version reply", replies + [(1, 1, "negative"), (1, 1, None)])
         scores = [(number, "odd", listed, at(0)) for number, listed in enumerate(SCORE_LISTS, start=1)]
-        rescored = [(9, "large", SCORE_LISTS[3], at(30.99)), (9, "large", None, at(31)), (10, "large", SCORE_LISTS[3], at(30.99))]
+        tied = SCORE_LISTS[3]
+        rescored = [(9, "large", tied, at(30.99)), (9, "large", None, at(31)), (10, "large", tied, at(30.99))]
         tables.add("model_scores", "review_id model scores scored_at", scores + rescored)
 
     lines = [("positive", " ;kept"), ("negative", ";skipped"), ("Positive", "wrong list"), ("negative", "\u00a0lack\t")]

@@ -16,7 +16,8 @@ ALL_OFF = dict.fromkeys(["noise", "tags", "lower_case", "spelling", "lemmas"], F
 def word_tables(tables):
     tables.add("emoji_names", "emoji emoji_name", [("👌", "OK_sign")])
     tables.add("spelling_terms", "term frequency", [(term, 9_000) for term in "the tellers were kind".split()])
-    tables.add("word_forms", "form pos_tag lemma tag_count", [("tellers", "NNS", "teller", 1), ("were", "VBD", "be", 9)])
+    forms = [("tellers", "NNS", "teller", 1), ("were", "VBD", "be", 9)]
+    tables.add("word_forms", "form pos_tag lemma tag_count", forms)
     return tables
 
 
@@ -38,7 +39,8 @@ def test_switches_are_independent(spark, word_tables, switches, expected):
 
 
 def test_the_command_line_refines_a_csv_file_without_ids(spark, word_tables, output):
-    (word_tables.root / "reviews.csv").write_bytes(b'source,rating,text\r\nsite,5,"Two ""kind""\nTellers"\r\nsite,,\r\n')
+    raw = b'source,rating,text\r\nsite,5,"Two ""kind""\nTellers"\r\nsite,,\r\n'
+    (word_tables.root / "reviews.csv").write_bytes(raw)
     cli.main(["refine", "--input", word_tables.path, "--output", str(output), "--lemmas"])
     assert sorted(csv_rows(output / "refined"), key=lambda row: row["review_id"]) == [
         {"review_id": "0", "source": "site", "rating": "5", "text": 'two "kind" teller'},
@@ -67,9 +69,11 @@ def test_a_second_split_by_topic_replaces_the_folders(spark, tables, output):
 
 
 def test_own_rules_match_whole_words_only(spark, tables, either_join):
-    rules = [("Cars", " Car "), ("Cars", "car loan"), ("Cars", "car"), ("Fees", "a.p.r."), ("Fees", ""), ("Debt", "car loan")]
+    cars = [("Cars", " Car "), ("Cars", "car loan"), ("Cars", "car")]
+    rules = [*cars, ("Fees", "a.p.r."), ("Fees", ""), ("Debt", "car loan")]
     tables.add("topic_rules", "topic keyword", rules)
-    tables.add("reviews", "text", ["A CAR loan, a car", "card car_s scar", "a.p.r.x axpxrx", "(a.p.r.) car loans", None])
+    texts = ["A CAR loan, a car", "card car_s scar", "a.p.r.x axpxrx", "(a.p.r.) car loans", None]
+    tables.add("reviews", "text", texts)
     assert rows_of(cleaning.tag_topics_by_rules(spark, tables.path)) == [
         (1, "Cars", 2, 1),
         (1, "Debt", 1, 6),

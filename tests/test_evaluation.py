@@ -68,7 +68,9 @@ def test_sketched_topic_areas_are_close_to_the_exact_ones(spark, awkward):
 def test_each_models_errors_get_their_own_file(spark, tables, output):
     tables.add("reviews", "text gold_label", [("so, so", "Neutral"), ("fine", "Positive")])
     praise = [("positive", 0.8)]
-    tables.add("model_scores", "review_id model scores", [(1, "large", praise), (2, "large", praise), (2, "small", praise)])
+    scores = [(1, "large", praise), (2, "large", praise), (2, "small", praise)]
+    tables.add("model_scores", "review_id model scores", scores)
     wrong = evaluation.misclassified_reviews(spark, tables.path, str(output))
     assert rows_of(wrong) == [("large", 1, "so, so", "Neutral", "Positive", 0.8)]
-    assert csv_rows(output / "errors" / "model=large") == [{"Text": "so, so", "Actual": "Neutral", "Predicted": "Positive"}]
+    [written] = csv_rows(output / "errors" / "model=large")
+    assert written == {"Text": "so, so", "Actual": "Neutral", "Predicted": "Positive"}

@@ -38,8 +38,8 @@ def test_suggestions_equal_a_search_of_the_whole_dictionary(spark, tables):
 def test_reviews_are_corrected_word_by_word(spark, tables, either_join):
     tables.add("spelling_terms", "term frequency", [("the", 9), ("bank", 5), ("abc", 1)])
     tables.add("reviews", "text", ["Teh BNAK, teh bank; zzzzzz!", "ca", "the  bank", "...", None])
-    expected = [(1, "the bank the bank zzzzzz", 3, 1), (2, "ca", 0, 1), (3, "the bank", 0, 0), (4, "", 0, 0), (5, "", 0, 0)]
-    assert rows_of(language.correct_review_spelling(spark, tables.path)) == expected
+    expected = [("the bank the bank zzzzzz", 3, 1), ("ca", 0, 1), ("the bank", 0, 0), ("", 0, 0), ("", 0, 0)]
+    assert rows_of(language.correct_review_spelling(spark, tables.path), "text", "n_corrected", "n_unknown") == expected
 
 
 def test_lemmas_are_nouns_and_looked_up_once(spark, tables, either_join):
@@ -73,13 +73,13 @@ def test_compound_correction_restores_damaged_sentences(spark, samples, tables):
         words = sentence.split()
         place = chance.choice([place for place, word in enumerate(words[:-1]) if len(word) > 5])
         word, cut = words[place], chance.randint(2, 4)
-        mistyped = chance.choice([word[:cut] + word[cut + 1 :], word[:cut] + word[cut + 1] + word[cut] + word[cut + 2 :]])
+        mistyped = word[:cut] + word[cut + 1] + chance.choice(["", word[cut]]) + word[cut + 2 :]
         broken, run_on = f"{mistyped[:3]} {mistyped[3:]} {words[place + 1]}", mistyped + words[place + 1]
         return " ".join([*words[:place], chance.choice([broken, run_on]), *words[place + 2 :]])
 
-    tables.add("reviews", "text", ["Freindlystaff, mort gaeg: 24 huors x12", None, *map(damaged, clean)])
+    tables.add("reviews", "text", ["Freindlystaff, mort gaeg wasnt 24 huors x12", None, *map(damaged, clean)])
     first, empty, *mended = rows_of(language.correct_compound_spelling(spark, tables.path))
-    assert first == (1, "friendly staff mortgage 24 hours x12", 1, 1, 1)
+    assert first == (1, "friendly staff mortgage wasn't 24 hours x12", 1, 1, 2)
     assert empty == (2, "", 0, 0, 0)
     assert sum(row[1] == sentence for row, sentence in zip(mended, clean)) >= 0.9 * len(clean)
 
@@ -96,7 +96,8 @@ def test_frequent_unknown_words_are_counted_exactly(spark, awkward):
 def kind_reviews(tables):
     tags = {"DT": "a this", "NN": "teller bank sort", "JJ": "polite helpful", "IN": "of", "RB": "quickly slowly"}
     forms = [(form, tag, form, 10) for tag, listed in tags.items() for form in listed.split()]
-    tables.add("word_forms", "form pos_tag lemma tag_count", [*forms, ("kind", "JJ", "kind", 6), ("kind", "NN", "kind", 5)])
+    kind = [("kind", "JJ", "kind", 6), ("kind", "NN", "kind", 5)]
+    tables.add("word_forms", "form pos_tag lemma tag_count", forms + kind)
     corpus = ["A polite teller.", "A helpful bank of this sort.", "This bank."] * 10
     tables.add("reviews", "text", ["A kind teller.", "A bank of this kind.", "Briskly zzz", None, *corpus])
     return tables

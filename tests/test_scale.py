@@ -21,7 +21,7 @@ from tests.support import assert_same_rows, plan_of, rows_of, run_sql
     ],
     ids=["counts", "vectors", "bayes"],
 )
-def test_a_vocabulary_too_large_to_broadcast_changes_nothing(spark, awkward, limit_broadcasts, many_partitions, job, sql):
+def test_a_large_vocabulary_changes_nothing(spark, awkward, limit_broadcasts, many_partitions, job, sql):
     limit_broadcasts(50_000)
     assert_same_rows(job(spark, str(awkward)), run_sql(sql, awkward))
 
@@ -34,7 +34,8 @@ def test_refining_splitting_and_embedding_shuffle_no_review(spark, awkward, caps
 
 def test_word_list_scoring_stays_in_the_jvm_and_shuffles_no_word(spark, awkward, capsys):
     inputs = Inputs(spark, awkward)
-    plan = plan_of(lexical.word_list_scores(inputs.read("reviews").select("review_id", "text"), inputs.lexicon()), capsys)
+    texts = inputs.read("reviews").select("review_id", "text")
+    plan = plan_of(lexical.word_list_scores(texts, inputs.lexicon()), capsys)
     assert "Python" not in plan and "hashpartitioning(word" not in plan
     assert "ReadSchema: struct<review_id:bigint,text:string>" in plan
 

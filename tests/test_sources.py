@@ -16,8 +16,8 @@ from tests.support import csv_rows, plan_of, rows_of, values_of
 
 # Made up for the test: texts that CSV writers and readers tend to damage.
 FRAGILE_TEXTS = [
-    "a,b", '"', '""', 'say "hi"', '"quoted"', "\\", '\\"', "ends in \\", "\n", "\r", "a\r\nb", "a\rb", "b\r", " padded ",
-    "\t", "null", "N/A", "#1", "\ufeffmark", "nul\x00inside", "👍🏽", "long " * 300_000,
+    "a,b", '"', '""', 'say "hi"', '"quoted"', "\\", '\\"', "ends in \\", "\n", "\r", "a\r\nb", "a\rb", "b\r",
+    " padded ", "\t", "null", "N/A", "#1", "\ufeffmark", "nul\x00inside", "👍🏽", "long " * 300_000,
 ]
 
 
@@ -52,7 +52,8 @@ def test_a_built_dictionary_can_stand_in_for_the_table(spark, tables, output):
     tables.add("reviews", "text", ["Zelax bank, zelax 24", None])
     tables.add("spelling_terms", "term frequency", [("bank", 10), ('"odd', 2), ("#tag", 3), ("two words", 5), ("", 1)])
     language.build_frequency_dictionary(spark, tables.path, str(output))
-    assert rows_of(Tables(spark, output).read("spelling_terms")) == [('"odd', 2), ("#tag", 3), ("bank", 11), ("zelax", 2)]
+    loaded = Tables(spark, output).read("spelling_terms")
+    assert rows_of(loaded) == [('"odd', 2), ("#tag", 3), ("bank", 11), ("zelax", 2)]
 
 
 def test_writing_again_replaces_a_data_set_and_deletes_nothing(spark, output):
@@ -64,7 +65,10 @@ def test_writing_again_replaces_a_data_set_and_deletes_nothing(spark, output):
 
 
 def totals_table(spark, output) -> StoredTable:
-    return StoredTable(Folder(spark, output), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), "id long, n long")
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    return StoredTable(Folder(spark, output), add_up, "id bigint, n bigint")
 
 
 def test_a_stored_table_takes_each_batch_once_and_leaves_large_parts_alone(spark, output):

@@ -53,5 +53,6 @@ def test_the_comparison_matches_the_predictions_that_it_exports(spark, data_dir,
     supports = {row["topic"]: int(row["support"]) for row in csv_rows(output / "topic_breakdown")}
     assert len(supports) == 4
     assert supports == {topic: sum(topic in one["subject_tag"] for one in judged) for topic in supports}
-    cells = [int(row[name]) for row in csv_rows(output / "confusion_matrices") for name in row if name.startswith("as_")]
+    matrices = csv_rows(output / "confusion_matrices")
+    cells = [int(row[name]) for row in matrices for name in row if name.startswith("as_")]
     assert len(cells) == 18 and sum(cells) == 2 * len(judged)
