@@ -90,10 +90,10 @@ def fetch_small(frame: DataFrame, what: str) -> pa.Table:
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A frame of a few summary rows. Passed through Arrow, they are read without starting any task."""
+    """A frame of a few summary rows, which keep their order and are written as one file."""
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Repeated groups are possessive: Java matches other kinds by recursion, and a freak page would overflow the stack.
 _ATTRIBUTE_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]*+[^\s/>=]++(?>\s*+=\s*+{_ATTRIBUTE_VALUE})?+"
-_SCRIPT_START = rf"<script(?=[\s/>])(?:{_ATTRIBUTE})*+[^>]*+>"
+_ID_NAME = r"[\s/]*+id\s*+=\s*+"
+_SCRIPT_START = rf"<script(?=[\s/>])(?:{_ATTRIBUTE})*+[^>]*+(?:>|\z)"
 _SCRIPT_CONTENT = r"(?:[^<]++|<(?!/script[\s/>]))*+"
 
 
@@ -37,6 +39,6 @@ def script_content(html: Column | str, element_id: str) -> Column:
     """
     elements = F.regexp_extract_all(html, F.lit(rf"(?is)<!--.*?(?:-->|\z)|{_SCRIPT_START}{_SCRIPT_CONTENT}"), 0)
     name = f"(?-i:{re.escape(element_id)})"
-    has_id = rf"""(?i)\A<script(?:{_ATTRIBUTE})*?[\s/]*+id\s*=\s*(?:"{name}"|'{name}'|{name}[\s>])"""
+    has_id = rf"""(?i)\A<script(?:(?!{_ID_NAME}){_ATTRIBUTE})*+{_ID_NAME}(?:"{name}"|'{name}'|{name}[\s>])"""
     element = F.get(F.filter(elements, lambda candidate: candidate.rlike(has_id)), 0)
     return F.regexp_extract(element, rf"(?is)\A{_SCRIPT_START}(.*)", 1)

@@ -1,97 +1,136 @@
-"""Looking up the words of a corpus in a table that may or may not be small enough to broadcast."""
+"""Looking up the words of a corpus in a table that may or may not be small enough to broadcast.
+
+A table drawn from the corpus grows with it, but its common terms stay few: at most k terms can each hold a k-th of
+all occurrences. Those are broadcast even if the whole table is not, so only rare terms, never hot ones, are shuffled.
+"""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.cluster import broadcast_if_small, broadcast_rows, fetch_if_small, is_small
+from plaudit.cluster import broadcast_if_small, broadcast_rows, checkpoint, fetch_if_small, is_small
 from plaudit.functions.batches import split_batch
+from plaudit.functions.evaluation import computed_once
 from plaudit.functions.text import edited_text, pieces, plain_spaces
 
 
 def join_vocabulary(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Inner-join occurrences of a ``term`` with a vocabulary that says in ``n_seen`` how common each term is.
-
-    Of a vocabulary too large to broadcast, the common terms are broadcast still: at most k terms can each hold a
-    k-th of all occurrences. Only the rare terms are shuffled, and none of those is a hot key.
-    """
+    """Inner-join occurrences of a ``term`` with a vocabulary that says in ``n_seen`` how common each term is."""
     if is_small(vocabulary):
         return occurrences.join(F.broadcast(vocabulary), "term").drop("n_seen")
-    room = max(1, broadcast_rows(vocabulary.sparkSession))
-    is_common = F.col("n_seen") >= vocabulary.agg(F.sum("n_seen")).first()[0] / room
-    common = broadcast_if_small(vocabulary.where(is_common))
-    rare = vocabulary.where(~is_common).hint("merge")
+    is_common = _is_common(vocabulary)
+    common, rare = broadcast_if_small(vocabulary.where(is_common)), vocabulary.where(~is_common).hint("merge")
     rare_matches = occurrences.join(common, "term", "left_anti").join(rare, "term")
     return occurrences.join(common, "term").unionByName(rare_matches).drop("n_seen")
 
 
-def apply_edits(reviews: DataFrame, tokens: Column, edits: DataFrame, counters: list[str]) -> DataFrame:
-    """Rebuild ``text`` from its tokens and the edits ``(review_id, place, new)``; count each boolean counter."""
+def apply_edits(reviews: DataFrame, tokens: Column, edits: DataFrame, counters: dict[str, Column]) -> DataFrame:
+    """Rebuild ``text`` from its tokens and the edits ``(review_id, place, new)``.
+
+    Each counter becomes a column with the number of the review's edits that meet its condition.
+    """
     per_review = edits.groupBy("review_id").agg(
         F.map_from_entries(F.collect_list(F.struct("place", "new"))).alias("edits"),
-        *(F.count_if(counter).cast("int").alias(counter) for counter in counters),
+        *(F.count_if(condition).cast("int").alias(name) for name, condition in counters.items()),
     )
     return (
         reviews.join(per_review, "review_id", "left")
         .withColumn("tokens", tokens)
         .withColumn("text", edited_text(F.col("tokens"), F.col("edits")))
-        .select(*reviews.columns, *(F.coalesce(counter, F.lit(0)).alias(counter) for counter in counters))
+        .select(*reviews.columns, *(F.coalesce(name, F.lit(0)).alias(name) for name in counters))
     )
 
 
 class WordReplacer:
-    """Rewrites texts word by word from a table of ``(word, replacement)`` with one row for each word.
+    """Rewrites texts word by word from a fixed table of ``(term, new)``. Prepared once, it serves many frames.
 
-    A small table is broadcast and applied to Arrow batches in place, so no text is shuffled. A large one is joined
-    with the texts' words, less those in ``unlisted``: a frame of each ``word`` known to have no replacement.
+    A small table is broadcast and applied to Arrow batches, so no text is shuffled. A large one is joined.
     """
 
-    def __init__(self, replacements: DataFrame, unlisted: DataFrame | None = None):
-        self._replacements = replacements.where(F.col("word") != "")
-        self._unlisted = unlisted
-        self._lookup = None
-        rows = fetch_if_small(self._replacements)
-        if rows is not None:
-            lookup = dict(zip(rows["word"].to_pylist(), rows["replacement"].to_pylist()))
-            self._lookup = replacements.sparkSession.sparkContext.broadcast(lookup)
-
-    def rewrite(self, reviews: DataFrame, source: Column) -> DataFrame:
-        """Make ``text`` the replaced words of ``source``. Add ``n_listed``, those in the table, and ``n_changed``."""
+    def __init__(self, replacements: DataFrame):
+        self._replacements = replacements
+        self._lookup = _broadcast_lookup(replacements)
+
+    def rewrite(self, reviews: DataFrame) -> DataFrame:
+        """Replace the words of ``text``. Add ``n_listed``, the words found in the table, and ``n_changed``."""
         if self._lookup is None:
-            return self._rewrite_by_join(reviews, pieces(source))
-        lookup = self._lookup
-
-        @F.arrow_udf("text string, n_listed int, n_changed int")
-        def replace(texts: pa.Array) -> pa.Array:
-            return _replace_words(lookup.value, texts)
-
-        rewritten = reviews.withColumn("rewritten", replace(plain_spaces(source)))
-        fields = {name: F.col("rewritten")[name] for name in ("text", "n_listed", "n_changed")}
-        return rewritten.withColumns(fields).drop("rewritten")
-
-    def _rewrite_by_join(self, reviews: DataFrame, tokens: Column) -> DataFrame:
-        occurrences = reviews.select("review_id", F.posexplode(tokens).alias("place", "word"))
-        if self._unlisted is not None:
-            occurrences = occurrences.join(broadcast_if_small(self._unlisted), "word", "left_anti")
-        edits = occurrences.join(self._replacements.hint("merge"), "word").select(
-            "review_id",
-            "place",
-            F.col("replacement").alias("new"),
-            F.lit(True).alias("n_listed"),
-            (F.col("replacement") != F.col("word")).alias("n_changed"),
-        )
-        return apply_edits(reviews, tokens, edits, ["n_listed", "n_changed"])
-
-
-def _replace_words(table: dict[str, str], texts: pa.Array) -> pa.Array:
+            return _rewrite_by_join(reviews, lambda words: words.join(self._replacements.hint("merge"), "term"))
+        return _accept(_attempt(reviews, self._lookup))
+
+
+def replace_corpus_words(reviews: DataFrame, replacements: DataFrame, others: DataFrame) -> DataFrame:
+    """Like :meth:`WordReplacer.rewrite`, for a table of ``(term, new, n_seen)`` drawn from these very reviews.
+
+    ``others`` holds each ``term`` that the reviews may have besides. If the table is large, reviews with common
+    words only are still rewritten in place, and just those with a rare word take the way through a shuffle.
+    """
+    lookup = _broadcast_lookup(replacements)
+    if lookup is not None:
+        return _accept(_attempt(reviews, lookup))
+
+    def match(words: DataFrame) -> DataFrame:
+        return join_vocabulary(words.join(broadcast_if_small(others), "term", "left_anti"), replacements)
+
+    common = replacements.where(_is_common(replacements))
+    lookup = _broadcast_lookup(common.unionByName(others, allowMissingColumns=True))
+    if lookup is None:
+        return _rewrite_by_join(reviews, match)
+    attempted, is_complete = _attempt(reviews, lookup), F.col("attempt.n_missing") == 0
+    with_rare_words = checkpoint(attempted.where(~is_complete).drop("attempt"))
+    return _accept(attempted.where(is_complete)).unionByName(_rewrite_by_join(with_rare_words, match))
+
+
+def _is_common(vocabulary: DataFrame) -> Column:
+    room = max(1, broadcast_rows(vocabulary.sparkSession))
+    return F.col("n_seen") >= vocabulary.agg(F.sum("n_seen")).first()[0] / room
+
+
+def _broadcast_lookup(replacements: DataFrame) -> Broadcast | None:
+    rows = fetch_if_small(replacements.select("term", "new"))
+    if rows is None:
+        return None
+    lookup = dict(zip(rows["term"].to_pylist(), rows["new"].to_pylist()))
+    return replacements.sparkSession.sparkContext.broadcast(lookup)
+
+
+def _attempt(reviews: DataFrame, lookup: Broadcast) -> DataFrame:
+    @F.arrow_udf("text string, n_listed int, n_changed int, n_missing int")
+    def replace(texts: pa.Array) -> pa.Array:
+        return _replace_words(lookup.value, texts)
+
+    return reviews.withColumn("attempt", computed_once(replace(plain_spaces("text"))))
+
+
+def _accept(attempted: DataFrame) -> DataFrame:
+    fields = {name: F.col(f"attempt.{name}") for name in ("text", "n_listed", "n_changed")}
+    return attempted.withColumns(fields).drop("attempt")
+
+
+def _rewrite_by_join(reviews: DataFrame, match: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    edits = match(reviews.select("review_id", F.posexplode(pieces("text")).alias("place", "term")))
+    counters = {"n_listed": F.lit(True), "n_changed": F.col("new") != F.col("term")}
+    return apply_edits(reviews, pieces("text"), edits, counters)
+
+
+def _replace_words(table: dict[str, str | None], texts: pa.Array) -> pa.Array:
+    """A word that maps to None is known to have no replacement; one that the table lacks counts as missing."""
     batch = split_batch(texts)
-    replaced = [table.get(word, word) for word in batch.distinct]
-    listed = np.array([word in table for word in batch.distinct], dtype=bool)
-    changed = np.array([old != new for old, new in zip(batch.distinct, replaced)], dtype=bool)
+    listed = pa.array([table.get(word) for word in batch.distinct], pa.string())
+    old = pa.array(batch.distinct, pa.string())
+    new = pc.coalesce(listed, old)
     starts = np.searchsorted(batch.rows, np.arange(len(texts) + 1))
-    text = pc.binary_join(pa.ListArray.from_arrays(starts, pa.array(replaced, pa.string()).take(batch.codes)), " ")
-    counts = (np.bincount(batch.rows[flags[batch.codes]], minlength=len(texts)) for flags in (listed, changed))
-    columns = [text, *(pa.array(count, pa.int32()) for count in counts)]
-    return pa.StructArray.from_arrays(columns, ["text", "n_listed", "n_changed"])
+    columns = {"text": pc.binary_join(pa.ListArray.from_arrays(starts, new.take(batch.codes)), " ")}
+    flags = {
+        "n_listed": listed.is_valid(),
+        "n_changed": pc.not_equal(new, old),
+        "n_missing": [word not in table for word in batch.distinct],
+    }
+    for name, flag in flags.items():
+        flagged_rows = batch.rows[np.asarray(flag, dtype=bool)[batch.codes]]
+        columns[name] = pa.array(np.bincount(flagged_rows, minlength=len(texts)), pa.int32())
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -34,11 +34,11 @@ class Lemmatizer:
     def __init__(self, word_forms: DataFrame):
         nouns = commonest_readings(word_forms.where(F.col("pos_tag").startswith("N")))
         inflected = nouns.where(F.col("form") != F.col("lemma")).select("form", "lemma")
-        self._replacer = WordReplacer(inflected.toDF("word", "replacement"))
+        self._replacer = WordReplacer(inflected.toDF("term", "new"))
 
     def lemmatize(self, reviews: DataFrame) -> DataFrame:
         """Rewrite ``text`` as the lemmas of its lower-cased words and add ``n_changed``."""
-        return self._replacer.rewrite(reviews, F.lower("text")).drop("n_listed")
+        return self._replacer.rewrite(reviews.withColumn("text", F.lower("text"))).drop("n_listed")
 
 
 def tag_tokens(reviews: DataFrame, word_forms: DataFrame) -> DataFrame:

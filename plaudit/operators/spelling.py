@@ -10,7 +10,7 @@ from plaudit.cluster import checkpoint, fan_out
 from plaudit.functions.edits import MAX_EDITS, edit_distance
 from plaudit.functions.evaluation import computed_once
 from plaudit.functions.text import SPACE, bare, bare_words, is_alphabetic
-from plaudit.operators.lookups import WordReplacer
+from plaudit.operators.lookups import replace_corpus_words
 
 # A word's keys grow with the square of its length. Cutting them from this many characters bounds that for freak
 # words and loses no match: words within two edits have heads that share a key, and whole words are then compared.
@@ -23,14 +23,9 @@ def word_occurrences(reviews: DataFrame) -> DataFrame:
     return occurrences.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
-def known_words(dictionary: DataFrame) -> DataFrame:
-    """The dictionary's terms as a column ``word``."""
-    return dictionary.select(F.col("term").alias("word"))
-
-
 def unknown_words(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(word, occurrences)`` for the words that the dictionary lacks."""
-    return word_occurrences(reviews).join(known_words(dictionary), "word", "left_anti")
+    return word_occurrences(reviews).join(dictionary.select(F.col("term").alias("word")), "word", "left_anti")
 
 
 def longest_term(dictionary: DataFrame) -> int:
@@ -81,9 +76,10 @@ def suggest_corrections(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def correct_spelling(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Rewrite ``text`` as its corrected bare words. Add ``n_corrected`` and ``n_unknown``, the words that stayed."""
-    corrections = suggest_corrections(reviews, dictionary).select("word", F.col("correction").alias("replacement"))
-    replacer = WordReplacer(checkpoint(corrections), unlisted=known_words(dictionary))
-    return replacer.rewrite(reviews, bare("text")).select(
+    suggested = suggest_corrections(reviews, dictionary)
+    corrections = checkpoint(suggested.select("word", "correction", "occurrences").toDF("term", "new", "n_seen"))
+    bare_reviews = reviews.withColumn("text", bare("text"))
+    return replace_corpus_words(bare_reviews, corrections, others=dictionary.select("term")).select(
         *reviews.columns,
         F.col("n_changed").alias("n_corrected"),
         (F.col("n_listed") - F.col("n_changed")).alias("n_unknown"),

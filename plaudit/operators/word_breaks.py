@@ -14,9 +14,10 @@ from plaudit.operators.spelling import closest_terms, longest_term
 
 # Costs are negative log probabilities: of one wrong character, and of one stray or missing space.
 TYPO_COST = 9.0
-SPACE_COST = 5.0
-# An unknown word that stays costs as much as a word seen once, plus this for each of its characters.
-NOVEL_CHARACTER_COST = 0.8
+SPACE_COST = 6.0
+# An unknown word that stays must be a new word, spelled out with each letter one of about twenty.
+NOVEL_WORD_COST = 11.0
+NOVEL_CHARACTER_COST = 3.0
 
 
 def repair_breaks(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -61,9 +62,8 @@ def correct_compounds(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     halves = _halves(places.where(~F.col("known")).select("word").distinct(), longest)
     fragments = typed.union(pairs.select("joined")).union(halves.select(F.explode(F.array("first", "second"))))
 
-    seen_once = F.log(F.lit(dictionary.agg(F.sum(F.col("frequency").cast("double"))).first()[0] or 1.0))
-    readings = checkpoint(_readings(checkpoint(fragments.distinct()), dictionary, seen_once))
-    singles = broadcast_if_small(checkpoint(_best_alone(typed, halves, readings, seen_once)))
+    readings = checkpoint(_readings(checkpoint(fragments.distinct()), dictionary))
+    singles = broadcast_if_small(checkpoint(_best_alone(typed, halves, readings)))
     joins = broadcast_if_small(checkpoint(_gainful_joins(pairs, readings, singles)))
 
     options = places.join(singles, "word").join(joins, ["word", "following"], "left")
@@ -96,7 +96,7 @@ def _halves(words: DataFrame, longest_half: int) -> DataFrame:
     )
 
 
-def _readings(fragments: DataFrame, dictionary: DataFrame, seen_once: Column) -> DataFrame:
+def _readings(fragments: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(word, reading, cost)``: the closest term of each fragment of which something survives the edits.
 
     Terms are compared without their punctuation, like the words, so that "wasnt" is read as "wasn't" and not "want".
@@ -105,7 +105,8 @@ def _readings(fragments: DataFrame, dictionary: DataFrame, seen_once: Column) ->
         F.max("frequency").alias("frequency"), F.max_by("term", F.struct("frequency", "term")).alias("reading")
     )
     spellings = checkpoint(spellings.withColumnRenamed("bare_term", "term"))
-    cost = TYPO_COST * F.col("distance") + seen_once - F.log("frequency")
+    total = spellings.agg(F.sum(F.col("frequency").cast("double"))).scalar()
+    cost = TYPO_COST * F.col("distance") - F.log(F.col("frequency") / total)
     return (
         closest_terms(fragments, spellings.drop("reading"))
         .where(F.col("distance") < F.length("word"))
@@ -114,9 +115,9 @@ def _readings(fragments: DataFrame, dictionary: DataFrame, seen_once: Column) ->
     )
 
 
-def _best_alone(typed: DataFrame, halves: DataFrame, readings: DataFrame, seen_once: Column) -> DataFrame:
+def _best_alone(typed: DataFrame, halves: DataFrame, readings: DataFrame) -> DataFrame:
     """``(word, cost, alone, is_split)``: each word's cheapest reading on its own; ``alone`` is null if it stays."""
-    novel = seen_once + NOVEL_CHARACTER_COST * F.length("word")
+    novel = NOVEL_WORD_COST + NOVEL_CHARACTER_COST * F.length("word")
     kept = typed.select("word", F.col("word").alias("reading"), novel.alias("cost"))
     cut = (
         halves.join(readings.toDF("first", "first_reading", "first_cost"), "first")
@@ -165,12 +166,10 @@ def _rewrite(reviews: DataFrame, options: DataFrame, merges: Column) -> DataFram
         .where(F.col("merges") | (F.isnotnull("alone") & ~F.col("absorbed")))
     )
     new_words = F.when(F.col("merges"), F.array("merged", F.lit(""))).otherwise(F.array("alone"))
-    edits = decided.select("*", F.posexplode(new_words).alias("step", "new")).select(
-        "review_id",
-        (F.col("place") + F.col("step")).alias("place"),
-        "new",
-        (F.col("step") == 1).alias("n_merged"),
-        (~F.col("merges") & F.col("is_split")).alias("n_split"),
-        (~F.col("merges") & ~F.col("is_split")).alias("n_corrected"),
-    )
-    return apply_edits(reviews, bare_words("text"), edits, ["n_merged", "n_split", "n_corrected"])
+    edits = decided.select("*", F.posexplode(new_words).alias("step", "new"))
+    counters = {
+        "n_merged": F.col("step") == 1,
+        "n_split": ~F.col("merges") & F.col("is_split"),
+        "n_corrected": ~F.col("merges") & ~F.col("is_split"),
+    }
+    return apply_edits(reviews, bare_words("text"), edits.withColumn("place", F.col("place") + F.col("step")), counters)

@@ -52,20 +52,26 @@ def stream_model_accuracy(
     verdicts = StoredTable(output.subfolder("verdicts"), outside_scorer.latest_scorings, _VERDICT_SCHEMA)
     monthly = _table_of_sums(output.subfolder("monthly_accuracy"), _MONTHLY_SCHEMA, key=["model", "score_month"])
 
-    def count_batch(arrived: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(outside_scorer.latest_scorings(arrived))
+    def count_batch(scorings: DataFrame, batch_id: int) -> None:
+        arrived = checkpoint(_judge(scorings, inputs.labels()))
         before = checkpoint(verdicts.look_up(broadcast_if_small(arrived.select("review_id", "model"))))
         after = outside_scorer.latest_scorings(before.unionByName(arrived))
         # The changes are measured against the verdicts, so they must be stored before the verdicts move on.
         monthly.merge(_as_counts(after, +1).unionByName(_as_counts(before, -1)), batch_id)
         verdicts.merge(arrived, batch_id)
 
-    judged = outside_scorer.read_scores(inputs.stream("model_scores")).join(inputs.labels(), "review_id")
-    is_right = (F.col("predicted") == F.col("gold_label")).alias("is_right")
-    run_stream(judged.select("review_id", "model", "scored_at", "score_id", is_right), count_batch, output, interval)
+    run_stream(inputs.stream("model_scores"), count_batch, output, interval)
     return monthly.read().where(F.col("support") > 0).withColumn("accuracy", F.try_divide("n_right", "support"))
 
 
+def _judge(scorings: DataFrame, labels: DataFrame) -> DataFrame:
+    """A batch's latest verdicts. A small batch is brought to the labels, so that those are not shuffled each time."""
+    latest = checkpoint(outside_scorer.latest_scorings(outside_scorer.read_scores(scorings)))
+    judged = labels.join(broadcast_if_small(latest), "review_id")
+    is_right = F.col("predicted") == F.col("gold_label")
+    return judged.select("review_id", "model", "scored_at", "score_id", is_right.alias("is_right"))
+
+
 def _as_counts(verdicts: DataFrame, sign: int) -> DataFrame:
     """What each verdict adds to its month, or takes from it. A row without a usable score counts nowhere."""
     return verdicts.where(F.isnotnull("is_right")).select(

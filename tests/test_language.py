@@ -7,7 +7,7 @@ import pytest
 
 from plaudit.plans import language, language_sql, sentiment
 from tests.brute_force import alignment_distance
-from tests.support import rows_of, run_sql, values_of
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, values_of
 
 SENTENCES = [
     "the staff were friendly and the mortgage was approved within a week",
@@ -42,6 +42,17 @@ def test_reviews_are_corrected_word_by_word(spark, tables, either_join):
     assert rows_of(language.correct_review_spelling(spark, tables.path), "text", "n_corrected", "n_unknown") == expected
 
 
+def test_common_typos_are_corrected_in_place_when_the_rare_ones_are_too_many(spark, tables, limit_broadcasts, capsys):
+    tables.add("spelling_terms", "term frequency", [("the", 9), ("bank", 5)])
+    rare = [f"teh bank{number} zelax" for number in range(90, 130)]
+    tables.add("reviews", "text", ["Teh bank, Zelax"] * 20 + rare + [None])
+    limit_broadcasts(4_000)
+    corrected = language.correct_review_spelling(spark, tables.path)
+    plan = plan_of(corrected, capsys)
+    assert "ArrowEvalPython" in plan and "SortMergeJoin" in plan
+    assert_same_rows(corrected, run_sql(language_sql.CORRECTED_REVIEWS, tables.root))
+
+
 def test_lemmas_are_nouns_and_looked_up_once(spark, tables, either_join):
     forms = [("axes", "NNS", "axis", 3), ("axes", "NN", "axe", 3), ("axe", "NN", "ax", 1), ("was", "VBD", "be", 9)]
     tables.add("word_forms", "form pos_tag lemma tag_count", forms)
