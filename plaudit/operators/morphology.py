@@ -10,6 +10,10 @@ from plaudit.operators.lookups import WordReplacer
 NOUN_TAG, SYMBOL_TAG = "NN", "SYM"
 # The first letter of a Penn Treebank tag and its word class: adjective, verb, noun, adverb.
 WORD_CLASSES = {"J": "a", "V": "v", "N": "n", "R": "r"}
+# Regular English plural endings and the singular endings that they replace, in the order in which they are tried.
+PLURAL_ENDINGS = {"s": "", "ses": "s", "ves": "f", "xes": "x", "zes": "z", "ches": "ch", "shes": "sh", "ies": "y"}
+# Shorter singulars would turn words such as "is" and "as" into plurals.
+SHORTEST_SINGULAR = 3
 
 
 def word_class(pos_tag: Column) -> Column:
@@ -28,6 +32,26 @@ def commonest_readings(word_forms: DataFrame) -> DataFrame:
     return word_forms.groupBy("form").agg(F.min(preference).alias("best")).select("form", "best.pos_tag", "best.lemma")
 
 
+def regular_plurals(dictionary: DataFrame) -> DataFrame:
+    """A table of readings for users who have none: each ``term`` as the lemma of its possible regular plurals."""
+
+    def stem(ending: str) -> Column:
+        return F.left("term", F.length("term") - len(ending))
+
+    plurals = [
+        F.when(F.col("term").endswith(singular), F.concat(stem(singular), F.lit(plural)))
+        for plural, singular in PLURAL_ENDINGS.items()
+    ]
+    return (
+        dictionary.where(F.length("term") >= SHORTEST_SINGULAR)
+        .select("term", F.posexplode(F.array(*plurals)).alias("rule_no", "form"))
+        .where(F.isnotnull("form"))
+        .groupBy("form")
+        .agg(F.min_by("term", "rule_no").alias("lemma"))
+        .select("form", F.lit("NNS").alias("pos_tag"), "lemma", F.lit(1).alias("tag_count"))
+    )
+
+
 class Lemmatizer:
     """Reduces each word to the lemma of its commonest noun reading. Prepared once, it serves many frames."""
 

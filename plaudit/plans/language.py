@@ -65,6 +65,12 @@ def lemmatize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return morphology.Lemmatizer(inputs.read("word_forms")).lemmatize(inputs.texts())
 
 
+def lemmatize_reviews_by_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review with regular plurals of dictionary terms made singular, which needs no table of word forms."""
+    inputs = Inputs(spark, data_dir)
+    return morphology.Lemmatizer(morphology.regular_plurals(inputs.read("spelling_terms"))).lemmatize(inputs.texts())
+
+
 def tag_parts_of_speech(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word and symbol of each review with its commonest part of speech."""
     inputs = Inputs(spark, data_dir)

@@ -10,6 +10,7 @@ from plaudit.functions.text_sql import (
     word_class,
     words,
 )
+from plaudit.operators.morphology import PLURAL_ENDINGS
 
 
 def _with_two_deletions(source: str, column: str) -> str:
@@ -74,6 +75,22 @@ SPELLING_SUGGESTIONS = suggestions("reviews")
 CORRECTED_REVIEWS = corrected("reviews")
 LEMMATIZED_REVIEWS = lemmatized("reviews")
 
+REVIEWS_LEMMATIZED_BY_SUFFIX = f"""
+WITH tokens AS ({numbered("reviews", words("text"))}),
+singulars AS (
+    SELECT word, first(term ORDER BY rule_no) AS lemma
+    FROM (SELECT word, unnest({list(PLURAL_ENDINGS)}) AS plural, unnest({list(PLURAL_ENDINGS.values())}) AS singular,
+                 unnest(range({len(PLURAL_ENDINGS)})) AS rule_no
+          FROM (SELECT DISTINCT word FROM tokens))
+    JOIN spelling_terms ON term = left(word, -length(plural)) || singular
+    WHERE ends_with(word, plural) AND length(term) >= 3
+    GROUP BY word)
+SELECT review_id, coalesce(string_agg(coalesce(lemma, word), ' ' ORDER BY place), '') AS text,
+       count(lemma)::INT AS n_changed
+FROM reviews LEFT JOIN tokens USING (review_id) LEFT JOIN singulars USING (word)
+GROUP BY review_id
+"""
+
 FREQUENCY_DICTIONARY = rf"""
 SELECT term, sum(seen)::BIGINT AS corpus_count, sum(seen + listed)::BIGINT AS frequency
 FROM (SELECT word AS term, 1 AS seen, 0 AS listed FROM ({numbered("reviews", bare_words("text"))})

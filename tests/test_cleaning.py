@@ -4,8 +4,9 @@ import pytest
 
 from plaudit import cli
 from plaudit.operators.refining import Switches
-from plaudit.plans import cleaning
+from plaudit.plans import cleaning, collection, labelling
 from plaudit.plans.inputs import Inputs
+from tests.awkward_rows import page
 from tests.support import csv_rows, rows_of
 
 RAW = "My loan…. The Tellres were kind 👌 www.app.example"
@@ -48,6 +49,16 @@ def test_the_command_line_refines_a_csv_file_without_ids(spark, word_tables, out
     ]
 
 
+def test_collecting_refining_and_annotating_chain_through_their_folders(spark, word_tables, output):
+    word_tables.add("review_pages", "html", [page([{"title": "Thetellres", "text": "were ki nd", "rating": 5}])])
+    collection.collect_reviews(spark, word_tables.path, str(output / "collect"))
+    collected = str(output / "collect" / "reviews")
+    refined = cleaning.refine_reviews(spark, word_tables.path, str(output), Switches(compounds=True), collected)
+    word_tables.add("annotator_replies", "review_id reply", [(refined.first().review_id, "Positive")])
+    annotated = labelling.annotate_reviews(spark, word_tables.path, refining_dir=str(output))
+    assert rows_of(annotated, "rating", "text", "ground_truth") == [(5, "the teller were kind", "Positive")]
+
+
 def test_missing_inputs_stop_the_job_with_a_clear_message(spark, tables, output, capsys):
     with pytest.raises(SystemExit):
         cli.main(["refine", "--input", tables.path, "--output", str(output)])

@@ -60,6 +60,14 @@ def test_lemmas_are_nouns_and_looked_up_once(spark, tables, either_join):
     assert rows_of(language.lemmatize_reviews(spark, tables.path)) == [(1, "axe was axes, ax", 2), (2, "", 0)]
 
 
+def test_suffix_rules_find_singulars_in_the_dictionary(spark, tables):
+    tables.add("spelling_terms", "term frequency", [(term, 1) for term in "fee branch policy base bas i".split()])
+    tables.add("reviews", "text", ["Fees branches policies bases is zelaxes"])
+    assert rows_of(language.lemmatize_reviews_by_suffix(spark, tables.path)) == [
+        (1, "fee branch policy base is zelaxes", 4)
+    ]
+
+
 def test_breaks_are_mended_from_the_left_and_cut_by_exact_frequency(spark, tables, either_join):
     terms = {"xy": 1, "yx": 1, "a": 2**62, "bc": 2**62, "ab": 2**62 + 1, "c": 2**62, "d": 2, "dd": 2, "abcd": 1}
     tables.add("spelling_terms", "term frequency", list(terms.items()))

@@ -49,6 +49,7 @@ SQL_OF = {
     language.correct_review_spelling: language_sql.CORRECTED_REVIEWS,
     language.repair_word_breaks: language_sql.REPAIRED_WORD_BREAKS,
     language.lemmatize_reviews: language_sql.LEMMATIZED_REVIEWS,
+    language.lemmatize_reviews_by_suffix: language_sql.REVIEWS_LEMMATIZED_BY_SUFFIX,
     language.tag_parts_of_speech: language_sql.TAGGED_TOKENS,
     labelling.annotate_reviews: labelling_sql.ANNOTATED_REVIEWS,
     labelling.call_outside_annotator: labelling_sql.KEYWORD_ANNOTATOR_REPLIES,
