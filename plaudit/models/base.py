@@ -17,7 +17,11 @@ from plaudit.operators.embedding import Embedder
 
 # A training task gets enough rows to be worth starting, and few enough to stay short.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 2_000, 200_000
+# Spark ML grows no tree deeper than this.
+MAX_TREE_DEPTH = 30
 SEED = 42
+# The fold to hold out when a model is to learn from all examples.
+NO_FOLD = -1
 
 
 def count_classes(train: DataFrame) -> dict[str, int]:
@@ -109,7 +113,7 @@ class SparkClassifier(Classifier):
     model: Model
 
     @classmethod
-    def fit(cls, estimator: Estimator, training: TrainingSet, held_out_fold: int = -1) -> "SparkClassifier":
+    def fit(cls, estimator: Estimator, training: TrainingSet, held_out_fold: int = NO_FOLD) -> "SparkClassifier":
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
         rows = training.examples.where(F.col("fold") != held_out_fold).select(
             array_to_vector("vector").alias("features", metadata={"ml_attr": {"num_attrs": training.dimensions}}),

@@ -29,6 +29,16 @@ def join_vocabulary(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return occurrences.join(common, "term").unionByName(rare_matches).drop("n_seen")
 
 
+def join_skewed(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Inner- or left-join stored rows with a table that has one row a key and does not know which keys are hot."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), on, how)
+    keys = checkpoint(rows.groupBy(*on).agg(F.count("*").alias("n_seen")))
+    hot = broadcast_if_small(keys.where(_is_common(keys)).select(*on))
+    hot_matches = rows.join(hot, on, "left_semi").join(broadcast_if_small(table.join(hot, on, "left_semi")), on, how)
+    return hot_matches.unionByName(rows.join(hot, on, "left_anti").join(table.hint("merge"), on, how))
+
+
 def apply_edits(reviews: DataFrame, tokens: Column, edits: DataFrame, counters: dict[str, Column]) -> DataFrame:
     """Rebuild ``text`` from its tokens and the edits ``(review_id, place, new)``.
 

@@ -35,7 +35,10 @@ def word_count_scorer(lexicon: DataFrame) -> Callable[[], Scorer]:
         total = sum(counts.values())
         return [{"label": label, "score": count / total} for label, count in counts.items() if count]
 
-    return lambda: lambda texts: [score(text) for text in texts]
+    def load_scorer() -> Scorer:
+        return lambda texts: [score(text) for text in texts]
+
+    return load_scorer
 
 
 def run_scorer(reviews: DataFrame, load_scorer: Callable[[], Scorer], input_limit: int = INPUT_LIMIT) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plaudit.cluster import broadcast_if_small, checkpoint
 from plaudit.functions.edits import MAX_EDITS
 from plaudit.functions.text import bare_words, is_alphabetic, strip_punctuation, with_neighbours
-from plaudit.operators.lookups import apply_edits
+from plaudit.operators.lookups import apply_edits, join_skewed
 from plaudit.operators.spelling import closest_terms, longest_term
 
 # Costs are negative log probabilities: of one wrong character, and of one stray or missing space.
@@ -36,8 +36,8 @@ def repair_breaks(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
         .agg(F.max_by(F.concat_ws(" ", "first", "second"), F.struct(weight, -F.length("first"))).alias("alone"))
     )
     options = (
-        places.join(terms.select(F.col("term").alias("merged")), F.expr("word || following = merged"), "left")
-        .join(broadcast_if_small(checkpoint(splits)), "word", "left")
+        join_skewed(places, checkpoint(splits), ["word"], "left")
+        .join(terms.select(F.col("term").alias("merged")), F.expr("word || following = merged"), "left")
         .withColumn("is_split", F.col("alone").isNotNull())
     )
     # In a chain of overlapping joins, a scan from the left takes every second one.
@@ -63,10 +63,10 @@ def correct_compounds(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     fragments = typed.union(pairs.select("joined")).union(halves.select(F.explode(F.array("first", "second"))))
 
     readings = checkpoint(_readings(checkpoint(fragments.distinct()), dictionary))
-    singles = broadcast_if_small(checkpoint(_best_alone(typed, halves, readings)))
-    joins = broadcast_if_small(checkpoint(_gainful_joins(pairs, readings, singles)))
+    singles = checkpoint(_best_alone(typed, halves, readings))
+    joins = checkpoint(_gainful_joins(pairs, readings, singles))
 
-    options = places.join(singles, "word").join(joins, ["word", "following"], "left")
+    options = join_skewed(join_skewed(places, singles, ["word"]), joins, ["word", "following"], "left")
     # Of overlapping joins the one that gains most is taken, the left one on a tie.
     before, after = (F.coalesce(_beside("gain", step), F.lit(0.0)) for step in (-1, 1))
     return _rewrite(reviews, options, (F.col("gain") > before) & (F.col("gain") >= after))

@@ -8,10 +8,10 @@ from plaudit.functions.labels import PROBABILITY_COLUMNS
 from plaudit.models import tuning
 from plaudit.models.base import Classifier, TrainingSet
 from plaudit.models.bayes import MultinomialBayes, fit_gaussian_bayes
-from plaudit.models.count_tree import predict_by_count_trees
+from plaudit.models.forests import ForestSetting
 from plaudit.models.linear import LogisticSetting, SvmSetting, fit_logistic, fit_svm
 from plaudit.models.sentiment_model import SentimentModel
-from plaudit.models.trees import ForestSetting, fit_tree
+from plaudit.models.trees import predict_by_count_trees, predict_by_vector_tree
 from plaudit.operators import splits
 from plaudit.operators.embedding import Embedder
 from plaudit.operators.splits import TRAIN, on_side
@@ -31,8 +31,8 @@ def multinomial_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFra
 
 def gaussian_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes on mean word vectors, with the posterior of each prediction."""
-    predicted = _predict_from_means(Inputs(spark, data_dir), fit_gaussian_bayes)
-    return predicted.select("review_id", "side", "predicted", "confidence")
+    training, embedded = _mean_vectors(Inputs(spark, data_dir))
+    return fit_gaussian_bayes(training).predict(embedded).select("review_id", "side", "predicted", "confidence")
 
 
 def count_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def count_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decision tree on mean word vectors."""
-    return _predict_from_means(Inputs(spark, data_dir), fit_tree).select("review_id", "side", "predicted")
+    return predict_by_vector_tree(*_mean_vectors(Inputs(spark, data_dir)))
 
 
 def logistic_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +107,9 @@ def prepare_search(split: DataFrame, vectors: DataFrame) -> tuple[Embedder, Trai
     return embedder, TrainingSet.embed(splits.with_folds(train), embedder)
 
 
-def _predict_from_means(inputs: Inputs, learn: Learner) -> DataFrame:
+def _mean_vectors(inputs: Inputs) -> tuple[TrainingSet, DataFrame]:
     split, embedder = inputs.holdout(), Embedder.plain_mean(inputs.vectors())
-    return SentimentModel(embedder, learn(TrainingSet.embed(on_side(split, TRAIN), embedder))).predict(split)
+    return TrainingSet.embed(on_side(split, TRAIN), embedder), embedder.embed(split)
 
 
 def _predict_from_weighted_means(inputs: Inputs, learn: Learner) -> DataFrame:

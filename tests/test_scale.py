@@ -3,13 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from plaudit.functions import text_sql
-from plaudit.operators import lexical, splits
+from plaudit.operators import lexical, lookups, splits
 from plaudit.operators.embedding import Embedder
 from plaudit.plans import features, features_sql, intake, training, training_sql
 from plaudit.plans.inputs import Inputs
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, values_of
 
 
 @pytest.mark.parametrize(
@@ -26,6 +27,16 @@ def test_a_large_vocabulary_changes_nothing(spark, awkward, limit_broadcasts, ma
     assert_same_rows(job(spark, str(awkward)), run_sql(sql, awkward))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_keys_of_a_large_table_are_joined_where_they_lie(spark, limit_broadcasts, many_partitions, how):
+    limit_broadcasts(4_000)
+    rows = spark.range(9_000, numPartitions=8).selectExpr("id", "if(id % 3 = 2, id, -(id % 3)) AS key")
+    table = spark.range(5_000).selectExpr("id AS key", "id * 2 AS value")
+    joined = lookups.join_skewed(rows, table, ["key"], how)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1_000
+
+
 def test_refining_splitting_and_embedding_shuffle_no_review(spark, awkward, capsys):
     inputs = Inputs(spark, awkward)
     refined = inputs.refiner().refine(splits.stratified(inputs.read("reviews")))
