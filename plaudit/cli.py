@@ -10,17 +10,17 @@ from plaudit.plans import baselines, cleaning, collection, labelling, selection,
 from plaudit.session import build_session
 from plaudit.streaming import serving
 
-JOBS = {
-    "collect": collection.collect_reviews,
-    "refine": cleaning.refine_reviews,
-    "annotate": labelling.annotate_reviews,
-    "baselines": baselines.baseline_experiment_grid,
-    "tune": selection.tune_and_export_model,
-    "compare": selection.compare_tuned_with_pretrained,
-    "score": training.score_reviews_with_saved_model,
-    "serve": serving.serve_predictions_stream,
-    "report": sentiment.pages_to_topic_sentiment,
-    "study": study.run_study_end_to_end,
+COMMANDS = {
+    "collect": (collection.collect_reviews, "turn fetched pages into raw reviews"),
+    "refine": (cleaning.refine_reviews, "clean and tag raw reviews"),
+    "annotate": (labelling.annotate_reviews, "label refined reviews from the annotator's replies"),
+    "baselines": (baselines.baseline_experiment_grid, "run six classifiers under three cleaning schemes"),
+    "tune": (selection.tune_and_export_model, "find the best model by cross-validation and save it"),
+    "compare": (selection.compare_tuned_with_pretrained, "judge a saved model against a pretrained one"),
+    "score": (training.score_reviews_with_saved_model, "score all reviews by a saved model"),
+    "serve": (serving.serve_predictions_stream, "answer a stream of requests by a saved model"),
+    "report": (sentiment.pages_to_topic_sentiment, "count sentiment by site and subject straight from pages"),
+    "study": (study.run_study_end_to_end, "run everything from cleaning to comparison, or resume it"),
 }
 SWITCH_HELP = {
     "noise": "remove repeated titles, links and dictation artefacts",
@@ -35,9 +35,11 @@ PREVIEW_ROWS = 20
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plaudit", description="Customer-review sentiment analytics on Spark.")
-    subparsers = parser.add_subparsers(dest="job", required=True)
-    commands = {name: subparsers.add_parser(name, help=job.__doc__.splitlines()[0]) for name, job in JOBS.items()}
-    for command in commands.values():
+    subparsers = parser.add_subparsers(metavar="command", required=True)
+    commands = {}
+    for name, (job, purpose) in COMMANDS.items():
+        command = commands[name] = subparsers.add_parser(name, help=purpose)
+        command.set_defaults(job=job)
         command.add_argument("--input", dest="data_dir", required=True, help="the folder of the input tables")
         command.add_argument("--output", dest="output_dir", required=True, help="the folder for the results")
     for name, text in SWITCH_HELP.items():
@@ -56,11 +58,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job = options.pop("job")
-    if job == "refine":
+    if job is cleaning.refine_reviews:
         options["switches"] = Switches(**{switch.name: options.pop(switch.name) for switch in fields(Switches)})
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("plaudit").setLevel(logging.INFO)
     try:
-        JOBS[job](build_session(), **options).show(PREVIEW_ROWS, truncate=80)
+        job(build_session(), **options).show(PREVIEW_ROWS, truncate=80)
     except FileNotFoundError as missing:
         parser.exit(1, f"{missing}\n")

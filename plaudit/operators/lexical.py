@@ -27,7 +27,7 @@ def word_list_scores(reviews: DataFrame, lexicon: DataFrame, negations: Sequence
     """Add up the polarity of opinion words: ``score``, ``n_hits``, ``n_flipped`` and ``sentiment``."""
     return (
         _valued_words(reviews, lexicon, negations)
-        .where(F.isnotnull("value") | _opens_text())
+        .where(F.isnotnull("polarity") | F.isnull("word"))
         .groupBy(*_carried(reviews))
         .agg(
             F.coalesce(F.sum("value"), F.lit(0)).cast("int").alias("score"),
@@ -45,7 +45,7 @@ def top_opinion_phrases(tagged: DataFrame, lexicon: DataFrame, count: int = 10)
     ranking = Window.partitionBy("topic", "direction").orderBy(F.desc("n_hits"), "phrase")
     return (
         _valued_words(tagged.select("review_id", "subject_tag", "text"), lexicon, NEGATIONS)
-        .where(F.isnotnull("value"))
+        .where(F.isnotnull("polarity"))
         .groupBy("review_id", "subject_tag", direction.alias("direction"), phrase.alias("phrase"))
         .count()
         .transform(per_topic)
@@ -75,7 +75,9 @@ def sense_scores(reviews: DataFrame, strengths: DataFrame) -> DataFrame:
     """Add up the strengths of a text's words: ``score``, ``n_scored`` and ``sentiment``."""
     occurrences = reviews.select(*_carried(reviews), F.posexplode_outer(word_runs("text")).alias("place", "word"))
     valued = occurrences.join(broadcast_if_small(strengths), "word", "left")
-    return _sum_strengths(valued.where(F.isnotnull("strength") | _opens_text()), _carried(reviews))
+    # Each text keeps its first row, so that one without any scored word is still in the result.
+    opens_text = F.coalesce("place", F.lit(0)) == 0
+    return _sum_strengths(valued.where(F.isnotnull("strength") | opens_text), _carried(reviews))
 
 
 def tagged_sense_scores(reviews: DataFrame, tagged_tokens: DataFrame, word_senses: DataFrame) -> DataFrame:
@@ -104,14 +106,17 @@ def sentiment_by_topic(scored: DataFrame, by: str, *figures: Column) -> DataFram
 
 
 def _valued_words(reviews: DataFrame, lexicon: DataFrame, negations: Sequence[str]) -> DataFrame:
-    """One row for each word, with the ``value`` that it adds if it is an opinion word; one row for an empty text."""
+    """One row for each word, with the ``value`` that it adds if it is an opinion word.
+
+    The list of predecessors is one longer than the text, so every text, even an empty one, ends in a null word.
+    """
     polarities = broadcast_if_small(lexicon.select(F.col("term").alias("word"), "polarity"))
-    carried = _carried(reviews)
+    predecessors = F.concat(F.array(F.lit("")), "tokens")
     return (
-        reviews.select(*carried, words("text").alias("tokens"))
-        .select(*carried, F.posexplode_outer(with_neighbours(F.col("tokens"))).alias("place", "token"))
-        .select(*carried, "place", "token.word", F.col("token.previous").isin(*negations).alias("negated"))
+        reviews.withColumn("tokens", words("text"))
+        .select(*_carried(reviews), F.inline(F.arrays_zip(predecessors, "tokens")).alias("previous", "word"))
         .join(polarities, "word", "left")
+        .withColumn("negated", F.col("previous").isin(*negations))
         .withColumn("value", F.when(F.col("negated"), -1).otherwise(1) * F.col("polarity"))
     )
 
@@ -122,10 +127,5 @@ def _sum_strengths(valued: DataFrame, by: list[str]) -> DataFrame:
     return summed.withColumn("sentiment", label_by_sign(F.col("score")))
 
 
-def _opens_text() -> Column:
-    """True for one row of every text, which keeps a text without hits in the result."""
-    return F.coalesce("place", F.lit(0)) == 0
-
-
 def _carried(reviews: DataFrame) -> list[str]:
     return [column for column in reviews.columns if column != "text"]

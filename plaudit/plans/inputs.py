@@ -41,7 +41,7 @@ class Inputs(Tables):
 
     def predictions(self) -> DataFrame:
         """The current prediction of each pretrained model for each review."""
-        return outside_scorer.top_labels(self.read("model_scores"))
+        return outside_scorer.top_labels(self.spread("model_scores"))
 
     def lexicon(self) -> DataFrame:
         return word_tables.opinion_lexicon(self.read("opinion_lines"))
