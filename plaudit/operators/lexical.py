@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plaudit.cluster import broadcast_if_small, checkpoint
 from plaudit.functions.labels import label_by_sign, label_counts
-from plaudit.functions.text import with_neighbours, word_runs, words
+from plaudit.functions.text import word_runs, words
 from plaudit.operators.morphology import commonest_readings, word_class
 from plaudit.operators.topics import per_topic
 

@@ -11,11 +11,14 @@ SETTINGS = {
     # Joins on words are skewed by nature; splitting a hot word is worth an extra shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A whole job runs hundreds of small plans, many of them again and again; the default keeps the code of only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The ids of answered requests are remembered on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
