@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from plaudit.cluster import checkpoint
 from plaudit.functions.labels import CLASSES, label_counts, probability_columns, top_class
 from plaudit.operators.embedding import Embedder
+from plaudit.operators.splits import with_folds
 
 # A training task gets enough rows to be worth starting, and few enough to stay short.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 2_000, 200_000
@@ -50,14 +51,16 @@ class TrainingSet:
     dimensions: int
 
     @classmethod
-    def embed(cls, train: DataFrame, embedder: Embedder) -> "TrainingSet":
+    def embed(cls, train: DataFrame, embedder: Embedder, in_folds: bool = False) -> "TrainingSet":
         """Embed labelled reviews once, laid out by id so that seeded learners repeat whatever the input's layout."""
         sizes = count_classes(train)
-        tasks = training_tasks(train.sparkSession, sum(sizes.values()))
         class_no = F.array_position(F.lit(list(sizes)), F.col("gold_label")) - 1
-        fold = F.col("fold") if "fold" in train.columns else F.lit(0)
-        texts = train.select("review_id", "gold_label", class_no.alias("class_no"), fold.alias("fold"), "text")
-        embedded = embedder.embed(texts.repartition(tasks, "review_id")).sortWithinPartitions("review_id")
+        texts = train.select("review_id", "gold_label", class_no.alias("class_no"), F.lit(0).alias("fold"), "text")
+        texts = texts.repartition(training_tasks(train.sparkSession, sum(sizes.values())), "review_id")
+        if in_folds:
+            folds = with_folds(train.select("review_id", "gold_label")).drop("gold_label")
+            texts = texts.drop("fold").join(folds, "review_id", "left")
+        embedded = embedder.embed(texts).sortWithinPartitions("review_id")
         examples = checkpoint(embedded.select("review_id", "gold_label", "class_no", "fold", "vector"))
         return cls(examples, sizes, embedder.dimensions)
 

@@ -70,7 +70,7 @@ class WordReplacer:
         """Replace the words of ``text``. Add ``n_listed``, the words found in the table, and ``n_changed``."""
         if self._lookup is None:
             return _rewrite_by_join(reviews, lambda words: words.join(self._replacements.hint("merge"), "term"))
-        return _accept(_attempt(reviews, self._lookup))
+        return _accept(reviews.withColumn("attempt", _attempt(self._lookup)))
 
 
 def replace_corpus_words(reviews: DataFrame, replacements: DataFrame, others: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def replace_corpus_words(reviews: DataFrame, replacements: DataFrame, others: Da
     """
     lookup = _broadcast_lookup(replacements)
     if lookup is not None:
-        return _accept(_attempt(reviews, lookup))
+        return _accept(reviews.withColumn("attempt", _attempt(lookup)))
 
     def match(words: DataFrame) -> DataFrame:
         return join_vocabulary(words.join(broadcast_if_small(others), "term", "left_anti"), replacements)
@@ -90,7 +90,8 @@ def replace_corpus_words(reviews: DataFrame, replacements: DataFrame, others: Da
     lookup = _broadcast_lookup(common.unionByName(others, allowMissingColumns=True))
     if lookup is None:
         return _rewrite_by_join(reviews, match)
-    attempted, is_complete = _attempt(reviews, lookup), F.col("attempt.n_missing") == 0
+    attempted = reviews.withColumn("attempt", computed_once(_attempt(lookup)))
+    is_complete = F.col("attempt.n_missing") == 0
     with_rare_words = checkpoint(attempted.where(~is_complete).drop("attempt"))
     return _accept(attempted.where(is_complete)).unionByName(_rewrite_by_join(with_rare_words, match))
 
@@ -108,12 +109,14 @@ def _broadcast_lookup(replacements: DataFrame) -> Broadcast | None:
     return replacements.sparkSession.sparkContext.broadcast(lookup)
 
 
-def _attempt(reviews: DataFrame, lookup: Broadcast) -> DataFrame:
+def _attempt(lookup: Broadcast) -> Column:
+    """``text`` rewritten as far as the lookup reaches, with the counts of what was found."""
+
     @F.arrow_udf("text string, n_listed int, n_changed int, n_missing int")
     def replace(texts: pa.Array) -> pa.Array:
         return _replace_words(lookup.value, texts)
 
-    return reviews.withColumn("attempt", computed_once(replace(plain_spaces("text"))))
+    return replace(plain_spaces("text"))
 
 
 def _accept(attempted: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from plaudit.models.forests import ForestSetting
 from plaudit.models.linear import LogisticSetting, SvmSetting, fit_logistic, fit_svm
 from plaudit.models.sentiment_model import SentimentModel
 from plaudit.models.trees import predict_by_count_trees, predict_by_vector_tree
-from plaudit.operators import splits
 from plaudit.operators.embedding import Embedder
 from plaudit.operators.splits import TRAIN, on_side
 from plaudit.plans.inputs import Inputs
@@ -102,9 +101,9 @@ def train_model(split: DataFrame, vectors: DataFrame, learn: Learner) -> Sentime
 
 def prepare_search(split: DataFrame, vectors: DataFrame) -> tuple[Embedder, TrainingSet]:
     """Fit idf weights on the train side, and embed that side dealt into folds."""
-    train = on_side(split, TRAIN).select("review_id", "gold_label", "text")
+    train = on_side(split, TRAIN)
     embedder = Embedder.idf_weighted(train, vectors)
-    return embedder, TrainingSet.embed(splits.with_folds(train), embedder)
+    return embedder, TrainingSet.embed(train, embedder, in_folds=True)
 
 
 def _mean_vectors(inputs: Inputs) -> tuple[TrainingSet, DataFrame]:

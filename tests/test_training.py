@@ -2,11 +2,13 @@
 
 from statistics import fmean
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from plaudit.plans import selection, training
-from tests.support import csv_rows
+from plaudit.models.forests import ForestSetting
+from plaudit.plans import features_sql, selection, training
+from tests.support import assert_same_rows, csv_rows, run_sql, values_of
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +43,36 @@ def test_held_out_accuracy_and_calibration(spark, data_dir, gold, job, test_floo
         assert fmean(max(row[-3:]) for row in test) == pytest.approx(accuracy, abs=0.1)
 
 
+@pytest.mark.parametrize(
+    ("job", "grid", "n_settings"),
+    [
+        (training.tune_logistic_regression, None, 4),
+        (training.tune_svm, None, 3),
+        (training.tune_random_forest, [ForestSetting(1, 1, 2, 1, "log2"), ForestSetting(20, 6, 10, 1, "sqrt")], 2),
+    ],
+    ids=["logistic", "svm", "forest"],
+)
+def test_a_search_scores_each_setting_on_five_folds_and_marks_the_best(spark, samples, job, grid, n_settings):
+    rows = job(spark, str(samples / "sf0.01"), grid).collect()
+    assert [row.setting_no for row in rows] == list(range(1, n_settings + 1))
+    assert all(len(row.fold_f1) == 5 and row.cv_f1 == fmean(row.fold_f1) for row in rows)
+    [best] = [row for row in rows if row.best]
+    assert best.cv_f1 == max(row.cv_f1 for row in rows) >= 0.72
+    assert best.train_rows == len(run_sql(features_sql.STRATIFIED_FOLDS, samples / "sf0.01"))
+
+
+def test_test_reviews_do_not_influence_the_model(spark, samples, tables):
+    folder = samples / "sf0.001"
+    before = training.logistic_regression_predictions(spark, str(folder))
+    held_out = set(values_of(before.where("side = 'test'"), "review_id"))
+    reviews = pq.read_table(folder / "reviews.parquet")
+    rewritten = [row | {"text": "great slow"} if row["review_id"] in held_out else row for row in reviews.to_pylist()]
+    tables.land("reviews", pa.Table.from_pylist(rewritten, reviews.schema))
+    tables.copy(folder, "vector_lines")
+    after = training.logistic_regression_predictions(spark, tables.path)
+    assert_same_rows(after.where("side = 'train'"), before.where("side = 'train'"))
+
+
 def test_the_comparison_matches_the_predictions_that_it_exports(spark, data_dir, gold, output):
     figures = selection.compare_tuned_with_pretrained(spark, data_dir, str(output)).collect()
     exported = csv_rows(output / "predictions")
