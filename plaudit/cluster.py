@@ -97,10 +97,13 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Submit independent actions side by side, so that their short stages together fill the cluster."""
+    """Submit independent actions side by side, so that their short stages together fill the cluster.
+
+    If one fails, those that have not started are cancelled.
+    """
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        return list(pool.map(lambda target: target(), targets))
 
 
 def _bytes_of(field: StructField) -> str:

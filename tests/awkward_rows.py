@@ -1,6 +1,8 @@
 """Rows that sit on the edges of the rules. All of them, the corrupted ones too, are made up for the tests."""
 
 import json
+import random
+from itertools import zip_longest
 
 from tests.support import TableFolder, at
 
@@ -22,6 +24,12 @@ TEXTS = [
     "Same text twice",
     "Same text twice",
 ]
+# Strung together at random, these meet in orders that nobody would think of writing down.
+FRAGMENTS = [
+    " ", " ", " ", " ", "\u00a0", "\n", "\u2028", "\x85", "…", ".", "….", "http://", "www.", "exclamation", " mark",
+    "👍", "🏽", "❤", "\ufe0f", "\u20e3", "5", "#", "👌", "not", "no", "isn't", "good", "BAD", "fees", "fee", "app", "face",
+    "id", "a", "i", "the", "teh", "ba", "nk", "É", "'", '"', "\\", "_", "-", ",", "zelx", "newyork", "oxen",
+]
 SCORE_LISTS = [
     None,
     [],
@@ -50,8 +58,10 @@ def page(entries: object, tag: str = '<script id="__NEXT_DATA__" type="applicati
 
 def add_awkward_rows(tables: TableFolder) -> None:
     """Add the rows under small ids, which the sample tables do not use."""
-    labels = ["Positive", "Negative", "Neutral", "Positive", "Negative", "positive", "Neutral", None]
-    reviews = [(text, labels[number % len(labels)], number % 3 or None) for number, text in enumerate(TEXTS)]
+    labels = ["Positive", "Negative", "Neutral", "Positive", "Negative", "positive", "Neutral", None] * 4
+    chance = random.Random(0)
+    texts = TEXTS + ["".join(chance.choices(FRAGMENTS, k=chance.randint(1, 25))) for _ in range(300)]
+    reviews = [(text, label, number % 3 or None) for number, (text, label) in enumerate(zip_longest(texts, labels))]
     tables.add("reviews", "text gold_label rating", reviews)
 
     entries = [
@@ -77,5 +87,7 @@ def add_awkward_rows(tables: TableFolder) -> None:
     tables.add("opinion_lines", "line_no list_name line", [(-number, *line) for number, line in enumerate(lines)])
     vectors = ["tiny" + " 1e-3" * 100, "huge" + " 1e39" * 100, "\tsigned" + " +.5\u00a0-2." * 50 + " "]
     tables.add("vector_lines", "line_no line", [(-number, line) for number, line in enumerate(vectors)])
+    tables.add("spelling_terms", "term frequency", [("Zelx", 7), ("new york", 2**62)])
+    tables.add("word_forms", "form pos_tag lemma tag_count", [("oxen", "NNS", "Big Ox", 1), ("-", "HYPH", "-", 1)])
     rules = [("Symbols", "#"), ("Symbols", "\\"), ("Symbols", "good!"), ("Symbols", "_")]
     tables.add("topic_rules", "rule_no topic keyword", [(-number, *rule) for number, rule in enumerate(rules)])
