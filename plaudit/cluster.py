@@ -44,15 +44,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a scan with fewer splits than cores over all cores. A large scan is returned as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return fan_out(scan, key) if scan.rdd.getNumPartitions() < cores else scan
+    return fan_out(scan, *unique_key) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def fan_out(frame: DataFrame, key: str) -> DataFrame:
-    """Shuffle by key for work that is heavy for its bytes, which adaptive execution would pack into too few tasks."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)
+def fan_out(frame: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal rows over all cores for work that is heavy for its bytes, which Spark would pack into too few tasks.
+
+    Dealing by a unique key saves a later shuffle on it. Without one, rows are dealt in turn, so copies part too.
+    """
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *unique_key)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

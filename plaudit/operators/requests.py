@@ -1,5 +1,9 @@
 """Checking raw scoring requests."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +15,21 @@ from plaudit.functions.text import trim
 ACCEPTED, BLANK, MALFORMED = 200, 400, 422
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each request of a stream once. A repeat may come at any time, so the state store keeps every id, and only ids.
+
+    A stream's own de-duplication combines nothing before its shuffle. Copies are therefore thinned out where they
+    are read, or a client caught in a retry loop would flood one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["request_id"])
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Give each request a ``status``, with its decoded ``text`` if accepted and its raw ``body`` if refused."""
     text, accepted = F.col("text"), F.col("status") == ACCEPTED

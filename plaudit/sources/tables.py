@@ -33,6 +33,8 @@ SCHEMAS = {
     "emoji_names": "emoji string, emoji_name string",
     "topic_rules": "rule_no bigint, topic string, keyword string",
 }
+# Rows of the other large tables may land any number of times.
+UNIQUE_KEYS = {"reviews": ("review_id",), "vector_lines": ("line_no",)}
 # A backlog is worked off in micro-batches of about this many bytes for each core.
 STREAM_BYTES_PER_CORE = 128 * 1024 * 1024
 
@@ -75,7 +77,7 @@ class Tables:
 
     def spread(self, name: str) -> DataFrame:
         """Read a table for costly work on each row, which should keep all cores busy even if its files are few."""
-        return spread(self.read(name), key=SCHEMAS[name].split()[0])
+        return spread(self.read(name), *UNIQUE_KEYS.get(name, ()))
 
     def stream(self, name: str) -> DataFrame:
         """Read a Parquet table as a stream of the files that land in it."""

@@ -43,7 +43,7 @@ def stream_word_list_scoring(
 def _answer_requests(
     inputs: Inputs, output: Folder, score: Callable[[DataFrame], DataFrame], answer_schema: str, interval: str | None
 ) -> DataFrame:
-    """A repeat may come at any time, so the state store keeps every request id, and nothing but the id."""
+    """Run the stream, with ``score`` adding the columns of ``answer_schema`` to the accepted requests of a batch."""
     answers = BatchLog(output, "answers", f"request_id bigint, status int, {answer_schema}")
     refusals = BatchLog(output, "refused", "request_id bigint, body string, status int")
 
@@ -57,6 +57,6 @@ def _answer_requests(
         finally:
             checked.unpersist()
 
-    new_requests = inputs.stream("predict_requests").select("request_id", "body").dropDuplicates(["request_id"])
+    new_requests = requests.first_arrivals(inputs.stream("predict_requests").select("request_id", "body"))
     run_stream(requests.check_requests(new_requests), answer_batch, output, interval)
     return answers.read()

@@ -56,9 +56,11 @@ class TableFolder:
         self.land(name, pa.Table.from_pylist(records, schema))
 
     def land(self, name: str, rows: pa.Table) -> None:
+        """The file appears whole, so that a running stream never sees half of it."""
         folder = self.root / f"{name}.parquet"
         folder.mkdir(exist_ok=True)
-        pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(rows, self.root / "landing")
+        (self.root / "landing").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
     def copy(self, source: Path, *names: str) -> None:
         for name in names:

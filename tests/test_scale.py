@@ -37,6 +37,13 @@ def test_hot_keys_of_a_large_table_are_joined_where_they_lie(spark, limit_broadc
     assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1_000
 
 
+def test_copies_of_one_page_are_parsed_by_different_tasks(spark, tables):
+    tables.add("review_pages", "fetch_id html", [(1, "<p>the same fetch</p>")] * 1000)
+    pages = Inputs(spark, tables.path).spread("review_pages")
+    loads = values_of(pages.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(loads) <= 1000 // spark.sparkContext.defaultParallelism + 1
+
+
 def test_refining_splitting_and_embedding_shuffle_no_review(spark, awkward, capsys):
     inputs = Inputs(spark, awkward)
     refined = inputs.refiner().refine(splits.stratified(inputs.read("reviews")))

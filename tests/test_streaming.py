@@ -1,5 +1,8 @@
 """Streams end in the same table whatever the order of arrival, the batch boundaries and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -69,6 +72,23 @@ def test_served_answers_are_the_saved_models_and_come_once(spark, run_in_instalm
     assert not (output / "model" / "_replaced").exists()
 
 
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tables, output):
+    tables.add("annotator_replies", "reply_id review_id reply", [(1, 1, "negative")])
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(reviews.stream_label_upserts, spark, tables.path, str(output), "100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            tables.add("annotator_replies", "reply_id review_id reply", [(2, 1, "positive")])
+            while query.isActive and not (output / "checkpoint" / "commits" / "1").exists():
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "review_id", "ground_truth") == [(1, "Positive")]
+
+
 def test_a_new_score_withdraws_the_verdict_of_an_earlier_month(spark, tables, output):
     tables.add("reviews", "gold_label", ["Positive"])
 
