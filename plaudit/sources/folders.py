@@ -35,6 +35,10 @@ class Folder:
     def path(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
+    def uri(self, name: str) -> str:
+        """The path with its file system spelled out, for readers other than Spark's."""
+        return self._files.makeQualified(self._located(name)).toUri().toASCIIString()
+
     def subfolder(self, name: str) -> "Folder":
         return Folder(self.spark, self.path(name))
 
