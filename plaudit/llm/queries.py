@@ -5,13 +5,32 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.cluster import spread
-from plaudit.llm import boilerplate, licenses, packing, simhash, toxicity
+from plaudit.cluster import small_frame, spread
+from plaudit.llm import (
+    boilerplate,
+    licenses,
+    nn_descent,
+    packing,
+    piece_transducer,
+    simhash,
+    top_k,
+    toxicity,
+    url_filter,
+    warc,
+)
 from plaudit.llm.license_templates import NAMES, NOTICES
+from plaudit.llm.vectors import is_finite
 from plaudit.sources.folders import Folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 TOXICITY_THRESHOLD = 0.3
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -40,18 +59,51 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, equal payloads as revisits, and report each record as it is read back through the index."""
+    index = warc.write_archives(read(spark, data_dir, "pages"), Folder.for_output(spark, output_dir).root)
+    return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal digits, and the least id among its near duplicates."""
     groups = simhash.near_duplicate_groups(spread(read(spark, data_dir, "documents")))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quantised_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 with the highest inner product, all counted in whole 64ths."""
+    vectors = read(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    quantised = vectors.withColumn("embedding", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))))
+    found = top_k.search_top_k(quantised.where(F.col("vec_id") % 20 == 0), quantised, k=20)
+    return found.withColumn("score", F.floor("score"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by which rule, and how far its host is trusted and distrusted."""
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), small_frame(spark, URL_RULES, url_filter.RULES))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the one that the group keeps."""
+    groups = nn_descent.find_near_duplicates(read(spark, data_dir, "embeddings")).groups
+    return groups.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that ten or more sources share, and how many lines went."""
     cleaned = boilerplate.remove_boilerplate(read(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives the text back."""
+    model_file = _tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    encoded = piece_transducer.encode_pieces(spread(read(spark, data_dir, "documents")), model_file)
+    decoded = piece_transducer.decode_pieces(encoded, model_file)
+    return decoded.selectExpr("doc_id", "ids", "size(ids) AS n_ids", "decoded = coalesce(text, '') AS round_trip")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and toxic passages, by a model that has not seen the held-out quarter's labels."""
     scored = toxicity.score_toxicity(spread(read(spark, data_dir, "documents")), toxicity_model(spark, data_dir))

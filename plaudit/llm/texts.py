@@ -59,8 +59,9 @@ def find_words(texts: pa.Array, folding: bytes) -> Words:
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of rows with about ``limit`` bytes each. No text is cut."""
-    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    """Consecutive ranges of rows with about ``limit`` bytes each, or ids if the texts are encoded. None is cut."""
+    measure = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    starts = bounds_of(measure(texts).fill_null(0).to_numpy())[:-1]
     cuts = [0, *(np.flatnonzero(np.diff(starts // limit)) + 1).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 
