@@ -3,6 +3,7 @@
 import json
 import posixpath
 import uuid
+from collections.abc import Callable
 from functools import partial
 from typing import Any
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from plaudit.cluster import run_concurrently, shared_folder
 from plaudit.sources.text_files import read_csv, write_csv
 
-REPLACED = "_replaced"
+REPLACED, DRAFTS = "_replaced", "_drafts"
 
 
 class Folder:
@@ -65,19 +66,33 @@ class Folder:
             self._rename(name, f"{REPLACED}/{posixpath.basename(name)}-{uuid.uuid4().hex}")
         return self.path(name)
 
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Have a data set written to the free path that ``write`` is given, and return its path under the name.
+
+        An earlier data set of that name stays in place until the new one is complete.
+        """
+        if not self.has(name):
+            write(self.path(name))
+        else:
+            draft = f"{DRAFTS}/{uuid.uuid4().hex}"
+            write(self.path(draft))
+            self.make_room(name)
+            self._rename(draft, name)
+        return self.path(name)
+
     def read_table(self, name: str, schema: StructType | str) -> DataFrame:
         """A stored Parquet data set, which must exist."""
         return self.spark.read.schema(schema).parquet(self.require(name))
 
     def write_table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store the frame as Parquet and return the stored rows."""
-        frame.write.parquet(self.make_room(name), partitionBy=partition_by)
+        self.publish(name, partial(frame.write.parquet, partitionBy=partition_by))
         return self.read_table(name, frame.schema).select(*frame.columns)
 
     def write_csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Store the frame as CSV with a header and return the stored rows."""
-        write_csv(frame, self.make_room(name))
-        return read_csv(self.spark, self.path(name), frame.schema, keep_empty_strings=True)
+        path = self.publish(name, partial(write_csv, frame))
+        return read_csv(self.spark, path, frame.schema, keep_empty_strings=True)
 
     def write_csvs(self, **frames: DataFrame) -> dict[str, DataFrame]:
         """Store several independent frames as CSV side by side, each under its keyword."""

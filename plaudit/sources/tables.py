@@ -1,9 +1,9 @@
 """The input tables and their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plaudit.cluster import checkpoint, spread
+from plaudit.cluster import broadcast_if_small, checkpoint, spread
 from plaudit.sources import text_files
 from plaudit.sources.folders import Folder
 
@@ -25,6 +25,7 @@ SCHEMAS = {
         "scored_at timestamp"
     ),
     "predict_requests": "request_id bigint, business_id bigint, received_at timestamp, body string",
+    "tagged_sentences": "sentence_id bigint, tokens array<struct<token: string, pos_tag: string>>",
     "opinion_lines": "line_no bigint, list_name string, line string",
     "vector_lines": "line_no bigint, line string",
     "spelling_terms": "term string, frequency bigint",
@@ -37,14 +38,28 @@ SCHEMAS = {
 UNIQUE_KEYS = {"reviews": ("review_id",), "vector_lines": ("line_no",)}
 # A backlog is worked off in micro-batches of about this many bytes for each core.
 STREAM_BYTES_PER_CORE = 128 * 1024 * 1024
+# The review ids that are set aside for each fetched page and for each file.
+IDS_PER_PAGE, IDS_PER_FILE = 10**6, 10**10
 
 
 def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read reviews from CSV. Rows without a ``review_id`` get one that follows their order within each file."""
+    """Read reviews from CSV. Rows without a ``review_id`` get one that is the same on any cluster.
+
+    For collected reviews it follows from ``fetch_id`` and ``entry_no``. For others it follows from the file's place in
+    name order and the row's place in the file, so files that are added later should sort after the earlier ones.
+    """
     reviews = text_files.read_csv_by_header(spark, Folder(spark, path).require(), SCHEMAS["reviews"])
     if "review_id" in reviews.columns:
         return reviews
-    return checkpoint(reviews.select(F.monotonically_increasing_id().alias("review_id"), "*"))
+    if {"fetch_id", "entry_no"} <= set(reviews.columns):
+        return reviews.selectExpr(f"bigint(fetch_id) * {IDS_PER_PAGE} + bigint(entry_no) AS review_id", "*")
+    # A file with quoted line breaks is read whole by one task, so its rows get consecutive numbers.
+    origin = [F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("number")]
+    rows = checkpoint(reviews.select(F.struct("*").alias("row"), *origin))
+    files = rows.groupBy("file").agg(F.min("number").alias("first_number"))
+    files = checkpoint(files.withColumn("file_no", F.row_number().over(Window.orderBy("file")) - 1))
+    review_id = f"file_no * {IDS_PER_FILE} + number - first_number AS review_id"
+    return rows.join(broadcast_if_small(files), "file").selectExpr(review_id, "row.*")
 
 
 # Tables that may come as text instead of Parquet: their reader and the names of their files.

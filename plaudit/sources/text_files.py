@@ -34,11 +34,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, keep_empt
     return reader.csv(path)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, declared: str) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, declared: str, keep_empty_strings: bool = False) -> DataFrame:
     """Read CSV that holds any of the declared columns in any order. Further columns are read as strings."""
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(declared)}
     header = spark.read.options(**CSV_DIALECT, multiLine="true").csv(path).columns
-    return read_csv(spark, path, ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header))
+    schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)
+    return read_csv(spark, path, schema, keep_empty_strings)
 
 
 def read_opinion_files(spark: SparkSession, positive_path: str, negative_path: str) -> DataFrame:

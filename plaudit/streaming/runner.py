@@ -34,7 +34,7 @@ class BatchLog:
         self._empty = small_frame(output.spark, [], schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self._empty.columns).write.parquet(self._output.make_room(f"{self._name}/batch={batch_id}"))
+        self._output.publish(f"{self._name}/batch={batch_id}", rows.select(*self._empty.columns).write.parquet)
 
     def read(self) -> DataFrame:
         if not self._output.has(self._name):

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            # Generated code that does not compile is an error here, not a silent slowdown.
+            "spark.sql.codegen.fallback": "false",
             # Far from UTC, so that any result that leans on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
@@ -77,3 +79,10 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def set_file_partitions(spark):
+    """A function that sets into how many partitions small files are packed, as a cluster's size would."""
+    yield lambda count: spark.conf.set("spark.sql.files.minPartitionNum", str(count))
+    spark.conf.unset("spark.sql.files.minPartitionNum")

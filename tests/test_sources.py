@@ -64,6 +64,26 @@ def test_writing_again_replaces_a_data_set_and_deletes_nothing(spark, output):
     assert values_of(spark.read.parquet(str(earlier)), "id") == [0, 1, 2]
 
 
+def test_a_failed_rerun_leaves_the_earlier_data_set_in_place(spark, output):
+    folder = Folder(spark, output)
+    folder.write_csv("numbers", spark.range(3))
+    with pytest.raises(PySparkException):
+        folder.write_csv("numbers", spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id"))
+    assert [row["id"] for row in csv_rows(output / "numbers")] == ["0", "1", "2"]
+
+
+def test_reviews_without_ids_get_the_same_ones_under_any_partitioning(spark, tables, set_file_partitions):
+    (tables.root / "reviews.csv").mkdir()
+    for file_no, n_rows in enumerate([3, 20, 1, 9]):
+        rows = "".join(f'"file {file_no}\nrow {row_no}"\n' for row_no in range(n_rows))
+        (tables.root / "reviews.csv" / f"part-{file_no}.csv").write_text("text\n" + rows)
+    for n_partitions in (1, 4):
+        set_file_partitions(n_partitions)
+        reviews = rows_of(Tables(spark, tables.path).read("reviews"))
+        assert len(reviews) == 33
+        assert all(text == "file {}\nrow {}".format(*divmod(review_id, 10**10)) for review_id, text in reviews)
+
+
 def totals_table(spark, output) -> StoredTable:
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
