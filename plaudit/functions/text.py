@@ -83,6 +83,11 @@ def is_alphabetic(token: Column | str) -> Column:
     return F.regexp_like(token, F.lit(r"\A\p{L}+\z"))
 
 
+def holds_letter(token: Column | str) -> Column:
+    """Whether the token has a letter anywhere."""
+    return F.regexp_like(token, F.lit(r"\p{L}"))
+
+
 def with_neighbours(tokens: Column) -> Column:
     """Turn tokens into ``(previous, word, following)`` structs, with null beyond the ends of the text."""
     nothing = F.array(F.lit(None).cast("string"))

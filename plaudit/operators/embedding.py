@@ -10,9 +10,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.cluster import broadcast_if_small, checkpoint, fetch_if_small
+from plaudit.cluster import checkpoint, fetch_if_small
 from plaudit.functions.batches import from_matrix, split_batch
 from plaudit.functions.text import plain_spaces, words
+from plaudit.operators.lookups import join_skewed
 from plaudit.operators.vocabulary import inverse_document_frequencies
 from plaudit.operators.word_tables import DIMENSIONS
 
@@ -65,7 +66,7 @@ class Embedder:
             reviews.select(key, F.explode(words("text")).alias("term"))
             .groupBy(key, "term")
             .count()
-            .join(self.term_weights.hint("merge"), "term")
+            .transform(join_skewed, self.term_weights, ["term"])
             .groupBy(key)
             .agg(
                 F.sum("count").cast("int").alias("n_matched"),
@@ -83,9 +84,9 @@ class Embedder:
 
 def vector_coverage(reviews: DataFrame, vectors: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each group, how many of its words have a vector, and how many of its reviews have no such word."""
-    known = broadcast_if_small(checkpoint(vectors.select("term", F.lit(True).alias("covered"))))
+    known = checkpoint(vectors.select("term", F.lit(True).alias("covered")))
     occurrences = reviews.select("review_id", *by, F.explode_outer(words("text")).alias("term"))
-    occurrences = occurrences.join(known, "term", "left")
+    occurrences = join_skewed(occurrences, known, ["term"], "left")
     seen = (
         occurrences.groupBy("review_id", *by)
         .agg(F.count("term").alias("tokens"), F.count("covered").alias("covered"))

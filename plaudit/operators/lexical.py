@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaudit.cluster import broadcast_if_small, checkpoint
+from plaudit.cluster import checkpoint
 from plaudit.functions.labels import label_by_sign, label_counts
 from plaudit.functions.text import word_runs, words
+from plaudit.operators.lookups import join_skewed
 from plaudit.operators.morphology import commonest_readings, word_class
 from plaudit.operators.topics import per_topic
 
@@ -74,7 +75,7 @@ def word_strengths(word_forms: DataFrame, word_senses: DataFrame) -> DataFrame:
 def sense_scores(reviews: DataFrame, strengths: DataFrame) -> DataFrame:
     """Add up the strengths of a text's words: ``score``, ``n_scored`` and ``sentiment``."""
     occurrences = reviews.select(*_carried(reviews), F.posexplode_outer(word_runs("text")).alias("place", "word"))
-    valued = occurrences.join(broadcast_if_small(strengths), "word", "left")
+    valued = join_skewed(occurrences, strengths, ["word"], "left")
     # Each text keeps its first row, so that one without any scored word is still in the result.
     opens_text = F.coalesce("place", F.lit(0)) == 0
     return _sum_strengths(valued.where(F.isnotnull("strength") | opens_text), _carried(reviews))
@@ -82,8 +83,8 @@ def sense_scores(reviews: DataFrame, strengths: DataFrame) -> DataFrame:
 
 def tagged_sense_scores(reviews: DataFrame, tagged_tokens: DataFrame, word_senses: DataFrame) -> DataFrame:
     """Like :func:`sense_scores`, for tokens that a tagger has given their ``lemma`` and ``word_class``."""
-    senses = broadcast_if_small(checkpoint(first_senses(word_senses)))
-    valued = tagged_tokens.join(senses, ["lemma", "word_class"]).select("review_id", "strength")
+    senses = checkpoint(first_senses(word_senses))
+    valued = join_skewed(tagged_tokens, senses, ["lemma", "word_class"]).select("review_id", "strength")
     return _sum_strengths(valued.unionByName(reviews.select("review_id"), allowMissingColumns=True), ["review_id"])
 
 
@@ -110,12 +111,11 @@ def _valued_words(reviews: DataFrame, lexicon: DataFrame, negations: Sequence[st
 
     The list of predecessors is one longer than the text, so every text, even an empty one, ends in a null word.
     """
-    polarities = broadcast_if_small(lexicon.select(F.col("term").alias("word"), "polarity"))
-    predecessors = F.concat(F.array(F.lit("")), "tokens")
+    polarities = lexicon.select(F.col("term").alias("word"), "polarity")
+    pairs = F.inline(F.arrays_zip(F.concat(F.array(F.lit("")), "tokens"), "tokens")).alias("previous", "word")
+    occurrences = reviews.withColumn("tokens", words("text")).select(*_carried(reviews), pairs)
     return (
-        reviews.withColumn("tokens", words("text"))
-        .select(*_carried(reviews), F.inline(F.arrays_zip(predecessors, "tokens")).alias("previous", "word"))
-        .join(polarities, "word", "left")
+        join_skewed(occurrences, polarities, ["word"], "left")
         .withColumn("negated", F.col("previous").isin(*negations))
         .withColumn("value", F.when(F.col("negated"), -1).otherwise(1) * F.col("polarity"))
     )

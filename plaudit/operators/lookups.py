@@ -5,6 +5,8 @@ all occurrences. Those are broadcast even if the whole table is not, so only rar
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from plaudit.functions.batches import split_batch
 from plaudit.functions.evaluation import computed_once
 from plaudit.functions.text import edited_text, pieces, plain_spaces
 
+MAX_KEY_RANGES = 32
+
 
 def join_vocabulary(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Inner-join occurrences of a ``term`` with a vocabulary that says in ``n_seen`` how common each term is."""
@@ -30,13 +34,28 @@ def join_vocabulary(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def join_skewed(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Inner- or left-join stored rows with a table that has one row a key and does not know which keys are hot."""
+    """Inner- or left-join rows with a table that has few rows a key and does not know which keys are hot.
+
+    If the table is large, the rows are read several times, and those with a hot or a null key are not shuffled.
+    """
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
     keys = checkpoint(rows.groupBy(*on).agg(F.count("*").alias("n_seen")))
-    hot = broadcast_if_small(keys.where(_is_common(keys)).select(*on))
-    hot_matches = rows.join(hot, on, "left_semi").join(broadcast_if_small(table.join(hot, on, "left_semi")), on, how)
-    return hot_matches.unionByName(rows.join(hot, on, "left_anti").join(table.hint("merge"), on, how))
+    hot = broadcast_if_small(keys.where(_is_common(keys)).select(*on, F.lit(True).alias("is_hot")))
+    stays = reduce(or_, map(F.isnull, on), F.isnotnull("is_hot"))
+    staying, moving = (rows.join(hot, on, "left").where(part).drop("is_hot") for part in (stays, ~stays))
+    hot_matches = staying.join(broadcast_if_small(table.join(hot, on, "left_semi")), on, how)
+    return hot_matches.unionByName(moving.join(table.hint("merge"), on, how))
+
+
+def near_keys(keys: DataFrame, column: str) -> Column:
+    """A filter of a few ranges that hold all these numbers. In a table sorted by them, the scan skips the rest."""
+    least, greatest = keys.agg(F.min(column), F.max(column)).first()
+    if least is None:
+        return F.lit(False)
+    stretch = F.width_bucket(column, F.lit(float(least)), F.lit(float(greatest)), MAX_KEY_RANGES - 1)
+    ranges = keys.groupBy(stretch).agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(first, last) for _, first, last in ranges))
 
 
 def apply_edits(reviews: DataFrame, tokens: Column, edits: DataFrame, counters: dict[str, Column]) -> DataFrame:
@@ -69,7 +88,7 @@ class WordReplacer:
     def rewrite(self, reviews: DataFrame) -> DataFrame:
         """Replace the words of ``text``. Add ``n_listed``, the words found in the table, and ``n_changed``."""
         if self._lookup is None:
-            return _rewrite_by_join(reviews, lambda words: words.join(self._replacements.hint("merge"), "term"))
+            return _rewrite_by_join(reviews, lambda words: join_skewed(words, self._replacements, ["term"]))
         return _accept(reviews.withColumn("attempt", _attempt(self._lookup)))
 
 
@@ -98,7 +117,7 @@ def replace_corpus_words(reviews: DataFrame, replacements: DataFrame, others: Da
 
 def _is_common(vocabulary: DataFrame) -> Column:
     room = max(1, broadcast_rows(vocabulary.sparkSession))
-    return F.col("n_seen") >= vocabulary.agg(F.sum("n_seen")).first()[0] / room
+    return F.col("n_seen") >= (vocabulary.agg(F.sum("n_seen")).first()[0] or 0) / room
 
 
 def _broadcast_lookup(replacements: DataFrame) -> Broadcast | None:

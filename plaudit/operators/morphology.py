@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.cluster import broadcast_if_small, checkpoint
+from plaudit.cluster import checkpoint
 from plaudit.functions.text import WORD_CHARACTER, words_and_symbols
-from plaudit.operators.lookups import WordReplacer
+from plaudit.operators.lookups import WordReplacer, join_skewed
 
 NOUN_TAG, SYMBOL_TAG = "NN", "SYM"
 # The first letter of a Penn Treebank tag and its word class: adjective, verb, noun, adverb.
@@ -67,11 +67,11 @@ class Lemmatizer:
 
 def tag_tokens(reviews: DataFrame, word_forms: DataFrame) -> DataFrame:
     """One row for each word or symbol of each review, with its commonest tag, lemma and word class."""
-    readings = broadcast_if_small(checkpoint(commonest_readings(word_forms)))
+    readings = checkpoint(commonest_readings(word_forms))
     return (
         reviews.select("review_id", F.posexplode(words_and_symbols("text")).alias("token_no", "token"))
         .withColumn("form", F.lower("token"))
-        .join(readings, "form", "left")
+        .transform(join_skewed, readings, ["form"], "left")
         .select(
             "review_id",
             "token_no",

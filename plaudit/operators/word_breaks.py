@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plaudit.cluster import broadcast_if_small, checkpoint
 from plaudit.functions.edits import MAX_EDITS
-from plaudit.functions.text import bare_words, is_alphabetic, strip_punctuation, with_neighbours
+from plaudit.functions.text import bare_words, holds_letter, strip_punctuation, with_neighbours
 from plaudit.operators.lookups import apply_edits, join_skewed
 from plaudit.operators.spelling import closest_terms, longest_term
 
@@ -26,18 +26,18 @@ def repair_breaks(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     Rewrites ``text`` as bare words and adds ``n_merged`` and ``n_split``.
     """
     places = _doubtful_places(reviews, dictionary)
-    terms = broadcast_if_small(dictionary)
     weight = F.col("first_frequency").cast("decimal(19)") * F.col("second_frequency").cast("decimal(19)")
     splits = (
         _halves(places.where(~F.col("known")).select("word").distinct(), longest_term(dictionary))
-        .join(terms.toDF("first", "first_frequency"), "first")
-        .join(terms.toDF("second", "second_frequency"), "second")
+        .transform(join_skewed, dictionary.toDF("first", "first_frequency"), ["first"])
+        .transform(join_skewed, dictionary.toDF("second", "second_frequency"), ["second"])
         .groupBy("word")
         .agg(F.max_by(F.concat_ws(" ", "first", "second"), F.struct(weight, -F.length("first"))).alias("alone"))
     )
     options = (
         join_skewed(places, checkpoint(splits), ["word"], "left")
-        .join(terms.select(F.col("term").alias("merged")), F.expr("word || following = merged"), "left")
+        .withColumn("joined", F.concat("word", "following"))
+        .transform(join_skewed, dictionary.selectExpr("term AS joined", "term AS merged"), ["joined"], "left")
         .withColumn("is_split", F.col("alone").isNotNull())
     )
     # In a chain of overlapping joins, a scan from the left takes every second one.
@@ -51,15 +51,16 @@ def repair_breaks(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
 def correct_compounds(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Give each unknown word its likeliest reading: as it is, corrected, cut in two, or joined with a neighbour.
 
-    Every resulting word may be up to two edits from what was typed. Words with digits or symbols are left alone.
-    Rewrites ``text`` as bare words and adds ``n_merged``, ``n_split`` and ``n_corrected``.
+    Every resulting word may be up to two edits from what was typed. Tokens without a letter are left alone, and a known
+    word changes only by being joined. Rewrites ``text`` as bare words and adds ``n_merged``, ``n_split`` and
+    ``n_corrected``.
     """
-    places = _doubtful_places(reviews, dictionary).where(is_alphabetic("word"))
+    places = _doubtful_places(reviews, dictionary).where(holds_letter("word"))
     longest = longest_term(dictionary) + MAX_EDITS
-    pairs = places.where(is_alphabetic("following")).select("word", "following").distinct()
-    pairs = pairs.withColumn("joined", F.concat("word", "following")).where(F.length("joined") <= longest)
+    pairs = places.where(holds_letter("following")).select("word", "following").distinct()
+    pairs = checkpoint(pairs.withColumn("joined", F.concat("word", "following")).where(F.length("joined") <= longest))
     typed = places.select("word").union(pairs.select("following")).distinct()
-    halves = _halves(places.where(~F.col("known")).select("word").distinct(), longest)
+    halves = checkpoint(_halves(places.where(~F.col("known")).select("word").distinct(), longest))
     fragments = typed.union(pairs.select("joined")).union(halves.select(F.explode(F.array("first", "second"))))
 
     readings = checkpoint(_readings(checkpoint(fragments.distinct()), dictionary))
@@ -67,6 +68,7 @@ def correct_compounds(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     joins = checkpoint(_gainful_joins(pairs, readings, singles))
 
     options = join_skewed(join_skewed(places, singles, ["word"]), joins, ["word", "following"], "left")
+    options = options.withColumn("alone", F.when(~F.col("known"), F.col("alone")))
     # Of overlapping joins the one that gains most is taken, the left one on a tie.
     before, after = (F.coalesce(_beside("gain", step), F.lit(0.0)) for step in (-1, 1))
     return _rewrite(reviews, options, (F.col("gain") > before) & (F.col("gain") >= after))
@@ -74,13 +76,13 @@ def correct_compounds(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def _doubtful_places(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(review_id, place, word, following, known)`` wherever the word or the one after it is unknown."""
-    terms = broadcast_if_small(dictionary.select("term", F.lit(True)))
+    terms = dictionary.select("term", F.lit(True))
     places = (
         reviews.select("review_id", bare_words("text").alias("tokens"))
         .select("review_id", F.posexplode(with_neighbours(F.col("tokens"))).alias("place", "token"))
         .select("review_id", "place", "token.word", "token.following")
-        .join(terms.toDF("word", "known"), "word", "left")
-        .join(terms.toDF("following", "following_known"), "following", "left")
+        .transform(join_skewed, terms.toDF("word", "known"), ["word"], "left")
+        .transform(join_skewed, terms.toDF("following", "following_known"), ["following"], "left")
         .where(F.isnull("known") | (F.isnotnull("following") & F.isnull("following_known")))
     )
     return checkpoint(places.select("review_id", "place", "word", "following", F.isnotnull("known").alias("known")))
@@ -120,8 +122,8 @@ def _best_alone(typed: DataFrame, halves: DataFrame, readings: DataFrame) -> Dat
     novel = NOVEL_WORD_COST + NOVEL_CHARACTER_COST * F.length("word")
     kept = typed.select("word", F.col("word").alias("reading"), novel.alias("cost"))
     cut = (
-        halves.join(readings.toDF("first", "first_reading", "first_cost"), "first")
-        .join(readings.toDF("second", "second_reading", "second_cost"), "second")
+        join_skewed(halves, readings.toDF("first", "first_reading", "first_cost"), ["first"])
+        .transform(join_skewed, readings.toDF("second", "second_reading", "second_cost"), ["second"])
         .select(
             "word",
             F.concat_ws(" ", "first_reading", "second_reading").alias("reading"),
@@ -140,8 +142,8 @@ def _gainful_joins(pairs: DataFrame, readings: DataFrame, singles: DataFrame) ->
     gain = F.col("cost") + F.col("following_cost") - SPACE_COST - F.col("merged_cost")
     return (
         pairs.join(readings.toDF("joined", "merged", "merged_cost"), "joined")
-        .join(costs, "word")
-        .join(costs.toDF("following", "following_cost"), "following")
+        .transform(join_skewed, costs, ["word"])
+        .transform(join_skewed, costs.toDF("following", "following_cost"), ["following"])
         .select("word", "following", "merged", gain.alias("gain"))
         .where(F.col("gain") > 0)
     )
