@@ -99,13 +99,15 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
-def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+def run_concurrently(
+    spark: SparkSession, actions: Sequence[Callable[[], Result]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Result]:
     """Submit independent actions side by side, so that their short stages together fill the cluster.
 
     If one fails, those that have not started are cancelled.
     """
     targets = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(max(1, min(at_once, MAX_CONCURRENT_ACTIONS))) as pool:
         return list(pool.map(lambda target: target(), targets))
 
 

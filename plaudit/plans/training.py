@@ -1,6 +1,8 @@
 """Single models and single searches. Each learns from the train side only and predicts every labelled review."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +11,7 @@ from plaudit.models import tuning
 from plaudit.models.base import Classifier, TrainingSet
 from plaudit.models.bayes import MultinomialBayes, fit_gaussian_bayes
 from plaudit.models.forests import ForestSetting
-from plaudit.models.linear import LogisticSetting, SvmSetting, fit_logistic, fit_svm
+from plaudit.models.linear import LANDMARKS, LogisticSetting, SvmSetting, cross_validate_linear, fit_logistic, fit_svm
 from plaudit.models.sentiment_model import SentimentModel
 from plaudit.models.trees import predict_by_count_trees, predict_by_vector_tree
 from plaudit.operators.embedding import Embedder
@@ -50,9 +52,12 @@ def logistic_regression_predictions(spark: SparkSession, data_dir: str) -> DataF
     return _predict_from_weighted_means(Inputs(spark, data_dir), fit_logistic)
 
 
-def kernel_svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A radial-kernel support vector classifier on idf-weighted vectors, with calibrated class probabilities."""
-    return _predict_from_weighted_means(Inputs(spark, data_dir), fit_svm)
+def kernel_svm_predictions(spark: SparkSession, data_dir: str, landmarks: int = LANDMARKS) -> DataFrame:
+    """A radial-kernel support vector classifier on idf-weighted vectors, with calibrated class probabilities.
+
+    It learns from every train review; ``landmarks`` of them approximate the kernel.
+    """
+    return _predict_from_weighted_means(Inputs(spark, data_dir), partial(fit_svm, landmarks=landmarks))
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str, grid: Sequence[ForestSetting] | None = None) -> DataFrame:
@@ -60,9 +65,15 @@ def tune_random_forest(spark: SparkSession, data_dir: str, grid: Sequence[Forest
     return _search(Inputs(spark, data_dir), tuning.FOREST, grid)
 
 
-def tune_svm(spark: SparkSession, data_dir: str, grid: Sequence[SvmSetting] | None = None) -> DataFrame:
-    """Cross-validate support vector settings: one for each kernel by default, all 35 with ``grid=SVM_GRID``."""
-    return _search(Inputs(spark, data_dir), tuning.SVM, grid)
+def tune_svm(
+    spark: SparkSession, data_dir: str, grid: Sequence[SvmSetting] | None = None, landmarks: int = LANDMARKS
+) -> DataFrame:
+    """Cross-validate support vector settings: one for each kernel by default, all 35 with ``grid=SVM_GRID``.
+
+    Each fold is judged by the calibrated classifier that a refit would export, with so many ``landmarks``.
+    """
+    family = replace(tuning.SVM, cross_validate=partial(cross_validate_linear, landmarks=landmarks))
+    return _search(Inputs(spark, data_dir), family, grid)
 
 
 def tune_logistic_regression(
