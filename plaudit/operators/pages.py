@@ -80,11 +80,11 @@ def text_sightings(parsed: DataFrame) -> DataFrame:
     return usable.select("fetch_id", "entry_no", "business_id", "source", "rating", "text", seen_at)
 
 
-def one_row_per_text(rows: DataFrame) -> DataFrame:
-    """Keep each text's first appearance and the time of its last one. Reduced rows can be reduced again."""
+def one_row_per_text(rows: DataFrame, text: str = "text") -> DataFrame:
+    """Keep each text's or digest's first appearance and the time of its last. Reduced rows can be reduced again."""
     first = F.min(F.struct("fetch_id", "entry_no", "business_id", "source", "rating"))
-    reduced = rows.groupBy("text").agg(first.alias("first"), F.max("last_seen_at").alias("last_seen_at"))
-    return reduced.select("first.*", "text", "last_seen_at")
+    reduced = rows.groupBy(text).agg(first.alias("first"), F.max("last_seen_at").alias("last_seen_at"))
+    return reduced.select("first.*", text, "last_seen_at")
 
 
 def review_versions(parsed: DataFrame) -> DataFrame:

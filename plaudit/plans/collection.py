@@ -1,6 +1,7 @@
 """From fetched listing pages to stored reviews."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ from plaudit.sources.text_files import read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
+_VERSION_SCHEMA = (
+    "source string, site_review_id string, first_seen_at timestamp, last_seen_at timestamp, fetch_id bigint, "
+    "entry_no int, business_id bigint, rating int, text string"
+)
+
 
 def collect_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn fetched pages into the raw review file: title and body joined, short and repeated texts dropped.
@@ -52,21 +58,29 @@ def upsert_edited_reviews(
     """
     inputs = Inputs(spark, data_dir)
     versions = pages.review_versions(inputs.parsed_pages())
-    folder = Folder.for_output(spark, output_dir).subfolder("current_reviews")
-    table = StoredTable(folder, pages.latest_versions, versions.schema)
+    output = Folder.for_output(spark, output_dir)
+    table = _current_reviews(output)
     shares = [load / loads for load in range(1, loads + 1)]
     bounds = inputs.read("review_pages").agg(F.percentile_approx("fetch_id", shares)).first()[0] or []
     for bound in bounds[:-1]:
         table.merge(versions.where(F.col("fetch_id") <= bound))
         versions = versions.where(F.col("fetch_id") > bound)
     table.merge(versions)
-    review = ["business_id", "rating", "text"]
-    return table.read().select("source", "site_review_id", *review, "first_seen_at", "last_seen_at")
+    return read_current_reviews(spark, output.root)
+
+
+def read_current_reviews(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The reviews that :func:`upsert_edited_reviews` has stored in its output folder so far."""
+    current, review = _current_reviews(Folder(spark, output_dir)).read(), ["business_id", "rating", "text"]
+    return current.select("source", "site_review_id", *review, "first_seen_at", "last_seen_at")
 
 
 def review_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the reviews as the CSV that stages exchange and return them as a reader gets them: empty means null."""
     reviews = Inputs(spark, data_dir).read("reviews").select("review_id", "source", "rating", "text")
-    path = Folder.for_output(spark, output_dir).make_room("reviews")
-    write_csv(reviews, path)
+    path = Folder.for_output(spark, output_dir).publish("reviews", partial(write_csv, reviews))
     return read_csv(spark, path, reviews.schema)
+
+
+def _current_reviews(output: Folder) -> StoredTable:
+    return StoredTable(output.subfolder("current_reviews"), pages.latest_versions, _VERSION_SCHEMA)

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from plaudit.sources.folders import Folder
@@ -17,14 +17,21 @@ class StoredTable:
     are combined, and reading combines the few that remain.
 
     A load counts once the version file that lists its parts exists, so one that stops halfway changes nothing.
-    There must be only one writer at a time.
+    There must be only one writer at a time. Parts that are ``sorted_by`` a column let look-ups skip most of them.
     """
 
-    def __init__(self, folder: Folder, combine: Callable[[DataFrame], DataFrame], schema: StructType | str):
+    def __init__(
+        self,
+        folder: Folder,
+        combine: Callable[[DataFrame], DataFrame],
+        schema: StructType | str,
+        sorted_by: str | None = None,
+    ):
         self._folder = folder
         self._versions = folder.subfolder("versions")
         self._combine = combine
         self._schema = schema
+        self._sorted_by = sorted_by
         published = self._versions.names("*.json")
         empty = {"number": 0, "batch_id": None, "parts": []}
         self._version = self._versions.read_json(published[-1]) if published else empty
@@ -34,13 +41,17 @@ class StoredTable:
         parts = self._version["parts"]
         return self._combine(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The table's rows for some keys; the other rows are dropped before anything is combined."""
-        return self._combine(self._rows(self._version["parts"]).join(keys, keys.columns, "left_semi"))
+    def look_up(self, keys: DataFrame, within: Column | str = "true") -> DataFrame:
+        """The table's rows for some keys, all ``within`` a filter. Other rows are dropped before any are combined."""
+        return self._combine(self._rows(self._version["parts"]).where(within).join(keys, keys.columns, "left_semi"))
+
+    def has_merged(self, batch_id: int | None) -> bool:
+        """Whether this micro-batch was the last one merged, and so is being replayed after a restart."""
+        return batch_id is not None and batch_id == self._version["batch_id"]
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert new keys and update known ones. A micro-batch that is replayed after a restart is skipped."""
-        if batch_id is not None and batch_id == self._version["batch_id"]:
+        """Insert new keys and update known ones. A replayed micro-batch is skipped."""
+        if self.has_merged(batch_id):
             return
         parts = [*self._version["parts"], self._write_part(rows)]
         while len(parts) > 1 and parts[-2]["bytes"] <= 2 * parts[-1]["bytes"]:
@@ -57,5 +68,8 @@ class StoredTable:
 
     def _write_part(self, rows: DataFrame) -> dict:
         name = f"parts/{uuid.uuid4().hex}"
-        self._combine(rows).write.parquet(self._folder.path(name))
+        rows = self._combine(rows)
+        if self._sorted_by:
+            rows = rows.repartitionByRange(self._sorted_by).sortWithinPartitions(self._sorted_by)
+        rows.write.parquet(self._folder.path(name))
         return {"name": name, "bytes": self._folder.size_in_bytes(name)}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plaudit.cluster import broadcast_if_small, checkpoint, spread
 from plaudit.functions.dates import utc_day, utc_month
 from plaudit.operators import lexical, outside_scorer, topics
+from plaudit.operators.lookups import near_keys
 from plaudit.plans.inputs import Inputs
 from plaudit.sources.folders import Folder
 from plaudit.sources.stored_table import StoredTable
@@ -29,7 +30,7 @@ def stream_daily_topic_sentiment(
     """
     inputs, output = Inputs(spark, data_dir), Folder.for_output(spark, output_dir)
     lexicon = checkpoint(inputs.lexicon())
-    daily = _table_of_sums(output.subfolder("daily_sentiment"), _DAILY_SCHEMA, key=["review_day", "topic"])
+    daily = _daily_table(output)
 
     def count_batch(reviews: DataFrame, batch_id: int) -> None:
         scored = lexical.word_list_scores(topics.with_subject_tag(spread(reviews, "review_id")), lexicon)
@@ -40,33 +41,52 @@ def stream_daily_topic_sentiment(
     return daily.read()
 
 
+def read_daily_sentiment(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The counts that :func:`stream_daily_topic_sentiment` has stored in its output folder so far."""
+    return _daily_table(Folder(spark, output_dir)).read()
+
+
 def stream_model_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each model's accuracy for each month current in the stored table ``monthly_accuracy``.
 
     ``verdicts`` holds the latest verdict on each labelled review by each model. When a review is scored again, its
-    earlier verdict is taken out of its month and the new one counted in.
+    earlier verdict is taken out of its month and the new one counted in. The first run stores the ``labels``, which
+    count as fixed. Both are sorted by review, so a batch reads only the stretches that hold its own reviews.
     """
     inputs, output = Inputs(spark, data_dir), Folder.for_output(spark, output_dir)
-    verdicts = StoredTable(output.subfolder("verdicts"), outside_scorer.latest_scorings, _VERDICT_SCHEMA)
-    monthly = _table_of_sums(output.subfolder("monthly_accuracy"), _MONTHLY_SCHEMA, key=["model", "score_month"])
+    verdicts = StoredTable(output.subfolder("verdicts"), outside_scorer.latest_scorings, _VERDICT_SCHEMA, "review_id")
+    monthly, labels = _monthly_table(output), _stored_labels(inputs, output)
 
     def count_batch(scorings: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(_judge(scorings, inputs.labels()))
-        before = checkpoint(verdicts.look_up(broadcast_if_small(arrived.select("review_id", "model"))))
+        latest = checkpoint(outside_scorer.latest_scorings(outside_scorer.read_scores(scorings)))
+        nearby = near_keys(latest, "review_id")
+        arrived = checkpoint(_judge(latest, labels.where(nearby)))
+        before = checkpoint(verdicts.look_up(broadcast_if_small(arrived.select("review_id", "model")), nearby))
         after = outside_scorer.latest_scorings(before.unionByName(arrived))
         # The changes are measured against the verdicts, so they must be stored before the verdicts move on.
         monthly.merge(_as_counts(after, +1).unionByName(_as_counts(before, -1)), batch_id)
         verdicts.merge(arrived, batch_id)
 
     run_stream(inputs.stream("model_scores"), count_batch, output, interval)
-    return monthly.read().where(F.col("support") > 0).withColumn("accuracy", F.try_divide("n_right", "support"))
+    return read_monthly_accuracy(spark, output.root)
+
+
+def read_monthly_accuracy(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The figures that :func:`stream_model_accuracy` has stored in its output folder so far."""
+    monthly = _monthly_table(Folder(spark, output_dir)).read()
+    return monthly.where(F.col("support") > 0).withColumn("accuracy", F.try_divide("n_right", "support"))
+
 
+def _stored_labels(inputs: Inputs, output: Folder) -> DataFrame:
+    if not output.has("labels/_SUCCESS"):
+        output.write_table("labels", inputs.labels().repartitionByRange("review_id").sortWithinPartitions("review_id"))
+    return output.read_table("labels", "review_id bigint, gold_label string")
 
-def _judge(scorings: DataFrame, labels: DataFrame) -> DataFrame:
-    """A batch's latest verdicts. A small batch is brought to the labels, so that those are not shuffled each time."""
-    latest = checkpoint(outside_scorer.latest_scorings(outside_scorer.read_scores(scorings)))
+
+def _judge(latest: DataFrame, labels: DataFrame) -> DataFrame:
+    """A batch's verdicts. A small batch is brought to the labels, so that those are not shuffled each time."""
     judged = labels.join(broadcast_if_small(latest), "review_id")
     is_right = F.col("predicted") == F.col("gold_label")
     return judged.select("review_id", "model", "scored_at", "score_id", is_right.alias("is_right"))
@@ -82,6 +102,14 @@ def _as_counts(verdicts: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def _daily_table(output: Folder) -> StoredTable:
+    return _table_of_sums(output.subfolder("daily_sentiment"), _DAILY_SCHEMA, key=["review_day", "topic"])
+
+
+def _monthly_table(output: Folder) -> StoredTable:
+    return _table_of_sums(output.subfolder("monthly_accuracy"), _MONTHLY_SCHEMA, key=["model", "score_month"])
+
+
 def _table_of_sums(folder: Folder, schema: str, key: Sequence[str]) -> StoredTable:
     """A stored table in which a load adds to the counts of each key."""
 

@@ -1,9 +1,11 @@
 """Collecting, refining and labelling reviews as their inputs land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.cluster import spread
+from plaudit.cluster import broadcast_if_small, checkpoint, spread
 from plaudit.operators import annotation, pages
 from plaudit.operators.refining import Switches
 from plaudit.plans.inputs import Inputs
@@ -12,20 +14,44 @@ from plaudit.sources.stored_table import StoredTable
 from plaudit.streaming.runner import BatchLog, run_stream
 
 _REFINED_SCHEMA = "review_id bigint, business_id bigint, rating int, text string, subject_tag string"
+_SIGHTING_SCHEMA = (
+    "fetch_id bigint, entry_no int, business_id bigint, source string, rating int, digest binary, "
+    "last_seen_at timestamp"
+)
+_ANSWER = "struct<replied_at: timestamp, reply_id: bigint, label: string>"
+_LABEL_SCHEMA = f"review_id bigint, answer_1 {_ANSWER}, answer_2 {_ANSWER}, last_call_at timestamp"
 
 
 def stream_collect_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Merge the reviews of arriving pages into the stored table ``reviews``, which has one row for each text.
+    """Merge the reviews of arriving pages into the stored table ``reviews``, which never holds a text twice.
 
-    The table is the job's only memory, so copies are recognised however far apart they arrive.
+    A text is appended once, when its digest is new. What later pages may change, its first and last sighting, is kept
+    apart under that digest. The table is the job's only memory, so copies are recognised however far apart they arrive.
     """
     output = Folder.for_output(spark, output_dir)
-    sightings = pages.text_sightings(pages.parse_pages(Inputs(spark, data_dir).stream("review_pages")))
-    table = StoredTable(output.subfolder("reviews"), pages.one_row_per_text, sightings.schema)
-    run_stream(sightings, table.merge, output, interval)
-    return table.read()
+    texts, sightings = _collected_tables(output)
+
+    def collect_batch(seen: DataFrame, batch_id: int) -> None:
+        if sightings.has_merged(batch_id):
+            return
+        arrived = checkpoint(pages.one_row_per_text(seen).withColumn("digest", F.unhex(F.sha2("text", 256))))
+        known = sightings.look_up(broadcast_if_small(arrived.select("digest")))
+        # The sightings decide what is new, so they must move on last.
+        texts.append(arrived.join(known, "digest", "left_anti"), batch_id)
+        sightings.merge(arrived.drop("text"), batch_id)
+
+    arriving = pages.parse_pages(Inputs(spark, data_dir).stream("review_pages"))
+    run_stream(pages.text_sightings(arriving), collect_batch, output, interval)
+    return read_collected_reviews(spark, output.root)
+
+
+def read_collected_reviews(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The reviews that :func:`stream_collect_reviews` has stored in its output folder so far."""
+    texts, sightings = _collected_tables(Folder(spark, output_dir))
+    first_seen = ["fetch_id", "entry_no", "business_id", "source", "rating"]
+    return sightings.read().join(texts.read(), "digest").select(*first_seen, "text", "last_seen_at")
 
 
 def stream_refine_reviews(
@@ -52,12 +78,26 @@ def stream_label_upserts(
     """
     output = Folder.for_output(spark, output_dir)
     answers = annotation.answers(Inputs(spark, data_dir).stream("annotator_replies"))
-    table = StoredTable(output.subfolder("labels"), annotation.latest_answers, answers.schema)
-    run_stream(answers, table.merge, output, interval)
-    return annotation.votes_from(table.read()).select(
+    run_stream(answers, _label_table(output).merge, output, interval)
+    return read_current_labels(spark, output.root)
+
+
+def read_current_labels(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The labels that :func:`stream_label_upserts` has stored in its output folder so far."""
+    return annotation.votes_from(_label_table(Folder(spark, output_dir)).read()).select(
         "review_id",
         *annotation.VOTE_COLUMNS,
         "ground_truth",
         (F.col("failed_prompts") == 0).alias("complete"),
         "last_call_at",
     )
+
+
+def _collected_tables(output: Folder) -> tuple[BatchLog, StoredTable]:
+    folder, combine = output.subfolder("reviews"), partial(pages.one_row_per_text, text="digest")
+    sightings = StoredTable(folder.subfolder("sightings"), combine, _SIGHTING_SCHEMA)
+    return BatchLog(folder, "texts", "digest binary, text string"), sightings
+
+
+def _label_table(output: Folder) -> StoredTable:
+    return StoredTable(output.subfolder("labels"), annotation.latest_answers, _LABEL_SCHEMA)

@@ -45,6 +45,7 @@ def test_the_newest_sighting_wins_however_the_crawl_is_loaded(spark, tables, out
     expected = [("a", 1, "Title. edited", at(1), at(5)), ("b", 5, "Title. new", at(5), at(5))]
     assert rows_of(once, "site_review_id", "rating", "text", "first_seen_at", "last_seen_at") == expected
     assert_same_rows(collection.upsert_edited_reviews(spark, tables.path, str(output), loads=1), once)
+    assert_same_rows(collection.read_current_reviews(spark, str(output)), once)
 
 
 def test_refused_requests_are_written_with_their_bodies(spark, tables, output):

@@ -17,6 +17,13 @@ from plaudit.streaming import final_tables_sql, monitoring, reviews, serving
 from plaudit.streaming.runner import BatchLog
 from tests.support import assert_same_rows, at, rows_of, run_sql
 
+READERS = {
+    reviews.stream_collect_reviews: reviews.read_collected_reviews,
+    reviews.stream_label_upserts: reviews.read_current_labels,
+    monitoring.stream_daily_topic_sentiment: monitoring.read_daily_sentiment,
+    monitoring.stream_model_accuracy: monitoring.read_monthly_accuracy,
+}
+
 
 @pytest.fixture
 def run_in_instalments(spark, awkward, tables, output, monkeypatch):
@@ -57,8 +64,14 @@ def run_in_instalments(spark, awkward, tables, output, monkeypatch):
     ],
     ids=["collect", "refine", "labels", "word_list", "daily", "accuracy"],
 )
-def test_a_restarted_stream_ends_in_the_batch_result(run_in_instalments, awkward, job, streamed, sql):
-    assert_same_rows(run_in_instalments(job, streamed), run_sql(sql, awkward))
+def test_a_restarted_stream_ends_in_the_batch_result(spark, run_in_instalments, awkward, output, job, streamed, sql):
+    expected = run_sql(sql, awkward)
+    assert_same_rows(run_in_instalments(job, streamed), expected)
+    if job in READERS:
+        assert_same_rows(READERS[job](spark, str(output)), expected)
+    if job is reviews.stream_collect_reviews:
+        stored = pq.read_table(output / "reviews" / "texts")
+        assert sorted(stored["text"].to_pylist()) == sorted(expected["text"].to_pylist())
 
 
 def test_served_answers_are_the_saved_models_and_come_once(spark, run_in_instalments, tables, output):
@@ -69,7 +82,7 @@ def test_served_answers_are_the_saved_models_and_come_once(spark, run_in_instalm
     assert_same_rows(answers, scored.unionByName(refused, allowMissingColumns=True).select(*answers.columns))
     written = spark.read.parquet(str(output / "refused"))
     assert rows_of(written, "request_id", "status") == rows_of(refused, "request_id", "status")
-    assert not (output / "model" / "_replaced").exists()
+    assert not list(output.rglob("_replaced/model*"))
 
 
 def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tables, output):
