@@ -5,8 +5,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
-from plaudit.operators.refining import Switches
-from plaudit.plans import baselines, cleaning, collection, labelling, selection, sentiment, study, training
+from plaudit.operators.refining import BY_WORD, SPELLINGS, Switches
+from plaudit.plans import ablation, baselines, cleaning, collection, labelling, selection, sentiment, study, training
 from plaudit.session import build_session
 from plaudit.streaming import serving
 
@@ -15,6 +15,7 @@ COMMANDS = {
     "refine": (cleaning.refine_reviews, "clean and tag raw reviews"),
     "annotate": (labelling.annotate_reviews, "label refined reviews from the annotator's replies"),
     "baselines": (baselines.baseline_experiment_grid, "run six classifiers under three cleaning schemes"),
+    "ablation": (ablation.spelling_and_tagging_ablation, "measure what spelling correction and tagging gain"),
     "tune": (selection.tune_and_export_model, "find the best model by cross-validation and save it"),
     "compare": (selection.compare_tuned_with_pretrained, "judge a saved model against a pretrained one"),
     "score": (training.score_reviews_with_saved_model, "score all reviews by a saved model"),
@@ -29,6 +30,7 @@ SWITCH_HELP = {
     "spelling": "spell out emoji, delete punctuation and correct misspelled words",
     "lemmas": "reduce words to their base forms",
     "compounds": "let the spelling stage join and split words too",
+    "keep_typos": "let the spelling stage clean the text but correct nothing",
 }
 PREVIEW_ROWS = 20
 
@@ -46,7 +48,12 @@ def build_parser() -> argparse.ArgumentParser:
         commands["refine"].add_argument("--" + name.replace("_", "-"), action="store_true", help=text)
     commands["refine"].add_argument("--reviews-csv", help="raw reviews as CSV, in place of the input folder's")
     commands["annotate"].add_argument("--refining-dir", help="the output folder of a cleaning run")
+    commands["annotate"].add_argument("--replies-dir", help="the folder in which the annotator's replies were stored")
     commands["compare"].add_argument("--tuning-dir", help="the output folder of a tuning run")
+    commands["compare"].add_argument("--rival", default=selection.PRETRAINED_MODEL, help="the pretrained model's name")
+    for name in ("baselines", "study"):
+        commands[name].add_argument("--spelling", choices=SPELLINGS, default=BY_WORD, help="how to correct spelling")
+        commands[name].add_argument("--context-tags", action="store_true", help="score senses with the trained tagger")
     for name in ("score", "serve"):
         commands[name].add_argument("--model-dir", help="the folder of a saved model")
     commands["serve"].add_argument("--interval", help="keep looking for requests this often, such as '10 seconds'")

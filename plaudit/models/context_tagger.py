@@ -1,8 +1,8 @@
-"""A part-of-speech tagger that learns from untagged text which tags stand next to which.
+"""A part-of-speech tagger that learns which tags stand next to which.
 
-Most words have one reading only, so they show what surrounds each tag: adjectives tend to precede nouns, verbs to
-follow 'to'. A word with several readings then takes the one that best combines its own count with its neighbours,
-and an unknown word chooses among the tags of known words with the same ending.
+Adjectives tend to precede nouns, verbs to follow 'to'. Hand-tagged sentences show that directly; in untagged text, the
+many words with one reading do. A word with several readings then takes the one that best combines its own count with
+its neighbours, and an unknown word chooses among the tags of known words with the same ending.
 """
 
 import json
@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaudit.cluster import broadcast_if_small, checkpoint, fetch_small
+from plaudit.cluster import checkpoint, fetch_small
 from plaudit.functions.text import with_neighbours, words_and_symbols
+from plaudit.operators.lookups import join_skewed
 from plaudit.operators.morphology import default_tag, word_class
 
 SIDES = ("previous", "following")
@@ -34,24 +35,34 @@ class ContextTagger:
 
     @classmethod
     def train(cls, reviews: DataFrame, word_forms: DataFrame) -> "ContextTagger":
-        """Count the neighbours of unambiguous words in one pass. The counts are as few as the pairs of tags."""
+        """Learn from the unambiguous words of untagged reviews."""
         readings = _reading_lists(word_forms, "form")
+        certain = _tokens_in_context(_tokenized(reviews), readings).where(F.array_size("readings") == 1)
+        return cls._from_examples(certain.withColumn("tag", F.get("readings", 0)["pos_tag"]), readings, word_forms)
+
+    @classmethod
+    def train_on_sentences(cls, sentences: DataFrame, word_forms: DataFrame) -> "ContextTagger":
+        """Learn from lists of ``tokens`` with a ``token`` and a ``pos_tag``, which may also add readings to a word."""
+        word_forms = checkpoint(_with_seen_readings(word_forms, sentences.select(F.inline("tokens")).dropna()))
+        readings = _reading_lists(word_forms, "form")
+        tokens = sentences.select(F.col("tokens.token").alias("tokens"), F.col("tokens.pos_tag").alias("tags"))
+        examples = _tokens_in_context(tokens, readings, F.get("tags", "token_no").alias("tag"))
+        return cls._from_examples(examples.dropna(subset="tag"), readings, word_forms)
+
+    @classmethod
+    def _from_examples(cls, examples: DataFrame, readings: DataFrame, word_forms: DataFrame) -> "ContextTagger":
+        """Count the neighbours of tokens with a known ``tag`` in one pass. The counts are as few as pairs of tags."""
         open_classes = word_forms.where(word_class(F.col("pos_tag")).isNotNull())
         by_ending = open_classes.groupBy(F.right("form", F.lit(ENDING_LENGTH)).alias("ending"), "pos_tag")
         guesses = by_ending.agg(F.count("*").alias("tag_count")).withColumn("lemma", F.lit(None).cast("string"))
-        neighbours = [F.col(f"{side}_tag").alias(side) for side in SIDES]
-        pairs = (
-            _tokens_in_context(reviews, readings)
-            .where(F.array_size("readings") == 1)
-            .unpivot(F.get("readings", 0)["pos_tag"].alias("tag"), neighbours, "side", "neighbour")
-        )
+        pairs = examples.unpivot("tag", [F.col(f"{side}_tag").alias(side) for side in SIDES], "side", "neighbour")
         counted = checkpoint(pairs.groupBy("side", "neighbour", "tag").count())
         counts = fetch_small(counted, "table of tag pairs").to_pandas()
         affinities = {side: _affinities(counts[counts["side"] == side]) for side in SIDES}
         return cls(readings, _reading_lists(guesses, "ending"), affinities)
 
     def tag(self, reviews: DataFrame) -> DataFrame:
-        """One row for each word or symbol of each review, with its tag, lemma and word class. Nothing is shuffled."""
+        """One row for each word or symbol of each review, with its tag, lemma and word class."""
 
         def weighed(reading: Column) -> Column:
             weight = reading["tag_count"].cast("double")
@@ -62,9 +73,9 @@ class ContextTagger:
 
         likeliest = F.array_min(F.transform("options", weighed))["reading"]
         return (
-            _tokens_in_context(reviews, self.readings)
+            _tokens_in_context(_tokenized(reviews), self.readings, "review_id")
             .withColumn("ending", F.when(F.isnull("readings"), F.right("form", F.lit(ENDING_LENGTH))))
-            .join(self.endings.withColumnRenamed("readings", "guesses"), "ending", "left")
+            .transform(join_skewed, self.endings.withColumnRenamed("readings", "guesses"), ["ending"], "left")
             .withColumn("options", F.coalesce("readings", "guesses"))
             .withColumn("chosen", F.when(F.array_size("options") > 1, likeliest).otherwise(F.get("options", 0)))
             .select(
@@ -82,23 +93,42 @@ def _reading_lists(readings: DataFrame, key: str) -> DataFrame:
     """Each key's ``readings``, at most one for each tag, the commonest first."""
     reading = F.struct((-F.col("tag_count")).alias("rarity"), "pos_tag", "lemma", "tag_count")
     lists = readings.groupBy(key).agg(F.sort_array(F.collect_list(reading)).alias("readings"))
-    return broadcast_if_small(checkpoint(lists))
+    return checkpoint(lists)
+
+
+def _with_seen_readings(word_forms: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Readings counted in tagged tokens, with a word's listed ones sharing the weight of one more token.
+
+    A reading that is not listed takes the lemma of a listed one whose tag begins alike, or else is its own lemma.
+    """
+    seen = tagged.groupBy(F.lower("token").alias("form"), "pos_tag").agg(F.count("*").alias("n_seen"))
+    listed_share = F.try_divide("tag_count", F.sum("tag_count").over(Window.partitionBy("form")))
+    related_lemma = F.min("lemma").over(Window.partitionBy("form", F.substring("pos_tag", 1, 1)))
+    return word_forms.join(seen, ["form", "pos_tag"], "full").select(
+        "form",
+        "pos_tag",
+        F.coalesce("lemma", related_lemma, "form").alias("lemma"),
+        (F.zeroifnull("n_seen") + F.zeroifnull(listed_share)).alias("tag_count"),
+    )
+
+
+def _tokenized(reviews: DataFrame) -> DataFrame:
+    return reviews.select("review_id", words_and_symbols("text").alias("tokens"))
 
 
-def _tokens_in_context(reviews: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each token with its ``readings`` and the commonest tags of its two neighbours."""
+def _tokens_in_context(texts: DataFrame, readings: DataFrame, *carried: Column | str) -> DataFrame:
+    """Each of the ``tokens`` with its ``readings`` and the commonest tags of its two neighbours."""
     tokens = (
-        reviews.select("review_id", words_and_symbols("text").alias("tokens"))
-        .select("review_id", F.posexplode(with_neighbours(F.col("tokens"))).alias("token_no", "context"))
-        .select("review_id", "token_no", F.col("context.word").alias("token"), "context.previous", "context.following")
+        texts.select("*", F.posexplode(with_neighbours(F.col("tokens"))).alias("token_no", "context"))
+        .select(*carried, "token_no", F.col("context.word").alias("token"), "context.previous", "context.following")
         .withColumn("form", F.lower("token"))
-        .join(readings, "form", "left")
+        .transform(join_skewed, readings, ["form"], "left")
     )
     usual_tags = readings.select("form", F.get("readings", 0)["pos_tag"]).toDF("neighbour", "usual_tag")
     for side in SIDES:
         tokens = (
             tokens.withColumn("neighbour", F.lower(side))
-            .join(usual_tags, "neighbour", "left")
+            .transform(join_skewed, usual_tags, ["neighbour"], "left")
             .withColumn(f"{side}_tag", F.coalesce("usual_tag", default_tag(F.col(side)), F.lit(EDGE_TAG)))
             .drop("neighbour", "usual_tag")
         )

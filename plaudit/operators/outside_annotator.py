@@ -1,5 +1,6 @@
 """Putting reviews to an annotator outside Spark, such as a hosted language model."""
 
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -49,12 +50,17 @@ def questions(reviews: DataFrame, prompts: Sequence[Prompt]) -> DataFrame:
 
 
 def ask(
-    open_questions: DataFrame, annotator: Annotator, prompts: Sequence[Prompt], calls_per_minute: float | None = None
+    open_questions: DataFrame,
+    annotator: Annotator,
+    prompts: Sequence[Prompt],
+    calls_per_minute: float | None = None,
+    seconds: float = math.inf,
 ) -> DataFrame:
     """Make one call for each question and return rows in the form of ``annotator_replies``.
 
     A call that raises is recorded with its error and stops nothing. A rate limit is divided among a fixed number of
-    tasks. Every evaluation of the result calls again, so write it before using it.
+    tasks. A task that has called for so many ``seconds`` leaves its other questions open. Every evaluation of the
+    result calls again, so write it before using it.
     """
     by_version = {prompt.version: prompt for prompt in prompts}
     pause = 0.0
@@ -71,7 +77,7 @@ def ask(
             return None, f"{type(error).__name__}: {error}"
 
     def call_in_turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_start = time.monotonic()
+        began = last_start = time.monotonic()
         for batch in batches:
             calls = []
             for review_id, prompt_version, text in batch.itertuples(index=False):
@@ -79,6 +85,9 @@ def ask(
                     time.sleep(max(0.0, last_start + pause - time.monotonic()))
                     last_start = time.monotonic()
                 calls.append((review_id, prompt_version, *call(prompt_version, text), datetime.now(timezone.utc)))
+                if time.monotonic() - began >= seconds:
+                    yield pd.DataFrame(calls)
+                    return
             yield pd.DataFrame(calls)
 
     called = open_questions.select("review_id", "prompt_version", "text").mapInPandas(call_in_turn, _CALL_SCHEMA)

@@ -6,10 +6,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.cluster import fetch_small
+from plaudit.cluster import fetch_if_small
 from plaudit.functions.evaluation import computed_once
 from plaudit.functions.labels import CLASSES, PROBABILITY_COLUMNS
 from plaudit.functions.text import words
+from plaudit.operators.lexical import word_list_scores
 
 # The number of tokens that common transformer models accept.
 INPUT_LIMIT = 512
@@ -23,9 +24,14 @@ _USABLE_ENTRIES = """
 """
 
 
-def word_count_scorer(lexicon: DataFrame) -> Callable[[], Scorer]:
-    """The loader of a stand-in for dry runs, which scores each class by its share of the opinion words."""
-    rows = fetch_small(lexicon.select("term", "polarity"), "lexicon of the stand-in scorer")
+def run_word_counter(reviews: DataFrame, lexicon: DataFrame, input_limit: int = INPUT_LIMIT) -> DataFrame:
+    """Like :func:`run_scorer` with a stand-in for dry runs, which scores each class by its share of the opinion words.
+
+    A lexicon that is too large to travel with the stand-in is joined instead, with the same result.
+    """
+    rows = fetch_if_small(lexicon.select("term", "polarity"))
+    if rows is None:
+        return _count_words_by_join(reviews, lexicon, input_limit)
     polarities = dict(zip(rows["term"].to_pylist(), rows["polarity"].to_pylist()))
     shared = lexicon.sparkSession.sparkContext.broadcast(polarities)
 
@@ -38,7 +44,7 @@ def word_count_scorer(lexicon: DataFrame) -> Callable[[], Scorer]:
     def load_scorer() -> Scorer:
         return lambda texts: [score(text) for text in texts]
 
-    return load_scorer
+    return run_scorer(reviews, load_scorer, input_limit)
 
 
 def run_scorer(reviews: DataFrame, load_scorer: Callable[[], Scorer], input_limit: int = INPUT_LIMIT) -> DataFrame:
@@ -60,6 +66,12 @@ def run_scorer(reviews: DataFrame, load_scorer: Callable[[], Scorer], input_limi
     )
 
 
+def as_model_scores(scored: DataFrame, model: str) -> DataFrame:
+    """A scorer's output in the form of ``model_scores``, so that it can be stored and judged like any other."""
+    named = scored.select("review_id", F.lit(model).alias("model"), "scores", F.current_timestamp().alias("scored_at"))
+    return named.select(F.xxhash64("review_id", "model", "scored_at").alias("score_id"), "*")
+
+
 def read_scores(scored: DataFrame) -> DataFrame:
     """Replace ``scores`` by ``predicted`` and one probability column for each class, 0 if the list lacks it.
 
@@ -94,3 +106,16 @@ def top_labels(model_scores: DataFrame) -> DataFrame:
     """One prediction for each review and model, from its latest row; none if that row has no usable entry."""
     latest = latest_scorings(read_scores(model_scores)).where(F.isnotnull("predicted"))
     return latest.select("review_id", "model", "predicted", *PROBABILITY_COLUMNS)
+
+
+def _count_words_by_join(reviews: DataFrame, lexicon: DataFrame, input_limit: int) -> DataFrame:
+    seen = reviews.withColumn("tokens", words("text")).select(
+        "review_id",
+        F.array_join(F.slice("tokens", 1, input_limit), " ").alias("text"),
+        (F.size("tokens") > input_limit).alias("truncated"),
+    )
+    counts = {"neutral": "1", "positive": "(n_hits + score) / 2", "negative": "(n_hits - score) / 2"}
+    entries = ", ".join(f"struct('{label}' AS label, {n} / (n_hits + 1) AS score)" for label, n in counts.items())
+    scores = f"filter(array({entries}), entry -> entry.score > 0) AS scores"
+    counted = word_list_scores(seen, lexicon, negations=()).selectExpr("review_id", scores, "truncated")
+    return reviews.join(counted, "review_id")

@@ -17,11 +17,17 @@ from plaudit.operators.word_breaks import correct_compounds
 
 RAW, CLEAN_BASIC, LEMMATIZED, REFINED_FULL = "Raw", "Clean Basic", "Lemmatized", "Refined Full"
 SCHEMES = (CLEAN_BASIC, LEMMATIZED, REFINED_FULL)
+# How the spelling stage corrects: not at all, word by word, or with joins and cuts too.
+SPELLINGS = NO_CORRECTION, BY_WORD, BY_COMPOUND = "none", "word", "compound"
 
 
 @dataclass(frozen=True)
 class Switches:
-    """The stages to run. ``compounds`` lets the spelling stage join and split words as well as correct them."""
+    """The stages to run.
+
+    ``compounds`` lets the spelling stage join and split words as well as correct them. With ``keep_typos`` it only
+    does the basic cleaning.
+    """
 
     noise: bool = True
     tags: bool = True
@@ -29,11 +35,20 @@ class Switches:
     spelling: bool = True
     lemmas: bool = True
     compounds: bool = False
+    keep_typos: bool = False
+
+    @classmethod
+    def correcting(cls, spelling: str, tags: bool = True) -> "Switches":
+        """All stages, with one of the ``SPELLINGS``."""
+        if spelling not in SPELLINGS:
+            raise ValueError(f"The spelling must be one of {', '.join(SPELLINGS)}.")
+        return cls(tags=tags, compounds=spelling == BY_COMPOUND, keep_typos=spelling == NO_CORRECTION)
 
     @property
     def tables(self) -> list[str]:
         """The word tables that the chosen stages read."""
-        needed = {"emoji_names": self.spelling, "spelling_terms": self.spelling, "word_forms": self.lemmas}
+        corrects = self.spelling and not self.keep_typos
+        needed = {"emoji_names": self.spelling, "spelling_terms": corrects, "word_forms": self.lemmas}
         return [name for name, is_needed in needed.items() if is_needed]
 
 
@@ -78,7 +93,9 @@ class Refiner:
             reviews = with_subject_tag(reviews)
         if switches.lower_case:
             reviews = reviews.withColumn("text", F.lower("text"))
-        if switches.spelling:
+        if switches.spelling and switches.keep_typos:
+            reviews = self.basic_clean(reviews)
+        elif switches.spelling:
             correct = correct_compounds if switches.compounds else correct_spelling
             # The speller itself deletes punctuation and tidies white space, which completes the basic cleaning.
             reviews = correct(self._spell_out_emoji(reviews), self._table("spelling_terms")).select(*reviews.columns)
@@ -101,9 +118,10 @@ class Refiner:
         clean = self.basic_clean(without_noise(reviews)).withColumn("text", F.lower("text"))
         return {CLEAN_BASIC: clean, LEMMATIZED: self.lemmatize(clean)}
 
-    def schemes(self, reviews: DataFrame) -> dict[str, DataFrame]:
+    def schemes(self, reviews: DataFrame, spelling: str = BY_WORD) -> dict[str, DataFrame]:
         """The reviews under each of the three cleaning schemes."""
-        return {**self.light_schemes(reviews), REFINED_FULL: self.refine(reviews, Switches(tags=False))}
+        refined = self.refine(reviews, Switches.correcting(spelling, tags=False))
+        return {**self.light_schemes(reviews), REFINED_FULL: refined}
 
     def _spell_out_emoji(self, reviews: DataFrame) -> DataFrame:
         return reviews.withColumn("text", cleaning.spell_out_emoji(or_empty("text"), self._emoji))

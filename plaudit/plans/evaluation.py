@@ -1,6 +1,7 @@
 """Running pretrained classifiers and judging their stored scores against the labels."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,42 @@ from plaudit.sources.text_files import write_csv
 # The two models that are compared subject by subject, with their names in charts.
 COMPARED_MODELS = {"compact": "Compact Model", "large": "Large Model"}
 EXPORTED_MODELS = ("large", "compact", "polar")
+SUPPLIED = "supplied"
 
 
 def call_outside_scorer(
-    spark: SparkSession, data_dir: str, load_scorer: Callable[[], Scorer] | None = None, input_limit: int = INPUT_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    load_scorer: Callable[[], Scorer] | None = None,
+    input_limit: int = INPUT_LIMIT,
+    output_dir: str | None = None,
+    name: str = SUPPLIED,
 ) -> DataFrame:
-    """Each review's label and class probabilities by a pretrained classifier; by default a word-counting stand-in."""
-    inputs = Inputs(spark, data_dir)
-    load_scorer = load_scorer or outside_scorer.word_count_scorer(inputs.lexicon())
-    scored = outside_scorer.read_scores(outside_scorer.run_scorer(inputs.texts(), load_scorer, input_limit))
-    return scored.select("review_id", "predicted", *PROBABILITY_COLUMNS, "truncated")
+    """Each review's label and class probabilities by a pretrained classifier, run by :func:`score_and_store`."""
+    inputs, output = Inputs(spark, data_dir), Folder.for_output(spark, output_dir)
+    return score_and_store(inputs.texts(), inputs, output, name, load_scorer, input_limit)
+
+
+def score_and_store(
+    reviews: DataFrame,
+    inputs: Inputs,
+    output: Folder,
+    name: str,
+    load_scorer: Callable[[], Scorer] | None,
+    input_limit: int,
+) -> DataFrame:
+    """Run a scorer once over the reviews, by default a word-counting stand-in, and return its predictions.
+
+    Its raw output is stored under ``name`` in ``model_scores.parquet``, which can serve as an input table.
+    """
+    texts = reviews.select("review_id", "text")
+    if load_scorer:
+        scored = outside_scorer.run_scorer(texts, load_scorer, input_limit)
+    else:
+        scored = outside_scorer.run_word_counter(texts, inputs.lexicon(), input_limit)
+    scored = checkpoint(scored.drop("text"))
+    output.write_table("model_scores.parquet", outside_scorer.as_model_scores(scored, name))
+    return outside_scorer.read_scores(scored).select("review_id", "predicted", *PROBABILITY_COLUMNS, "truncated")
 
 
 def top_model_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +105,8 @@ def metric_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def misclassified_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every review that a model got wrong, with its text. Each model's are written to ``errors/model=<name>``."""
     wrong = checkpoint(metrics.errors(_judged(Inputs(spark, data_dir), "text")))
-    path = Folder.for_output(spark, output_dir).make_room("errors")
-    write_csv(metrics.error_sheet(wrong, ["model"]), path, partition_by="model")
+    sheets = metrics.error_sheet(wrong, ["model"])
+    Folder.for_output(spark, output_dir).publish("errors", partial(write_csv, sheets, partition_by="model"))
     return wrong.select(
         "model",
         "review_id",

@@ -1,8 +1,12 @@
 """The input tables of a job in the forms that the operators take."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from plaudit.cluster import checkpoint, spread
+from plaudit.models.context_tagger import ContextTagger
 from plaudit.operators import lexical, outside_scorer, pages, splits, word_tables
 from plaudit.operators.refining import RAW, Refiner, stack_schemes
 from plaudit.sources.tables import Tables
@@ -49,6 +53,19 @@ class Inputs(Tables):
     def word_strengths(self) -> DataFrame:
         return lexical.word_strengths(self.read("word_forms"), self.read("word_senses"))
 
+    def tagger(self) -> ContextTagger:
+        """Trained on ``tagged_sentences`` if the folder has them, and else on the reviews themselves."""
+        if self.folder.has("tagged_sentences.parquet"):
+            return ContextTagger.train_on_sentences(self.spread("tagged_sentences"), self.read("word_forms"))
+        return ContextTagger.train(self.texts(), self.read("word_forms"))
+
+    def sense_scorer(self, context_tags: bool = False) -> Callable[[DataFrame], DataFrame]:
+        """Scores ``(review_id, text)`` by word senses, with each word's commonest tag or with tags from context."""
+        if not context_tags:
+            return partial(lexical.sense_scores, strengths=self.word_strengths())
+        tagger, senses = self.tagger(), self.read("word_senses")
+        return lambda texts: lexical.tagged_sense_scores(texts, tagger.tag(texts), senses)
+
     def vectors(self) -> DataFrame:
         return word_tables.word_vectors(self.spread("vector_lines"))
 

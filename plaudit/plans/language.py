@@ -1,9 +1,10 @@
 """Spelling, lemmas and parts of speech of the reviews."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.cluster import checkpoint
-from plaudit.models.context_tagger import ContextTagger
 from plaudit.operators import morphology, spelling, word_breaks
 from plaudit.plans.inputs import Inputs
 from plaudit.sources.folders import Folder
@@ -20,8 +21,8 @@ def build_frequency_dictionary(spark: SparkSession, data_dir: str, output_dir: s
     """
     inputs = Inputs(spark, data_dir)
     dictionary = checkpoint(spelling.frequency_dictionary(inputs.texts(), inputs.read("spelling_terms")))
-    path = Folder.for_output(spark, output_dir).make_room("spelling_terms.txt")
-    write_frequency_dictionary(dictionary, path)
+    output = Folder.for_output(spark, output_dir)
+    path = output.publish("spelling_terms.txt", partial(write_frequency_dictionary, dictionary))
     return dictionary.drop("frequency").join(read_frequency_dictionary(spark, path), "term")
 
 
@@ -78,7 +79,6 @@ def tag_parts_of_speech(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_parts_of_speech_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word and symbol with the part of speech that its neighbours suggest, by a tagger trained on the reviews."""
+    """Each word and symbol with the part of speech that its neighbours suggest, by a trained tagger."""
     inputs = Inputs(spark, data_dir)
-    reviews = inputs.texts()
-    return ContextTagger.train(reviews, inputs.read("word_forms")).tag(reviews)
+    return inputs.tagger().tag(inputs.texts())

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plaudit.cluster import checkpoint, spread
-from plaudit.models.context_tagger import ContextTagger
 from plaudit.operators import lexical, metrics, pages, refining, topics
 from plaudit.plans.inputs import Inputs
 from plaudit.sources.folders import Folder
@@ -25,9 +24,7 @@ def sense_score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sense_score_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's sense score with tags from context, so that 'a kind teller' is praise and 'this kind' is not."""
     inputs = Inputs(spark, data_dir)
-    reviews = inputs.texts()
-    tagged = ContextTagger.train(reviews, inputs.read("word_forms")).tag(reviews)
-    return lexical.tagged_sense_scores(reviews, tagged, inputs.read("word_senses"))
+    return inputs.sense_scorer(context_tags=True)(inputs.texts())
 
 
 def lexical_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from plaudit.models.context_tagger import ContextTagger
+from plaudit.operators import morphology
 from plaudit.plans import language, language_sql, sentiment
+from plaudit.plans.inputs import Inputs
 from tests.brute_force import alignment_distance
 from tests.support import assert_same_rows, plan_of, rows_of, run_sql, values_of
 
@@ -103,6 +106,14 @@ def test_compound_correction_restores_damaged_sentences(spark, samples, tables):
     assert sum(row[1] == sentence for row, sentence in zip(mended, clean)) >= 0.9 * len(clean)
 
 
+def test_compound_correction_mends_tokens_with_symbols_and_spares_known_words(spark, tables, either_join):
+    terms = {"service": 50, "account": 50, "fees": 50, "its": 10, "it's": 90, "24h": 5}
+    tables.add("spelling_terms", "term frequency", list(terms.items()))
+    tables.add("reviews", "text", ["servce… acc0unt", "its fees", "its feees", "24 acc0 unt", "accuntfees"])
+    mended = values_of(language.correct_compound_spelling(spark, tables.path), "text")
+    assert mended == ["service account", "its fees", "its fees", "24 account", "account fees"]
+
+
 def test_frequent_unknown_words_are_counted_exactly(spark, awkward):
     unknown = f"SELECT term, corpus_count FROM ({language_sql.FREQUENCY_DICTIONARY}) WHERE corpus_count = frequency"
     counts = dict(zip(*run_sql(unknown, awkward).to_pydict().values()))
@@ -127,6 +138,20 @@ def test_the_tagger_reads_a_word_by_its_neighbours(spark, kind_reviews):
     assert values_of(tagged, "pos_tag") == "DT JJ NN SYM  DT NN IN DT NN SYM  RB NN".split()
 
 
+def test_hand_tagged_sentences_train_a_better_tagger(spark, samples):
+    inputs = Inputs(spark, samples / "sf0.01")
+    sentences, word_forms = inputs.read("tagged_sentences"), inputs.read("word_forms")
+    held_out = sentences.where("sentence_id % 5 = 0").withColumnRenamed("sentence_id", "review_id")
+    texts = held_out.selectExpr("review_id", "array_join(tokens.token, ' ') AS text")
+    truth = held_out.selectExpr("review_id", "posexplode(tokens.pos_tag) AS (token_no, true_tag)").dropna()
+
+    def accuracy(tagged) -> float:
+        return truth.join(tagged, ["review_id", "token_no"]).selectExpr("avg(int(pos_tag = true_tag))").first()[0]
+
+    tagger = ContextTagger.train_on_sentences(sentences.where("sentence_id % 5 <> 0"), word_forms)
+    assert accuracy(tagger.tag(texts)) > max(0.94, accuracy(morphology.tag_tokens(texts, word_forms)) + 0.02)
+
+
 def test_context_keeps_a_noun_from_counting_as_praise(spark, kind_reviews):
     senses = [("kind", "a", 1, 0.75, 0.0), ("kind", "n", 2, 0.0, 0.0), ("kind", "n", 3, 0.0, 1.0)]
     kind_reviews.add("word_senses", "lemma word_class sense_no pos_score neg_score", senses)

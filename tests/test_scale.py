@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plaudit.functions import text_sql
 from plaudit.operators import lexical, lookups, splits
 from plaudit.operators.embedding import Embedder
-from plaudit.plans import features, features_sql, intake, training, training_sql
+from plaudit.plans import evaluation, evaluation_sql, features, features_sql, intake, training, training_sql
 from plaudit.plans.inputs import Inputs
 from tests.support import assert_same_rows, plan_of, rows_of, run_sql, values_of
 
@@ -19,8 +19,9 @@ from tests.support import assert_same_rows, plan_of, rows_of, run_sql, values_of
         (features.bag_of_words, features_sql.BAG_OF_WORDS),
         (features.idf_weighted_vectors, features_sql.IDF_WEIGHTED_VECTORS),
         (training.multinomial_bayes_predictions, training_sql.MULTINOMIAL_BAYES_PREDICTIONS),
+        (evaluation.call_outside_scorer, evaluation_sql.WORD_COUNT_SCORER_LABELS),
     ],
-    ids=["counts", "vectors", "bayes"],
+    ids=["counts", "vectors", "bayes", "scorer"],
 )
 def test_a_large_vocabulary_changes_nothing(spark, awkward, limit_broadcasts, many_partitions, job, sql):
     limit_broadcasts(50_000)
@@ -37,6 +38,34 @@ def test_hot_keys_of_a_large_table_are_joined_where_they_lie(spark, limit_broadc
     assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1_000
 
 
+def test_neither_a_hot_word_nor_the_ends_of_texts_gather_in_one_task(spark, limit_broadcasts, many_partitions):
+    limit_broadcasts(4_000)
+    texts = spark.range(8_000, numPartitions=8).selectExpr("id AS review_id", "concat('w0 w', id, ' x', id) AS text")
+    lexicon = spark.range(5_000).selectExpr("concat('w', id) AS term", "1 AS polarity", "'new' AS new")
+    largest_shares, join_skewed = [], lookups.join_skewed
+
+    def measured(*arguments):
+        joined = join_skewed(*arguments)
+        largest_shares.append(max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) / 24_000)
+        return joined
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lexical, "join_skewed", measured)
+        patch.setattr(lookups, "join_skewed", measured)
+        scored, rewritten = lexical.word_list_scores(texts, lexicon), lookups.WordReplacer(lexicon).rewrite(texts)
+    assert len(largest_shares) == 2 and max(largest_shares) < 0.1
+    assert values_of(scored, "score") == values_of(rewritten, "n_changed") == [2] * 5_000 + [1] * 3_000
+
+
+def test_a_look_up_pushes_the_ranges_of_its_keys_into_the_scan(spark, awkward, capsys):
+    keys = spark.range(3).selectExpr("array(7, 9, 900000)[id] AS review_id")
+    nearby = lookups.near_keys(keys, "review_id")
+    assert values_of(spark.range(10**6).toDF("review_id").where(nearby), "review_id") == [7, 8, 9, 900_000]
+    assert "PushedFilters: [Or(And(" in plan_of(Inputs(spark, awkward).read("reviews").where(nearby), capsys)
+    for few in (keys.limit(1), keys.limit(0)):
+        assert_same_rows(keys.where(lookups.near_keys(few, "review_id")), few)
+
+
 def test_copies_of_one_page_are_parsed_by_different_tasks(spark, tables):
     tables.add("review_pages", "fetch_id html", [(1, "<p>the same fetch</p>")] * 1000)
     pages = Inputs(spark, tables.path).spread("review_pages")

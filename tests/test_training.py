@@ -5,10 +5,13 @@ from statistics import fmean
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from plaudit.models.forests import ForestSetting
-from plaudit.plans import features_sql, selection, training
-from tests.support import assert_same_rows, csv_rows, run_sql, values_of
+from plaudit.plans import ablation, baselines, features_sql, selection, sentiment, training
+from plaudit.sources.tables import SCHEMAS
+from tests.brute_force import weighted_f1
+from tests.support import assert_same_rows, csv_rows, rows_of, run_sql, values_of
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +51,7 @@ def test_held_out_accuracy_and_calibration(spark, data_dir, gold, job, test_floo
     [
         (training.tune_logistic_regression, None, 4),
         (training.tune_svm, None, 3),
-        (training.tune_random_forest, [ForestSetting(1, 1, 2, 1, "log2"), ForestSetting(20, 6, 10, 1, "sqrt")], 2),
+        (training.tune_random_forest, [ForestSetting(1, 1, 2, 1, "sqrt"), ForestSetting(20, 6, 10, 1, "sqrt")], 2),
     ],
     ids=["logistic", "svm", "forest"],
 )
@@ -88,3 +91,55 @@ def test_the_comparison_matches_the_predictions_that_it_exports(spark, data_dir,
     matrices = csv_rows(output / "confusion_matrices")
     cells = [int(row[name]) for row in matrices for name in row if name.startswith("as_")]
     assert len(cells) == 18 and sum(cells) == 2 * len(judged)
+
+    unknown_rival = selection.compare_tuned_with_pretrained(spark, data_dir, tuning_dir=str(output), rival="absent")
+    assert rows_of(unknown_rival) == [(model, 0, None, 0, 0, 0, None) for model in ("pretrained", "tuned")]
+
+    def load_optimist():
+        return lambda texts: [[{"label": "POSITIVE", "score": 1.0}]] * len(texts)
+
+    supplied = selection.compare_tuned_with_pretrained(spark, data_dir, None, str(output), "mine", load_optimist)
+    test_labels = [row["gold_label"] for row in exported if row["side"] == "test"]
+    expected = ("pretrained", len(test_labels), test_labels.count("Positive") / len(test_labels), 0.5)
+    assert rows_of(supplied, "model", "support", "accuracy", "roc_auc")[0] == pytest.approx(expected)
+
+
+def test_the_default_tuning_job_exports_a_good_model_that_a_supplied_scorer_is_held_against(spark, data_dir, output):
+    families = {row.family: row for row in selection.tune_and_export_model(spark, data_dir, str(output)).collect()}
+    [winner] = [row for row in families.values() if row.chosen]
+    assert winner.train_rows >= 1000 and winner.test_accuracy >= 0.72 and families["RF"].cv_f1 >= 0.68
+
+    trial = output / "trial"
+    figures = selection.benchmark_supplied_scorer(spark, data_dir, str(trial), tuning_dir=str(output)).collect()
+    exported = csv_rows(trial / "predictions")
+    assert len(figures) == 10
+    for row in figures:
+        judged = [one for one in exported if one["side"] == "test" and row.topic in "All " + one["subject_tag"]]
+        pairs = [(one["gold_label"], one[f"pred_{row.model}"]) for one in judged]
+        assert (row.support, row.weighted_f1) == (len(pairs), pytest.approx(weighted_f1(pairs)))
+    assert [row.accuracy for row in figures if row[:2] == ("tuned", "All")] == [winner.test_accuracy]
+    stored = spark.read.parquet(str(trial / "model_scores.parquet"))
+    assert stored.schema == StructType.fromDDL(SCHEMAS["model_scores"]) and stored.count() == len(exported)
+
+
+def test_the_baseline_grid_and_the_ablation_agree_on_the_same_choices(spark, awkward, output):
+    folder = str(awkward)
+    figures = {row[:2]: row for row in ablation.spelling_and_tagging_ablation(spark, folder, str(output)).collect()}
+    right = {key: set() for key in figures}
+    for row in spark.read.parquet(str(output / "predictions")).where("predicted = gold_label").collect():
+        if row.side == "test" or row.model != "Naive Bayes":
+            right[row.spelling, row.model].add(row.review_id)
+    assert len(figures) == 12
+    for (spelling, model), row in figures.items():
+        own, baseline = right[spelling, model], right["none", model.replace("Context Sense", "Sense Score")]
+        assert (row.n_gained, row.n_lost) == (len(own - baseline), len(baseline - own))
+        assert row.accuracy == len(own) / row.support
+
+    accuracies = {row[:2]: row.accuracy for row in sentiment.lexical_baseline_metrics(spark, folder).collect()}
+    assert figures["none", "Word List"].accuracy == accuracies["Lemmatized", "Word List"]
+    assert figures["word", "Sense Score"].accuracy == accuracies["Refined Full", "Sense Score"]
+    grid = baselines.baseline_experiment_grid(spark, folder, spelling="compound", context_tags=True).collect()
+    refined = {row[1:3]: row.accuracy for row in grid if row.scheme == "Refined Full"}
+    assert len(grid) == 18
+    assert refined["Lexical", "Sense Score"] == round(figures["compound", "Context Sense"].accuracy, 4)
+    assert refined["Bag-Of-Words", "Naive Bayes"] == round(figures["compound", "Naive Bayes"].accuracy, 4)
