@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.cluster import checkpoint
+from plaudit.llm.scaling import row_key, stored
 from plaudit.operators.lookups import join_vocabulary
 
 MIN_SITES = 10
@@ -30,18 +31,18 @@ def remove_boilerplate(
     empty. Null sites count as one site, and repeated rows or ids add no spread. Other columns are kept, unless they
     bear the added names. No rows give no rows.
     """
-    key = F.xxhash64("doc_id", "text").alias("key")
-    lines = docs.select(key, F.xxhash64(site).alias("site"), "text").withColumn("line", F.explode(_lines("text")))
-    filled = lines.where(_unpadded(F.col("line")) != "")
-    sightings = checkpoint(filled.select("key", "site", _line_hash(F.col("line")).alias("term")))
+    lines = docs.select(row_key(), F.xxhash64(site).alias("site"), _lines("text"))
+    lines = lines.select("key", "site", F.posexplode("lines").alias("place", "line"))
+    unpadded = F.btrim("line", F.lit(PADDING))
+    sightings = stored(lines.where(unpadded != "").select("key", "site", "place", F.xxhash64(unpadded).alias("term")))
     hits = join_vocabulary(sightings, widespread_lines(sightings, min_sites, sketch_bits))
-    unwanted = checkpoint(hits.groupBy("key").agg(F.collect_set("term").alias("unwanted")))
+    unwanted = checkpoint(hits.groupBy("key").agg(F.collect_set("place").alias("unwanted")))
 
-    before = _lines("row.text")
-    cleaned = F.filter(before, lambda line: ~F.array_contains("unwanted", _line_hash(line)))
-    is_touched = F.col("unwanted").isNotNull()
-    joined = docs.select(key, F.struct("*").alias("row")).join(unwanted, "key", "left")
-    split = joined.select("row", F.array_size(before).alias("n_lines"), F.when(is_touched, cleaned).alias("kept"))
+    joined = docs.select(row_key(), F.struct("*").alias("row")).join(unwanted, "key", "left")
+    n_lines = F.array_size("lines")
+    wanted = F.array_except(F.sequence(F.lit(0), n_lines - 1), "unwanted")
+    kept = F.transform(wanted, lambda place: F.col("lines")[place])
+    split = joined.select("*", _lines("row.text")).select("row", n_lines.alias("n_lines"), kept.alias("kept"))
     columns = {name: F.col("row")[name] for name in docs.drop("n_lines", "n_removed").columns} | {
         "text": F.coalesce(F.array_join("kept", "\n"), "row.text"),
         "n_lines": F.coalesce("n_lines", F.lit(0)),
@@ -67,12 +68,4 @@ def widespread_lines(sightings: DataFrame, min_sites: int = MIN_SITES, sketch_bi
 
 
 def _lines(text: str) -> Column:
-    return F.split(text, "\n")
-
-
-def _unpadded(line: Column) -> Column:
-    return F.btrim(line, F.lit(PADDING))
-
-
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(_unpadded(line))
+    return F.split(text, "\n").alias("lines")

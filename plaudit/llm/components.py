@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.cluster import checkpoint
-from plaudit.llm.scaling import with_group_minimum
+from plaudit.llm.scaling import stored, with_group_minimum
 
 
 def label_components(nodes: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
@@ -19,7 +19,7 @@ def label_components(nodes: DataFrame, links: DataFrame, id_column: str) -> Data
     """
     arcs = checkpoint(_downhill(links, "node", "other"))
     while not _are_stars(arcs):
-        arcs = checkpoint(_small_star(_large_star(arcs)))
+        arcs = stored(_small_star(_large_star(arcs)))
     rooted = nodes.join(arcs, "node", "left").withColumn("root", F.coalesce("parent", "node")).drop("parent")
     return with_group_minimum(checkpoint(rooted), "component_id", id_column, key="root", spread_by="node")
 

@@ -24,7 +24,7 @@ from plaudit.cluster import checkpoint
 from plaudit.functions.batches import from_matrix
 from plaudit.llm.components import label_components
 from plaudit.llm.crowds import count_crowd_links
-from plaudit.llm.scaling import shuffle_width
+from plaudit.llm.scaling import drawn_by_hash, shuffle_width, stored
 from plaudit.llm.vectors import cosines, is_finite, padded_matrix
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ class Descent:
 
 
 class NearDuplicates(NamedTuple):
-    """The groups, the links ``(node, other, cosine)`` behind them, and the audited recall."""
+    """The groups, the links ``(node, other, cosine)`` behind them, and the audited recall, 1 if it met no link."""
 
     groups: DataFrame
     links: DataFrame
@@ -114,7 +114,7 @@ def _best_lists(offers: DataFrame, settings: Descent) -> DataFrame:
     room = F.least(settings.list_size * F.pow(2, doublings), F.lit(settings.max_list_size))
     distinct = offers.repartition("node").groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
     ranked = distinct.withColumns({"rank": rank, "n_links": n_links})
-    return checkpoint(ranked.where(F.col("rank") <= room).withColumn("is_last", F.col("rank") == room))
+    return stored(ranked.where(F.col("rank") <= room).withColumn("is_last", F.col("rank") == room))
 
 
 def _meet_in_leaves(nodes: DataFrame, n_tasks: int, seed: int, settings: Descent) -> DataFrame:
@@ -180,7 +180,7 @@ def _offers(members: np.ndarray, vectors: np.ndarray, floors: np.ndarray, settin
 
 def _true_link_counts(nodes: DataFrame, settings: Descent) -> DataFrame:
     """``node`` and ``n_true`` of the audited vectors that have links, from one pass over all vectors."""
-    drawn = nodes.orderBy(F.xxhash64("node")).limit(settings.audit_size).toArrow()
+    drawn = drawn_by_hash(nodes, "node", settings.audit_size).toArrow()
     audited = nodes.sparkSession.sparkContext.broadcast(drawn)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

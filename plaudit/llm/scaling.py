@@ -24,7 +24,11 @@ class PerWorker:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """Write bulky rows to the shared folder. Unlike a checkpoint, the table can be read a few columns at a time."""
+    """Write the rows to the shared folder and return them as stored.
+
+    Unlike a checkpoint, the table can be read a few columns at a time. It also resets Spark's size estimate, which a
+    loop of self-joins would square in every pass until planning takes longer than the work.
+    """
     path = Folder.for_output(frame.sparkSession, None).path("rows")
     frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -35,6 +39,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def row_key() -> Column:
+    """``key``, which tells documents apart even if their ids are equal or null."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+
+
+def drawn_by_hash(rows: DataFrame, unique_key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose keys hash lowest. Few more than that leave their tasks, however many there are."""
+    lot = F.xxhash64(unique_key) / 2.0**64 + 0.5
+    return rows.where(lot <= (2 * size + 100) / max(rows.count(), 1)).orderBy(lot, unique_key).limit(size)
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join rows with a table that has one row a key. The rows are read twice.
 

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from plaudit.cluster import broadcast_if_small, checkpoint
 from plaudit.llm.components import label_components, local_roots
-from plaudit.llm.scaling import look_up, shuffle_width
+from plaudit.llm.scaling import look_up, row_key, shuffle_width
 from plaudit.llm.texts import AT_WHITE_SPACE, SPACE, bounds_of, find_words, in_slices, places_in_groups
 
 SHINGLE_WORDS = 4
@@ -61,7 +61,7 @@ def drop_near_duplicates(
     """Keep one row of each group, with all its columns: that with the least id, and just one if it is repeated."""
     first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("key")
     kept = _grouped(docs, shingle_words, max_distance).groupBy("root").agg(first)
-    rows = docs.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
+    rows = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
     return rows.join(kept, "key", "left_semi").select("row.*")
 
 
@@ -92,17 +92,12 @@ def link_fingerprints(
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    prints = checkpoint(docs.select(_row_key(), fingerprint("text", shingle_words).alias("node")))
+    prints = checkpoint(docs.select(row_key(), fingerprint("text", shingle_words).alias("node")))
     nodes = checkpoint(prints.groupBy("node").agg(F.min("key.doc_id").alias("first_id")))
     groups = label_components(nodes, link_fingerprints(nodes, max_distance), "first_id")
     return look_up(prints, groups, "node", spread_by="key").withColumnRenamed("node", "fingerprint")
 
 
-def _row_key() -> Column:
-    """Tells rows apart even if their ids are equal or null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-
-
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
     words = find_words(texts, AT_WHITE_SPACE)
     is_kept = words.folded != SPACE

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from plaudit.cluster import checkpoint
 from plaudit.functions.evaluation import computed_once
-from plaudit.llm.scaling import stored
+from plaudit.llm.scaling import drawn_by_hash, stored
 from plaudit.llm.texts import AT_PUNCTUATION, Words, find_words, in_slices, lists_by_text, slices, struct_of
 
 MAX_EXAMPLES = 100_000
@@ -61,19 +61,22 @@ class Segment(NamedTuple):
     after: float
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
+) -> ToxicityModel:
     """Learn from ``(doc_id, text)`` and ``(doc_id, toxic)``, of which at most ``max_examples`` are drawn by hash.
 
-    Null ids, texts and labels teach nothing. Repeated ids and equal texts count once, as toxic if any of their labels
-    says so. A word counts once in a document. Without both classes, or a clearly toxic word, the model is the default.
+    The model holds the clearly toxic words and stems, the commonest ``max_terms`` if there are more. Null ids, texts
+    and labels teach nothing. Repeated ids and equal texts count once, as toxic if any of their labels says so. A word
+    counts once in a document. Without both classes, or a clearly toxic word, the model is the default.
     """
     examples = stored(_examples(docs, labels, max_examples))
-    counts = examples.mapInArrow(_count_terms, "term string, n_toxic long, n_clean long")
-    counts = checkpoint(counts.groupBy("term").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean")))
+    by_term = examples.mapInArrow(_count_terms, "term string, n_toxic long, n_clean long").groupBy("term")
+    counts = checkpoint(by_term.agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean")))
     all_toxic, all_clean = counts.agg(F.sum("n_toxic"), F.sum("n_clean")).first()
     if not all_toxic or not all_clean:
         return ToxicityModel()
-    terms = _weigh_terms(counts, all_toxic / (all_toxic + all_clean)).collect()
+    terms = _weigh_terms(counts, all_toxic / (all_toxic + all_clean), max_terms).collect()
     toxic_terms = [term for term in terms if term.log_odds]
     if not toxic_terms:
         return ToxicityModel()
@@ -144,7 +147,7 @@ def maximal_segments(hits: Iterable[tuple[int, float]], background: float) -> li
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("is_toxic")).dropna()
     per_id = known.groupBy("doc_id").agg(F.max("is_toxic").alias("is_toxic"))
-    drawn = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    drawn = drawn_by_hash(per_id, "doc_id", max_examples)
     labelled = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
     distinct = labelled.groupBy(F.md5("text")).agg(F.first("text").alias("text"), F.max("is_toxic").alias("is_toxic"))
     return distinct.select(F.make_valid_utf8("text").alias("text"), "is_toxic")
@@ -177,7 +180,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"term": terms.dictionary, "n_toxic": counts[1::2], "n_clean": counts[::2]})
 
 
-def _weigh_terms(counts: DataFrame, toxic_share: float) -> DataFrame:
+def _weigh_terms(counts: DataFrame, toxic_share: float, max_terms: int) -> DataFrame:
     """The log-odds of clearly toxic words: from all examples, and with one toxic or one clean example left out."""
 
     def log_odds(n_toxic: Column, n_clean: Column) -> Column:
@@ -194,7 +197,7 @@ def _weigh_terms(counts: DataFrame, toxic_share: float) -> DataFrame:
         "less_one_clean": log_odds(n_toxic, F.greatest(n_clean - 1, F.lit(0))),
     }
     weighed = counts.withColumns(weights).where(F.col("less_one_clean").isNotNull())
-    return weighed.orderBy(F.desc("n_toxic"), "term").limit(MAX_TERMS)
+    return weighed.orderBy(F.desc("n_toxic"), "term").limit(max_terms)
 
 
 def _scan(spark: SparkSession, log_odds: dict[str, float], background: float) -> Column:

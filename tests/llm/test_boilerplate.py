@@ -46,6 +46,12 @@ def test_spread_decides_and_not_frequency(frame, either_join):
     assert cleaned.first()["kept"] == "extra"
 
 
+def test_a_long_text_of_shared_lines_keeps_only_its_own(frame):
+    shared = "\n".join(map(str, range(100_000)))
+    rows = [(site, f"first {site}\n{shared}\nlast {site}", str(site)) for site in range(2)]
+    assert results(boilerplate.remove_boilerplate(frame(rows, DOCS), min_sites=2)) == remove_by_counting(rows, 2)
+
+
 @pytest.mark.parametrize("sketch_bits", [4, 10])
 def test_lines_near_the_threshold_are_counted_exactly(frame, sketch_bits):
     draw, lines = random.Random(2), defaultdict(list)

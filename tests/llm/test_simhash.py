@@ -48,14 +48,14 @@ def test_links_connect_exactly_the_near_fingerprints(frame, distance, cell_limit
     )
 
 
-def test_components_of_a_chain_and_a_hub(frame):
-    chain = random.Random(5).sample(range(100, 140), 40)
+def test_components_of_a_long_chain_and_a_hub(frame):
+    chain = [*range(1000, 5000), *random.Random(5).sample(range(5000, 6000), 1000)]
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 600)), (7, 7), (999, 200)]
     nodes = frame([(node, -node) for node in [7, 999, *chain, *range(200, 600)]], "node long, id long")
     labelled = components.label_components(nodes, frame(links, "node long, other long"), "id")
     assert Counter((row.root, row.component_id) for row in labelled.collect()) == {
         (7, -7): 1,
-        (100, -139): 40,
+        (1000, -5999): 5000,
         (200, -999): 401,
     }
 

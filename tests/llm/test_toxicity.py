@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from plaudit.llm import queries, toxicity
+from plaudit.llm.scaling import drawn_by_hash
 from tests.llm.odd_texts import ODD_TEXTS
 
 DOCS, LABELS = "doc_id long, text string", "doc_id long, toxic int"
@@ -67,6 +69,11 @@ def test_too_few_labels_reject_nothing(frame, labels):
     assert [row.score for row in toxicity.score_toxicity(docs, fitted).collect()] == [0, 0]
 
 
+def test_examples_are_drawn_by_hash_up_to_the_bound(spark):
+    rows = spark.range(50_000)
+    assert drawn_by_hash(rows, "id", 70).collect() == rows.orderBy(F.xxhash64("id")).limit(70).collect()
+
+
 def test_held_out_documents_are_judged_well(spark, samples):
     folder = str(samples / "sf0.1")
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
