@@ -13,6 +13,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
 from itertools import batched, chain
@@ -40,6 +41,7 @@ MAX_FILE_BYTES = 1024**3
 STRETCH_BYTES = 4 * 1024**2
 MAX_GAP_BYTES = 64 * 1024
 ROWS_PER_BATCH = 256
+CHUNK_BYTES = 32 * 1024
 GZIP = 16 + zlib.MAX_WBITS
 COMPRESSION_LEVEL = 4
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -78,6 +80,15 @@ def read_index(spark: SparkSession, archive_dir: str) -> DataFrame:
     return folder.read_table("index", INDEX).withColumn("file", F.concat(F.lit(folder.uri("archives") + "/"), "file"))
 
 
+def index_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Index the responses and revisits of existing ``.warc.gz`` files, such as a crawler's, by streaming each once.
+
+    Write the result, so that later reads need not pass over the files again. A damaged file stops the job.
+    """
+    files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.warc.gz")
+    return _map_rows(files.select(F.col("_metadata.file_path").alias("file")), _index, INDEX)
+
+
 def read_records(selected: DataFrame, max_gap_bytes: int = MAX_GAP_BYTES) -> DataFrame:
     """Read the records of some index rows. Every value comes from the archives, and damage stops the job.
 
@@ -184,31 +195,69 @@ def _read(requests: Iterable[dict]) -> Iterator[dict]:
         with files.open_input_file(path) as archive:
             fetched = archive.read_at(spans[-1][1] - origin, origin)
         for start, end in spans:
-            try:
+            with _reporting_damage(request["file"], start):
                 yield _parse(zlib.decompress(fetched[start - origin : end - origin], GZIP))
-            except (zlib.error, KeyError, ValueError) as error:
-                raise OSError(f"Damaged record at byte {start} of {request['file']}: {error}") from error
+
+
+def _index(archives: Iterable[dict]) -> Iterator[dict]:
+    for archive in archives:
+        files, path = _locate(archive["file"])
+        with files.open_input_stream(path, compression=None, buffer_size=STRETCH_BYTES) as stream:
+            offset, unread = 0, b""
+            while unread := unread or stream.read(CHUNK_BYTES):
+                with _reporting_damage(archive["file"], offset):
+                    record, length, unread = _next_member(stream, unread)
+                    if _split_head(record)[0]["warc-type"] in ("response", "revisit"):
+                        yield _parse(record) | archive | {"offset": offset, "length": length}
+                offset += length
+
+
+def _next_member(stream: pa.NativeFile, unread: bytes) -> tuple[bytes, int, bytes]:
+    """The gzip member that begins with the unread bytes, its packed length, and what was read beyond it."""
+    inflater = zlib.decompressobj(GZIP)
+    parts, length = [inflater.decompress(unread)], len(unread)
+    while not inflater.eof:
+        if not (chunk := stream.read(CHUNK_BYTES)):
+            raise ValueError("the file ends within it")
+        parts.append(inflater.decompress(chunk))
+        length += len(chunk)
+    return b"".join(parts), length - len(inflater.unused_data), inflater.unused_data
+
+
+@contextmanager
+def _reporting_damage(file: str, offset: int) -> Iterator[None]:
+    try:
+        yield
+    except (zlib.error, KeyError, ValueError) as error:
+        raise OSError(f"Damaged record at byte {offset} of {file}: {error}") from error
 
 
 def _parse(record: bytes) -> dict:
     headers, rest = _split_head(record)
     http, payload = _split_head(rest[: int(headers["content-length"])])
-    digest, is_revisit = headers["warc-payload-digest"].removeprefix("sha1:"), headers["warc-type"] == "revisit"
-    if not is_revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+    declared = headers.get("warc-payload-digest", "")
+    if headers["warc-type"] == "revisit":
+        payload, size, digest = None, _number(http.get("content-length")), declared.removeprefix("sha1:")
+    else:
+        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    if re.fullmatch("sha1:[A-Z2-7]{32}", declared) and declared != f"sha1:{digest}":
         raise ValueError("the payload does not match its digest")
-    page_id, refers_to = (headers.get(name) for name in ("warc-page-id", "warc-refers-to-page-id"))
     return {
-        "page_id": page_id and int(page_id),
+        "page_id": _number(headers.get("warc-page-id")),
         "url": headers.get("warc-target-uri"),
         "record_type": headers["warc-type"],
-        "refers_to": refers_to and int(refers_to),
-        "payload_bytes": int(http["content-length"]) if is_revisit else len(payload),
+        "refers_to": _number(headers.get("warc-refers-to-page-id")),
+        "payload_bytes": size,
         "payload_digest": digest,
-        "payload": None if is_revisit else payload,
+        "payload": payload,
     }
 
 
+def _number(header: str | None) -> int | None:
+    return int(header) if header else None
+
+
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     head, _, body = message.partition(BLANK_LINE)
-    fields = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip(" ") for name, _, value in fields}, body

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from plaudit.llm import queries
+from plaudit.llm.__main__ import main
 from tests.llm.odd_texts import ODD_TEXTS
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -34,3 +35,8 @@ def test_odd_and_empty_tables_pass(spark, frame, tmp_path, texts, survivors):
     frame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").collect()
     assert sorted(row.doc_id for row in first_pieces) == sorted(survivors)
+
+
+def test_the_command_line_writes_a_querys_result(spark, samples, sample_texts, output):
+    main(["license_labels", "--input", str(samples / "sf0.001"), "--output", str(output)])
+    assert spark.read.parquet(str(output)).count() == len(sample_texts)
