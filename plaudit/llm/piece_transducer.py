@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from plaudit.llm.scaling import PerWorker
-from plaudit.llm.texts import bounds_of, byte_strings, flat_bytes, in_slices
+from plaudit.llm.texts import bounds_of, byte_strings, flat_bytes, in_slices, struct_of
 from plaudit.llm.word_cache import ENCODING_SLICE_BYTES, WordCache
 
 MAX_REMEMBERED_PAIRS = 200_000
@@ -58,6 +58,19 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
+def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """:func:`encode_pieces` and then :func:`decode_pieces` in one pass; chained, they would encode each text twice."""
+    encoder, decoder = (_per_worker(docs, compiled, model_file) for compiled in (Encoder, Decoder))
+
+    @F.arrow_udf("ids array<int>, text string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = in_slices(encoder.get().encode, texts, ENCODING_SLICE_BYTES)
+        return struct_of(ids=ids, text=in_slices(decoder.get().decode, ids))
+
+    both = docs.withColumn("decoded", round_trip(F.make_valid_utf8("text")))
+    return both.withColumn("ids", F.col("decoded.ids")).withColumn("decoded", F.col("decoded.text"))
+
+
 class Encoder:
     """The compiled transducers. Texts are cut wherever no piece can span, and each distinct part is searched once."""
 

@@ -99,8 +99,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives the text back."""
     model_file = _tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = piece_transducer.encode_pieces(spread(read(spark, data_dir, "documents")), model_file)
-    decoded = piece_transducer.decode_pieces(encoded, model_file)
+    decoded = piece_transducer.encode_and_decode(spread(read(spark, data_dir, "documents")), model_file)
     return decoded.selectExpr("doc_id", "ids", "size(ids) AS n_ids", "decoded = coalesce(text, '') AS round_trip")
 
 

@@ -78,7 +78,9 @@ def test_the_query_round_trips_odd_rows(spark, frame, tokenizer_dir, tmp_path):
     assert all(row.round_trip and row.n_ids == len(row.ids) for row in found)
 
 
-def test_no_documents_give_no_rows(frame, tokenizer_dir):
-    model_file = tokenizer_dir / queries.PIECE_MODEL
-    encoded = piece_transducer.encode_pieces(frame([], DOCS), model_file)
-    assert piece_transducer.decode_pieces(encoded, model_file).collect() == []
+@pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "empty"])
+def test_encoding_and_decoding_apart_equal_the_single_pass(frame, tokenizer_dir, texts):
+    docs, model_file = frame(enumerate(texts), DOCS, clashing="ids decoded"), tokenizer_dir / queries.PIECE_MODEL
+    apart = piece_transducer.decode_pieces(piece_transducer.encode_pieces(docs, model_file), model_file).collect()
+    assert sorted(apart) == sorted(piece_transducer.encode_and_decode(docs, model_file).collect())
+    assert [row.decoded for row in sorted(apart)] == [text or "" for text in texts]
