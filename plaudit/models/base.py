@@ -33,10 +33,10 @@ def count_classes(train: DataFrame) -> dict[str, int]:
     return sizes
 
 
-def training_tasks(spark: SparkSession, n_rows: int) -> int:
+def training_tasks(spark: SparkSession, n_rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
     """The number of partitions for data that a learner passes over many times."""
     cores = spark.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), n_rows // MAX_ROWS_PER_TASK)
+    return max(min(cores, math.ceil(n_rows / min_rows)), n_rows // MAX_ROWS_PER_TASK)
 
 
 @dataclass
