@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 
 from plaudit.llm.texts import byte_strings, flat_bytes
 
-# The remembered words are searched once for each slice, which larger slices make cheaper.
-ENCODING_SLICE_BYTES = 6 * 1024 * 1024
+# The remembered words are searched once for each slice, so larger slices save time but cost memory.
+ENCODING_SLICE_BYTES = 3 * 1024 * 1024
 MAX_CACHE_BYTES = 64 * 1024 * 1024
 WORDS_PER_CALL = 2000
 ID_LISTS = pa.list_(pa.int32())
@@ -32,6 +32,7 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
+        pa.default_memory_pool().release_unused()  # Growing the cache leaves its earlier copy with the allocator.
         data, text_bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-2] = self._may_cut(data[:-2], data[1:-1], data[2:])
