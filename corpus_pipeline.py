@@ -18,10 +18,10 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the lines that many sources share and bring ``n_chars`` up to date. Every document stays."""
+    """Delete the lines that many sources share from all but their first document, and update ``n_chars``."""
     given = F.struct("*").alias("given")
     wrapped = docs.select("doc_id", "text", "source", given).withColumn("given", F.col("given").dropFields("text"))
-    cleaned = boilerplate.remove_boilerplate(wrapped)
+    cleaned = boilerplate.remove_boilerplate(wrapped, keep_first=True)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("given.n_chars"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
     return cleaned.select(*(changed.get(name, F.col("given")[name]).alias(name) for name in docs.columns))

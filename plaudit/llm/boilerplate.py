@@ -22,10 +22,17 @@ PADDING = " \t\r\x0b\x0c\xa0"
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: Column | str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    site: Column | str = "source",
+    min_sites: int = MIN_SITES,
+    keep_first: bool = False,
+    sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Delete from the ``text`` of ``(doc_id, text)`` every line that occurs on at least ``min_sites`` sites.
 
+    With ``keep_first``, such a line stays in the document with the least id, so that an article which many sites
+    reprint is not lost altogether.
+
     Lines end at line feeds and are compared without their padding. Blank lines stay, and so does every row, with
     ``n_lines`` and ``n_removed`` added. A null text stays null and has no lines; a text of boilerplate alone becomes
     empty. Null sites count as one site, and repeated rows or ids add no spread. Other columns are kept, unless they
@@ -36,6 +43,8 @@ def remove_boilerplate(
     unpadded = F.btrim("line", F.lit(PADDING))
     sightings = stored(lines.where(unpadded != "").select("key", "site", "place", F.xxhash64(unpadded).alias("term")))
     hits = join_vocabulary(sightings, widespread_lines(sightings, min_sites, sketch_bits))
+    if keep_first:
+        hits = hits.where("NOT key.doc_id <=> first_id")
     unwanted = checkpoint(hits.groupBy("key").agg(F.collect_set("place").alias("unwanted")))
 
     joined = docs.select(row_key(), F.struct("*").alias("row")).join(unwanted, "key", "left")
@@ -52,19 +61,17 @@ def remove_boilerplate(
 
 
 def widespread_lines(sightings: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """From stored sightings of a line hash, ``term``, on a ``site``: ``term`` and ``n_seen`` of the widespread ones."""
+    """From stored sightings of a line hash, ``term``: the widespread ones with ``n_seen`` and ``first_id``."""
+    figures = F.count("*").alias("n_seen"), F.min("key.doc_id").alias("first_id")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
     doubt = math.ceil(min_sites * DOUBT_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
-    spread = sightings.groupBy("term").agg(F.count("*").alias("n_seen"), estimate.alias("estimate"))
+    spread = sightings.groupBy("term").agg(*figures, estimate.alias("estimate"))
     possible = checkpoint(spread.where((F.col("n_seen") >= min_sites) & (F.col("estimate") >= min_sites - doubt)))
     is_certain = F.col("estimate") > min_sites + doubt
-    counted = (
-        join_vocabulary(sightings, possible.where(~is_certain))
-        .groupBy("term")
-        .agg(F.count("*").alias("n_seen"), F.count_distinct("site").alias("n_sites"))
-    )
-    confirmed = counted.where(F.col("n_sites") >= min_sites).select("term", "n_seen")
-    return checkpoint(possible.where(is_certain).select("term", "n_seen").unionByName(confirmed))
+    doubtful = join_vocabulary(sightings, possible.where(~is_certain).select("term", "n_seen"))
+    counted = doubtful.groupBy("term").agg(*figures, F.count_distinct("site").alias("n_sites"))
+    confirmed = counted.where(F.col("n_sites") >= min_sites).drop("n_sites")
+    return checkpoint(possible.where(is_certain).drop("estimate").unionByName(confirmed))
 
 
 def _lines(text: str) -> Column:

@@ -46,6 +46,13 @@ def test_spread_decides_and_not_frequency(frame, either_join):
     assert cleaned.first()["kept"] == "extra"
 
 
+@pytest.mark.parametrize("n_sites", [3, 9], ids=["counted", "estimated"])
+def test_a_reprinted_article_can_stay_in_its_first_document(frame, n_sites):
+    rows = [(doc_id or None, "headline\nstory", str(doc_id)) for doc_id in range(n_sites)]
+    cleaned = boilerplate.remove_boilerplate(frame(rows, DOCS), min_sites=3, keep_first=True)
+    assert {row.doc_id: row.text for row in cleaned.collect() if row.text} == {1: "headline\nstory"}
+
+
 def test_a_long_text_of_shared_lines_keeps_only_its_own(frame):
     shared = "\n".join(map(str, range(100_000)))
     rows = [(site, f"first {site}\n{shared}\nlast {site}", str(site)) for site in range(2)]

@@ -1,5 +1,7 @@
 """The four stages together."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -10,6 +12,10 @@ from tests.llm.odd_texts import ODD_TEXTS
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+def lines_of(docs: dict) -> list[str]:
+    return [line for row in docs.values() for line in set(row.text.split("\n")) if line]
+
+
 def test_each_stages_decisions_take_effect(spark, samples, output):
     folder = str(samples / "sf0.01")
     packed = corpus_pipeline.run(spark, folder, str(output)).collect()
@@ -21,6 +27,9 @@ def test_each_stages_decisions_take_effect(spark, samples, output):
     rejected = {row.doc_id for row in queries.toxicity_scores(spark, folder).where("predicted = 1").collect()}
     assert 50 < len(rejected) < 200 and civil == {key: row for key, row in given.items() if key not in rejected}
     assert trimmed.keys() == civil.keys() and sum(trimmed[key] != civil[key] for key in civil) > 100
+    lines_before, lines_after = (Counter(lines_of(stage)) for stage in (civil, trimmed))
+    [(commonest, n_documents)] = lines_before.most_common(1)
+    assert lines_after.keys() == lines_before.keys() and lines_after[commonest] == 1 < n_documents
     assert all(row.n_chars == len(row.text) for row in trimmed.values())
     assert unique.items() < trimmed.items() and len({row.text for row in unique.values()}) == len(unique) > 700
     assert {row.doc_id for row in packed} == unique.keys()
