@@ -15,6 +15,8 @@ from plaudit.operators.lookups import replace_corpus_words
 # A word's keys grow with the square of its length. Cutting them from this many characters bounds that for freak
 # words and loses no match: words within two edits have heads that share a key, and whole words are then compared.
 KEY_LENGTH = 24
+# All very short words share the empty and the one-letter keys, so each of those is dealt over up to this many tasks.
+MAX_SALTS = 64
 
 
 def word_occurrences(reviews: DataFrame) -> DataFrame:
@@ -33,18 +35,24 @@ def longest_term(dictionary: DataFrame) -> int:
     return dictionary.agg(F.max(F.length("term"))).first()[0] or 0
 
 
-def with_deletion_keys(words: DataFrame, column: str) -> DataFrame:
+def with_deletion_keys(words: DataFrame, column: str, salts: str = "array(0)") -> DataFrame:
     """Repeat each row for each ``key``: the hash of its word with up to two characters deleted.
 
-    Two words within two edits of each other always share a key, so an equi-join finds every such pair.
+    Two words within two edits of each other always share a key, so an equi-join finds every such pair. A character
+    is never deleted just before an equal one that stays, so each of a word's keys comes once. What is left with at
+    most one character gets a key for each of the ``salts``, an SQL array.
     """
     return (
         fan_out(words, column)
         .withColumn("whole", F.substring(column, 1, KEY_LENGTH))
         .selectExpr("*", "explode(sequence(0, length(whole))) AS later")
+        .where("later = 0 OR substr(whole, later, 1) <> substr(whole, later + 1, 1)")
         .selectExpr("*", "left(whole, later - 1) || substr(whole, later + 1) AS shorter")
         .selectExpr("*", "explode(sequence(0, greatest(later - 1, 0))) AS earlier")
-        .selectExpr(*words.columns, "xxhash64(left(shorter, earlier - 1) || substr(shorter, earlier + 1)) AS key")
+        .where("earlier = 0 OR substr(shorter, earlier, 1) <> substr(shorter, earlier + 1, 1)")
+        .selectExpr("*", "left(shorter, earlier - 1) || substr(shorter, earlier + 1) AS rest")
+        .selectExpr("*", f"explode(if(length(rest) > 1, array(0), {salts})) AS salt")
+        .selectExpr(*words.columns, "xxhash64(rest, salt) AS key")
     )
 
 
@@ -55,10 +63,11 @@ def closest_terms(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     handful of terms that share a deletion key with it, never against the whole dictionary.
     """
     within_reach = words.select("word").where(F.length("word") <= longest_term(dictionary) + MAX_EDITS)
+    n_salts = min(MAX_SALTS, words.sparkSession.sparkContext.defaultParallelism)
     preference = F.struct("distance", F.negative("frequency").alias("rarity"), "term", "frequency")
     return (
-        with_deletion_keys(within_reach, "word")
-        .join(with_deletion_keys(dictionary, "term").hint("shuffle_hash"), "key")
+        with_deletion_keys(within_reach, "word", salts=f"array(pmod(hash(word), {n_salts}))")
+        .join(with_deletion_keys(dictionary, "term", salts=f"sequence(0, {n_salts - 1})").hint("shuffle_hash"), "key")
         .withColumn("distance", computed_once(edit_distance(F.col("word"), F.col("term"))))
         .where(F.isnotnull("distance"))
         .groupBy("word")

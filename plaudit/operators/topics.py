@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.cluster import broadcast_if_small
 from plaudit.functions.text import WORD_CHARACTER, trim, words_and_symbols
 from plaudit.functions.topics import GENERAL, subject_tag, topics_in
+from plaudit.operators.lookups import join_skewed
 
 
 def with_subject_tag(reviews: DataFrame) -> DataFrame:
@@ -26,10 +26,9 @@ def match_topic_rules(reviews: DataFrame, rules: DataFrame) -> DataFrame:
     """
     first_tokens = F.array_distinct(words_and_symbols("lowered"))
     matches = F.col("is_one_word") | F.regexp_like("lowered", "pattern")
+    lowered = reviews.select("review_id", F.lower("text").alias("lowered"))
     hits = (
-        reviews.select("review_id", F.lower("text").alias("lowered"))
-        .withColumn("first_token", F.explode(first_tokens))
-        .join(broadcast_if_small(_keywords(rules)), "first_token")
+        join_skewed(lowered.withColumn("first_token", F.explode(first_tokens)), _keywords(rules), ["first_token"])
         .where(matches)
         .groupBy("review_id", "topic")
         .agg(F.count("*").cast("int").alias("keywords_hit"), F.min("rule_no").alias("first_rule_no"))

@@ -6,9 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from plaudit.functions import text_sql
-from plaudit.operators import lexical, lookups, splits
+from plaudit.operators import lexical, lookups, spelling, splits
 from plaudit.operators.embedding import Embedder
-from plaudit.plans import evaluation, evaluation_sql, features, features_sql, intake, training, training_sql
+from plaudit.plans import (
+    cleaning,
+    cleaning_sql,
+    evaluation,
+    evaluation_sql,
+    features,
+    features_sql,
+    intake,
+    training,
+    training_sql,
+)
 from plaudit.plans.inputs import Inputs
 from tests.support import assert_same_rows, plan_of, rows_of, run_sql, values_of
 
@@ -57,6 +67,21 @@ def test_neither_a_hot_word_nor_the_ends_of_texts_gather_in_one_task(spark, limi
     assert values_of(scored, "score") == values_of(rewritten, "n_changed") == [2] * 5_000 + [1] * 3_000
 
 
+def test_each_deletion_key_comes_once_and_the_shortest_are_salted(spark):
+    def n_keys(word: str, *salts: str) -> int:
+        keys = values_of(spelling.with_deletion_keys(spark.sql(f"SELECT '{word}' AS word"), "word", *salts), "key")
+        assert len(keys) == len(set(keys))
+        return len(keys)
+
+    assert [n_keys(word) for word in ("abcd", "aaaa", "abab", "ab")] == [11, 3, 9, 4]
+    assert [n_keys(word, "array(0, 1, 2)") for word in ("abcd", "ab")] == [11, 10]
+
+
+def test_many_topic_rules_change_nothing(spark, awkward, limit_broadcasts):
+    limit_broadcasts(4_000)
+    assert_same_rows(cleaning.tag_topics_by_rules(spark, str(awkward)), run_sql(cleaning_sql.TOPICS_BY_RULES, awkward))
+
+
 def test_a_look_up_pushes_the_ranges_of_its_keys_into_the_scan(spark, awkward, capsys):
     keys = spark.range(3).selectExpr("array(7, 9, 900000)[id] AS review_id")
     nearby = lookups.near_keys(keys, "review_id")
