@@ -1,21 +1,22 @@
 """Toxic passages as maximum-scoring segments of word log-odds.
 
-1. The log-odds of toxic against clean text come from labelled documents, under Dirichlet priors. A word scores the
-   higher of its own and its stem's, so rare inflections count too. Words that are not clearly toxic are pooled and
-   share one log-odds slightly below zero.
+1. The log-odds of toxic against clean text come from labelled documents, under a chain of Dirichlet priors (MacKay
+   and Peto, 1995): a word's prior is centred on its stem, and a stem's on the next shorter one. So a rare or unseen
+   inflection scores like its family, while a common harmless word overrules a toxic stem. Words that are not clearly
+   toxic are pooled and share one log-odds slightly below zero.
 2. One linear scan finds all maximal segments of a text (Ruzzo and Tompa, 1999), so a short outburst in a long text
    is not averaged away.
 3. Segment scores of clean text follow an extreme-value law (Karlin and Altschul, 1990): n words hold about
    K n exp(-lambda s) segments of score s or more. That number is a segment's E-value.
 4. A document's evidence is the sum of ln(1 + 1/E) over its segments, which a sigmoid turns into a probability.
 
-The law and the sigmoid are fitted on the labelled documents, each scored as if it had been left out of the counts.
+The law and the sigmoid are fitted on the labelled documents, scored with each word's own sighting left out.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,23 +27,27 @@ from pyspark.sql import functions as F
 
 from plaudit.cluster import checkpoint
 from plaudit.functions.evaluation import computed_once
-from plaudit.llm.scaling import drawn_by_hash, stored
+from plaudit.llm.scaling import drawn_by_hash, look_up, stored
 from plaudit.llm.texts import AT_PUNCTUATION, Words, find_words, in_slices, lists_by_text, slices, struct_of
 
 MAX_EXAMPLES = 100_000
 MAX_TERMS = 100_000
-STEM_CHARACTERS = 4
-# Pseudo-documents for each word, shared between the two classes by their size.
-PRIOR_COUNT = 2.0
-# A clearly toxic word is about seven times likelier in toxic text, and passes a likelihood-ratio test at 0.1 %.
+STEM_LENGTHS = (3, 5, 7)
+# A clearly toxic word is about seven times likelier in toxic text, and no word is taken to be certain.
 MIN_LOG_ODDS = 2.0
-MIN_LIKELIHOOD_RATIO = 10.83
+MAX_TOXIC_SHARE = 0.999
+# Each term is weighed three times, leaving out so many toxic and clean sightings.
+LEFT_OUT = {"log_odds": (0, 0), "less_one_toxic": (1, 0), "less_one_clean": (0, 1)}
 MAX_E_VALUE = 0.05
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Plain numbers only, so it can be stored as JSON. The default model scores everything zero."""
+    """Plain numbers only, so it can be stored as JSON. The default model scores everything zero.
+
+    ``log_odds`` lists words, and stems written like ``5:grumb``. A word takes its most specific entry, and the
+    background if that is zero or if it has none.
+    """
 
     log_odds: dict[str, float] = field(default_factory=dict)
     background: float = -1.0
@@ -66,33 +71,33 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``(doc_id, text)`` and ``(doc_id, toxic)``, of which at most ``max_examples`` are drawn by hash.
 
-    The model holds the clearly toxic words and stems, the commonest ``max_terms`` if there are more. Null ids, texts
-    and labels teach nothing. Repeated ids and equal texts count once, as toxic if any of their labels says so. A word
-    counts once in a document. Without both classes, or a clearly toxic word, the model is the default.
+    The model holds the clearly toxic words and stems and the exceptions to those stems, the commonest ``max_terms`` if
+    there are more. Null ids, texts and labels teach nothing. Repeated ids and equal texts count once, as toxic if any
+    of their labels says so. A word counts once in a document, and a stem once for each of its words. Without both
+    classes, or a clearly toxic word, the model is the default.
     """
     examples = stored(_examples(docs, labels, max_examples))
-    by_term = examples.mapInArrow(_count_terms, "term string, n_toxic long, n_clean long").groupBy("term")
-    counts = checkpoint(by_term.agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean")))
-    all_toxic, all_clean = counts.agg(F.sum("n_toxic"), F.sum("n_clean")).first()
+    counts = checkpoint(_summed(examples.mapInArrow(_count_words, "word string, n_toxic long, n_clean long"), "word"))
+    all_toxic, all_clean = _summed(counts).first()
     if not all_toxic or not all_clean:
         return ToxicityModel()
     terms = _weigh_terms(counts, all_toxic / (all_toxic + all_clean), max_terms).collect()
-    toxic_terms = [term for term in terms if term.log_odds]
-    if not toxic_terms:
+    toxic_words = [term for term in terms if term.log_odds and term.is_word]
+    if not toxic_words:
         return ToxicityModel()
-    other_toxic = 1 - sum(term.n_toxic for term in toxic_terms) / (all_toxic + PRIOR_COUNT)
-    other_clean = 1 - sum(term.n_clean for term in toxic_terms) / (all_clean + PRIOR_COUNT)
+    other_toxic = 1 - sum(word.n_toxic for word in toxic_words) / (all_toxic + 1)
+    other_clean = 1 - sum(word.n_clean for word in toxic_words) / (all_clean + 1)
     background = math.log(other_toxic / other_clean)
 
     def left_out(is_toxic: bool, weight: str) -> DataFrame:
-        scan = _scan(docs.sparkSession, {term.term: term[weight] for term in terms if term[weight]}, background)
+        scan = _scan(docs.sparkSession, {term.term: term[weight] for term in terms}, background)
         return examples.where(F.col("is_toxic") == is_toxic).select("is_toxic", scan.alias("scan"))
 
     scans = checkpoint(left_out(True, "less_one_toxic").unionByName(left_out(False, "less_one_clean")))
     decay, log_rate = _fit_extreme_values(scans.where(~F.col("is_toxic")))
     levels = scans.groupBy(F.round(_evidence(F.col("scan"), decay, log_rate), 2), "is_toxic").count()
     slope, intercept = _fit_sigmoid(*np.array(sorted(levels.collect()), float).T)
-    log_odds = {term.term: term.log_odds for term in toxic_terms}
+    log_odds = {term.term: term.log_odds for term in terms}
     return ToxicityModel(log_odds, background, decay, log_rate, slope, intercept)
 
 
@@ -159,45 +164,62 @@ def _words(texts: pa.Array) -> Words:
     return find_words(plain, AT_PUNCTUATION)
 
 
-def _terms(words: Words) -> tuple[np.ndarray, list[pa.Array]]:
-    """Each word's code, and by code the two terms that it counts under: itself and its starred stem."""
+def _coded(words: Words) -> tuple[np.ndarray, pa.Array]:
+    """Each word's code, and the distinct words by code."""
     coded = words.spelled().dictionary_encode()
-    whole = coded.dictionary.cast(pa.string())
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, STEM_CHARACTERS), "*", "")
-    return coded.indices.to_numpy(), [whole, stems]
+    return coded.indices.to_numpy(), coded.dictionary.cast(pa.string())
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
             words, is_toxic = _words(batch["text"][rows]), batch["is_toxic"][rows].to_numpy(zero_copy_only=False)
-            codes, forms = _terms(words)
+            codes, distinct = _coded(words)
             texts = np.repeat(np.arange(len(is_toxic)), np.diff(words.firsts))
-            for terms in (form.dictionary_encode() for form in forms):
-                pairs = np.sort(terms.indices.to_numpy().astype(np.int64)[codes] * len(is_toxic) + texts)
-                term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(is_toxic))
-                counts = np.bincount(2 * term + is_toxic[text], minlength=2 * len(terms.dictionary))
-                yield pa.record_batch({"term": terms.dictionary, "n_toxic": counts[1::2], "n_clean": counts[::2]})
+            pairs = np.sort(codes.astype(np.int64) * len(is_toxic) + texts)
+            word, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(is_toxic))
+            counts = np.bincount(2 * word + is_toxic[text], minlength=2 * len(distinct))
+            yield pa.record_batch({"word": distinct, "n_toxic": counts[1::2], "n_clean": counts[::2]})
 
 
-def _weigh_terms(counts: DataFrame, toxic_share: float, max_terms: int) -> DataFrame:
-    """The log-odds of clearly toxic words: from all examples, and with one toxic or one clean example left out."""
+def _summed(counts: DataFrame, *by: Column | str) -> DataFrame:
+    return counts.groupBy(*by).agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
 
-    def log_odds(n_toxic: Column, n_clean: Column) -> Column:
-        classes = [(n_toxic, toxic_share), (n_clean, 1 - toxic_share)]
-        toxic, clean = (F.log(count / share + PRIOR_COUNT) for count, share in classes)
-        surplus = (F.when(count > 0, count * F.log(count / share / (n_toxic + n_clean))) for count, share in classes)
-        is_significant = 2 * sum(map(F.zeroifnull, surplus)) >= MIN_LIKELIHOOD_RATIO
-        return F.when(is_significant & (toxic - clean >= MIN_LOG_ODDS), toxic - clean)
 
-    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
-    weights = {
-        "log_odds": log_odds(n_toxic, n_clean),
-        "less_one_toxic": log_odds(F.greatest(n_toxic - 1, F.lit(0)), n_clean),
-        "less_one_clean": log_odds(n_toxic, F.greatest(n_clean - 1, F.lit(0))),
-    }
-    weighed = counts.withColumns(weights).where(F.col("less_one_clean").isNotNull())
-    return weighed.orderBy(F.desc("n_toxic"), "term").limit(max_terms)
+def _weigh_terms(counts: DataFrame, toxic_share: float, max_terms: int) -> DataFrame:
+    """The log-odds of clearly toxic stems and words, and zero for the others that come directly under such a stem.
+
+    Level by level, each term's share of toxic sightings is drawn towards its stem's. The prior is worth about one
+    sighting in the rarer class, so that a single sighting proves nothing however rare toxic text is.
+    """
+    prior_count = 1 / (toxic_share * (1 - toxic_share))
+
+    def posterior(weight: str) -> Column:
+        sightings = zip(("n_toxic", "n_clean"), LEFT_OUT[weight])
+        toxic, clean = (F.greatest(F.col(count) - left_out, F.lit(0)) for count, left_out in sightings)
+        return ((toxic + prior_count * F.col("prior")[weight]) / (toxic + clean + prior_count)).alias(weight)
+
+    def log_odds(share: Column) -> Column:
+        bounded = F.least(share, F.lit(MAX_TOXIC_SHARE))
+        odds = F.log(bounded / (1 - bounded) * ((1 - toxic_share) / toxic_share))
+        return F.when(odds >= MIN_LOG_ODDS, odds).otherwise(0.0)
+
+    levels: list[DataFrame] = []
+    for shorter, length in zip((None, *STEM_LENGTHS), (*STEM_LENGTHS, None)):
+        level = _summed(counts, F.substring("word", 1, length).alias("word")) if length else counts
+        if shorter:
+            stems = levels[-1].selectExpr("word AS stem", "share AS prior")
+            level = look_up(level.withColumn("stem", F.substring("word", 1, shorter)), stems, "stem", spread_by="word")
+        else:
+            level = level.withColumn("prior", F.struct(*(F.lit(toxic_share).alias(weight) for weight in LEFT_OUT)))
+        term = F.concat(F.lit(f"{length}:" if length else ""), "word")
+        added = {"term": term, "is_word": F.lit(not length), "share": F.struct(*map(posterior, LEFT_OUT))}
+        level = level.drop("stem").withColumns(added)
+        levels.append(stored(level) if length else level)
+    matters = log_odds(F.greatest("share.less_one_clean", "prior.less_one_clean")) > 0
+    listed = reduce(DataFrame.unionByName, levels).where(matters)
+    weighed = listed.withColumns({weight: log_odds(F.col("share")[weight]) for weight in LEFT_OUT})
+    return weighed.drop("word", "prior", "share").orderBy(F.expr("n_toxic + n_clean").desc(), "term").limit(max_terms)
 
 
 def _scan(spark: SparkSession, log_odds: dict[str, float], background: float) -> Column:
@@ -213,8 +235,10 @@ def _scan(spark: SparkSession, log_odds: dict[str, float], background: float) ->
 
 def _scan_texts(terms: pa.Array, log_odds: pa.Array, background: float, texts: pa.Array) -> pa.Array:
     words = _words(texts)
-    codes, forms = _terms(words)
-    weights = np.maximum(*(log_odds.take(pc.index_in(form, terms)).fill_null(0).to_numpy() for form in forms))[codes]
+    codes, distinct = _coded(words)
+    stems = (pc.binary_join_element_wise(str(n), pc.utf8_slice_codeunits(distinct, 0, n), ":") for n in STEM_LENGTHS)
+    most_specific = pc.coalesce(*(pc.index_in(form, terms) for form in reversed([*stems, distinct])))
+    weights = log_odds.take(most_specific).fill_null(0).to_numpy()[codes]
     hits = np.flatnonzero(weights)
     rows = []
     for own in np.split(hits, np.flatnonzero(np.diff(words.texts_of(hits))) + 1):

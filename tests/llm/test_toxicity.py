@@ -1,6 +1,7 @@
 """The segment scan against its definition, and the model by held-out accuracy."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,19 @@ def test_every_passage_of_a_long_text_is_found(frame, model):
     assert toxic.score > 0.7 and clean.score < 0.05 and clean.passages == []
 
 
+def test_an_unseen_inflection_follows_its_stem_and_a_common_word_overrules_it(frame):
+    draw, rows = random.Random(5), []
+    for doc_id in range(400):
+        inflections = [f"grumblor{doc_id}{ending}" for ending in "abcdefgh" if doc_id % 8 == 0]
+        words = draw.choices(FILLER, k=30) + inflections + ["grumblorberry"] * (doc_id % 8 == 1)
+        rows.append((doc_id, " ".join(words)))
+    labels = frame([(doc_id, int(doc_id % 8 == 0)) for doc_id in range(400)], LABELS)
+    fitted = toxicity.fit_toxicity(frame(rows, DOCS), labels)
+    asked = frame([(1, "w1 grumblorish w2 grumblest"), (2, "w1 grumblorberry w2 grumblorberry")], DOCS)
+    unseen, harmless = sorted(toxicity.score_toxicity(asked, fitted).collect())
+    assert unseen.score > 0.3 and unseen.passages and harmless.score < 0.05 and not harmless.passages
+
+
 def test_odd_rows_score_lowest_and_survive_the_filter(frame, model):
     rows = [*enumerate(ODD_TEXTS), (None, "w1"), (None, "w1")]
     docs = frame([*rows, (99, " ".join(INSULTS))], DOCS, clashing="score passages scan row")
@@ -74,11 +88,12 @@ def test_examples_are_drawn_by_hash_up_to_the_bound(spark):
     assert drawn_by_hash(rows, "id", 70).collect() == rows.orderBy(F.xxhash64("id")).limit(70).collect()
 
 
-def test_held_out_documents_are_judged_well(spark, samples):
-    folder = str(samples / "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"], ids=["few labels", "many labels"])
+def test_held_out_documents_are_judged_well(spark, samples, scale):
+    folder = str(samples / scale)
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
     judged = held_out.join(queries.read(spark, folder, "labels"), "doc_id")
-    cells = {(row.toxic, row.predicted): row["count"] for row in judged.groupBy("toxic", "predicted").count().collect()}
+    cells = Counter(map(tuple, judged.select("toxic", "predicted").collect()))
     assert cells[1, 1] / (cells[1, 1] + cells[1, 0]) > 0.9 and cells[0, 0] / (cells[0, 0] + cells[0, 1]) > 0.98
 
 
