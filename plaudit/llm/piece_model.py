@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 # Values of the file format.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 SPACE_MARK = "▁"
 
@@ -23,14 +23,14 @@ class PieceModel:
 
     @classmethod
     def parse(cls, model_file: bytes) -> "PieceModel":
-        """Read a unigram or BPE model. One with user-defined or unused pieces, or trailing space marks, is refused."""
+        """Read a unigram or BPE model. One with pieces marked unused, or with trailing space marks, is refused."""
         fields = list(_fields(model_file))
         pieces = [_piece(dict(_fields(value))) for number, value in fields if number == 1]
         trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
         algorithm, marks_trail, marks_spaces = trainer.get(3, UNIGRAM), trainer.get(24), normaliser.get(5, True)
-        other_kinds = {kind for _, _, kind in pieces} - {NORMAL, UNKNOWN, CONTROL, BYTE}
+        other_kinds = {kind for _, _, kind in pieces} - {NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE}
         if algorithm not in (UNIGRAM, BPE) or other_kinds or marks_trail or not marks_spaces:
-            raise ValueError("Only unigram and BPE models with ordinary pieces and leading space marks are supported.")
+            raise ValueError("Only unigram and BPE models with no unused pieces and leading space marks are supported.")
         return cls(
             pieces,
             is_bpe=algorithm == BPE,

@@ -8,10 +8,14 @@ A unigram piece weighs minus its log-probability. A BPE score is a merge rank, a
 pieces than merging does. But a sequence is the result of merging exactly if each two neighbours are (Berglund and van
 der Merwe, 2023). So a BPE state remembers the last piece, and an arc weighs nothing if its piece may follow that one
 and infinitely much if not. The one finite path has the model's own ids.
+
+User-defined pieces, such as chat markers, pass the normaliser unchanged. In a unigram model their arcs are lighter
+than any other. In a BPE model they never merge, so the path is fixed there and searched between them.
 """
 
 import math
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
 
@@ -20,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from plaudit.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 from plaudit.llm.scaling import PerWorker
 from plaudit.llm.texts import bounds_of, byte_strings, flat_bytes, in_slices, struct_of
 from plaudit.llm.word_cache import ENCODING_SLICE_BYTES, WordCache
 
 MAX_REMEMBERED_PAIRS = 200_000
+# What each byte after the first adds to the score of a user-defined unigram piece.
+USER_BYTE_SCORE = 0.1
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -81,19 +87,24 @@ class Encoder:
         [self._unknown_id] = model.ids_of(UNKNOWN).values()
         self._fallback_weight = 0.0 if model.is_bpe else 10 - min(self._scores.values())
         self._may_follow = lru_cache(MAX_REMEMBERED_PAIRS)(self._survives_merging) if model.is_bpe else lambda *_: True
+        self._user_ids = model.ids_of(USER_DEFINED)
+        self._user_piece = re.compile(_longest_of(self._user_ids))
+        self._protected = re.compile(_longest_of(piece.replace(" ", SPACE_MARK) for piece in self._user_ids).encode())
+        scores = self._scores | {piece: USER_BYTE_SCORE * (len(piece.encode()) - 1) for piece in self._user_ids}
         # A state maps characters to states, and None to the piece, output and weight of its arc back to the start.
         self._start: dict = {}
         is_cut = np.ones((256, 256), bool)
         is_cut[:, 0x80:0xC0] = False
-        for spelling, number in model.ids_of(NORMAL).items():
+        for spelling, number in (model.ids_of(NORMAL) | self._user_ids).items():
             state = self._start
             for character in spelling:
                 state = state.setdefault(character, {})
-            state[None] = (spelling, (number,), 0.0 if model.is_bpe else -self._scores[spelling])
+            state[None] = (spelling, (number,), 0.0 if model.is_bpe else -scores[spelling])
             for pair in zip(spelling.encode(), spelling.encode()[1:]):
                 is_cut[pair] = False
+        search = self._path_through_user_pieces if model.is_bpe and self._user_ids else self.shortest_path
         self._cache = WordCache(
-            lambda parts: list(map(self.shortest_path, parts)),
+            lambda parts: list(map(search, parts)),
             lambda before, byte, _: is_cut.ravel()[(before.astype(np.uint16) << 8) | byte],
         )
 
@@ -109,7 +120,8 @@ class Encoder:
 
     def normalise(self, text: str) -> str:
         """The text as the pieces spell it."""
-        mapped = _map_characters(self._model.character_map, text) if self._model.character_map else text
+        character_map = self._model.character_map
+        mapped = _map_characters(character_map, self._protected, text) if character_map else text
         if self._model.squeezes_spaces:
             mapped = re.sub(" +", " ", mapped).lstrip(" ")
         marked = (" " if text and self._model.adds_prefix else "") + mapped.replace(SPACE_MARK, " ")
@@ -134,6 +146,13 @@ class Encoder:
             end -= len(spelling)
         return backwards[::-1]
 
+    def _path_through_user_pieces(self, text: str) -> list[int]:
+        first, *rest = self._user_piece.split(text)
+        ids = self.shortest_path(first)
+        for piece, following in zip(rest[::2], rest[1::2]):
+            ids += [self._user_ids[piece], *self.shortest_path(following)]
+        return ids
+
     def _fallback_arc(self, character: str) -> tuple:
         output = [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._unknown_id]
         return character, output, self._fallback_weight
@@ -151,7 +170,10 @@ class Encoder:
 
 
 class Decoder:
-    """The inverse transducer. It has two states, since the first piece of a text sheds the space that was added."""
+    """The inverse transducer. It has two states, since the first piece of a text sheds the space that was added.
+
+    A model that squeezes spaces stays in the first state until it has written something.
+    """
 
     def __init__(self, model: PieceModel):
         def surface(spelling: str, kind: int) -> bytes:
@@ -163,6 +185,7 @@ class Decoder:
         later = [surface(spelling, kind) for spelling, _, kind in model.pieces]
         first = [surface(spelling.removeprefix(prefix), kind) for spelling, _, kind in model.pieces]
         self._surfaces = pa.array(later + first, pa.large_binary())
+        self._stays_first = np.array([model.squeezes_spaces and not written for written in first])
         self._is_control = np.array([kind == CONTROL for _, _, kind in model.pieces])
         [self._unknown_id] = model.ids_of(UNKNOWN).values()
 
@@ -172,7 +195,12 @@ class Decoder:
         ids = np.where((ids >= 0) & (ids < n_pieces), ids, self._unknown_id)
         controls, bounds = np.flatnonzero(self._is_control[ids]), bounds_of(encoded.value_lengths().fill_null(0))
         ids, bounds = np.delete(ids, controls), bounds - np.searchsorted(controls, bounds)
-        ids[bounds[:-1][np.diff(bounds) > 0]] += n_pieces
+        starts, ends = bounds[:-1], bounds[1:]
+        while (is_open := starts < ends).any():
+            starts, ends = starts[is_open], ends[is_open]
+            stays_first = self._stays_first[ids[starts]]
+            ids[starts] += n_pieces
+            starts, ends = starts[stays_first] + 1, ends[stays_first]
         data, piece_bounds = flat_bytes(self._surfaces.take(ids))
         return pa.array(map(_as_text, byte_strings(data, piece_bounds[bounds]).to_pylist()), pa.string())
 
@@ -190,8 +218,14 @@ def _as_text(data: bytes) -> str:
         return re.sub("[\udc80-\udcff]", "�", data.decode(errors="surrogateescape"))
 
 
-def _map_characters(character_map: bytes, text: str) -> str:
-    """Rewrite by longest match. The map is a double-array trie over bytes, followed by the replacements."""
+def _longest_of(spellings: Iterable[str]) -> str:
+    """A pattern that captures the longest of the spellings that fits, and never matches if there are none."""
+    alternatives = "|".join(map(re.escape, sorted(spellings, key=len, reverse=True)))
+    return f"({alternatives})" if alternatives else "(?!)"
+
+
+def _map_characters(character_map: bytes, protected: re.Pattern[bytes], text: str) -> str:
+    """Rewrite unprotected text by longest match. The map is a double-array trie over bytes, then the replacements."""
     trie_end = 4 + int.from_bytes(character_map[:4], "little")
     units, data, written, start = memoryview(character_map)[4:trie_end].cast("I"), text.encode(), bytearray(), 0
 
@@ -199,6 +233,10 @@ def _map_characters(character_map: bytes, text: str) -> str:
         return state ^ (units[state] >> 10 << (8 if units[state] & 0x200 else 0))
 
     while start < len(data):
+        if kept := protected.match(data, start):
+            written += kept[0]
+            start = kept.end()
+            continue
         state, output, following = 0, data[start : start + 1], start + 1
         for place in range(start, len(data)):
             state = children_of(state) ^ data[place]

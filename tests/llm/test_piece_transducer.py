@@ -8,7 +8,7 @@ import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from plaudit.llm import piece_transducer, queries
-from plaudit.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
+from plaudit.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
 from plaudit.llm.piece_transducer import Decoder, Encoder
 from tests.llm.odd_texts import ODD_TEXTS, random_texts
 
@@ -20,12 +20,13 @@ def field(number: int, value: bytes) -> bytes:
     return bytes([8 * number + 2, len(value)]) + value
 
 
-def hand_made_model(algorithm: int, byte_fallback: bool, extra_kind: int = CONTROL) -> bytes:
+def hand_made_model(algorithm: int, byte_fallback: bool, extra_kind: int = CONTROL, user_pieces=()) -> bytes:
     """A model file with made-up pieces and scores, under the library's Unicode normaliser."""
     draw = random.Random(algorithm)
     spellings = [*"▁abetsn.", "▁t", "th", "he", "the", "▁the", "ab", "be", "abe", "in", "ing", "'s", "▁a", "..", "日a"]
     pieces = [("<unk>", UNKNOWN), ("<s>", extra_kind), *((spelling, NORMAL) for spelling in spellings)]
     pieces += [(f"<0x{byte:02X}>", BYTE) for byte in range(256) if byte_fallback]
+    pieces += [(spelling, USER_DEFINED) for spelling in user_pieces]
     entries = (
         field(1, field(1, name.encode()) + b"\x15" + struct.pack("<f", -draw.randrange(8, 99) / 8) + bytes([24, kind]))
         for name, kind in pieces
@@ -54,9 +55,26 @@ def test_other_kinds_of_model_get_the_librarys_ids(algorithm, byte_fallback):
     assert_agrees_with_the_library(hand_made_model(algorithm, byte_fallback), TEXTS)
 
 
-def test_user_defined_pieces_are_refused():
-    with pytest.raises(ValueError, match="ordinary pieces"):
-        PieceModel.parse(hand_made_model(BPE, True, extra_kind=4))
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_user_defined_pieces_get_the_librarys_ids(algorithm, byte_fallback):
+    # Made-up markers: some overlap each other or ordinary pieces, and some the normaliser would rewrite.
+    markers, draw = ("<turn>", "<turn>>", "><", "hes", "ﬁ", "\n", "\n\n", "▁<end>", "①②"), random.Random(3)
+    parts = [*markers, *"<>①② abethns.", "<end>", "the", "ing"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(2000)]
+    contents = hand_made_model(algorithm, byte_fallback, user_pieces=markers)
+    library, model = SentencePieceProcessor(model_proto=contents), PieceModel.parse(contents)
+    encoded = Encoder(model).encode(pa.array(texts))
+    assert Decoder(model).decode(encoded).to_pylist() == list(map(library.decode, encoded.to_pylist()))
+    # After a marker's inexact score, the library's rounding may settle an exact tie of unigram paths the other way.
+    differing = [pair for pair in zip(encoded.to_pylist(), library.encode(texts, num_threads=1)) if pair[0] != pair[1]]
+    assert len(differing) <= (algorithm == UNIGRAM)
+    assert all(sum(map(library.get_score, ours)) == sum(map(library.get_score, theirs)) for ours, theirs in differing)
+
+
+def test_unused_pieces_are_refused():
+    with pytest.raises(ValueError, match="unused pieces"):
+        PieceModel.parse(hand_made_model(BPE, True, extra_kind=5))
 
 
 def test_any_ids_decode_as_in_the_library(tokenizer_dir):
