@@ -1,8 +1,11 @@
-"""Counting the links within large groups of near copies exactly, without listing them.
+"""Joining large groups of near copies and counting their links exactly, without listing them.
 
 Vectors within half the threshold angle of their group's centre, its core, are all linked with one another by the
 triangle inequality. So a tight group of any size costs one pass. Only the fringe is compared with the group, block by
 block, and only counts leave a task.
+
+The same inequality tells which vectors lie too far from another group's centre to link with any of its members. The
+others are compared with that group block by block as well, and only one link for each pair of groups leaves a task.
 """
 
 import math
@@ -13,17 +16,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.cluster import checkpoint
-from plaudit.llm.scaling import look_up, shuffle_width
+from plaudit.llm.scaling import look_up, shuffle_width, stored
 from plaudit.llm.vectors import cosines, in_block_pairs, padded_matrix
 
 BLOCK_ROWS = 1024
 ROUNDING_MARGIN = 1e-9
+# An angle taken from a cosine near 1 keeps only half of the digits.
+ANGLE_MARGIN = 1e-6
+
+
+def link_crowds(members: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """For stored ``(node, root, embedding)``: one link ``(node, other, cosine)`` for each linked pair of roots."""
+    distinct = checkpoint(members.groupBy("root", "embedding").agg(F.min("node").alias("node")))
+    centres = checkpoint(_centres(distinct))
+    extent = F.max(_angle("embedding", "centre")).alias("radius"), F.ceil(F.count("*") / block_rows).alias("blocks")
+    extents = look_up(distinct, centres, "root", spread_by="node").groupBy("root").agg(*extent)
+    balls = stored(extents.join(centres, "root"))
+    guests = stored(_within_reach(distinct, balls, threshold, block_rows))
+    if not guests.count():
+        return guests.selectExpr("node", "node AS other", "double(NULL) AS cosine")
+
+    sizes = guests.groupBy("host").agg(F.ceil(F.count("*") / block_rows).alias("guest_blocks"))
+    sizes = checkpoint(sizes.join(balls.selectExpr("root AS host", "blocks"), "host"))
+    sides = (guests, distinct.withColumn("host", F.col("root")))
+    sized = (look_up(side, sizes, "host", spread_by="node").where("guest_blocks > 0") for side in sides)
+    cells = in_block_pairs(*sized, F.col("guest_blocks"), F.col("blocks"), "node")
+
+    def closest(cell: pa.Table) -> pa.Table:
+        nodes, roots, is_left = (cell[name].to_numpy() for name in ("node", "root", "is_left"))
+        vectors = padded_matrix(cell["embedding"])
+        similar = cosines(vectors[is_left], vectors[~is_left])
+        best = similar.max(axis=1, initial=-np.inf)
+        linked = np.argsort(-best)[: np.count_nonzero(best >= threshold)]
+        left = linked[np.unique(roots[is_left][linked], return_index=True)[1]]
+        right = np.array([similar[row].argmax() for row in left], np.int64)
+        one, other = np.flatnonzero(is_left)[left], np.flatnonzero(~is_left)[right]
+        columns = [roots[one], roots[other], nodes[one], nodes[other], best[left]]
+        return pa.table(columns, ["root", "host", "node", "other", "cosine"])
+
+    dealt = cells.repartition(shuffle_width(members.sparkSession), "host", "cell").groupBy("host", "cell")
+    found = dealt.applyInArrow(closest, "root long, host long, node long, other long, cosine double")
+    links = found.groupBy("root", "host").agg(F.max(F.struct("cosine", "node", "other")).alias("link"))
+    return links.select("link.node", "link.other", "link.cosine")
 
 
 def count_crowd_links(members: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For stored ``(node, root, embedding)``: rows of ``node`` and ``n`` that sum to its links under the same root."""
-    sums = members.select("root", F.posexplode("embedding")).groupBy("root", "pos").agg(F.sum("col").alias("total"))
-    centres = sums.groupBy("root").agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).total.alias("centre"))
+    centres = _centres(members)
     lengths = F.sqrt(_dot("embedding", "embedding") * _dot("centre", "centre"))
     closeness = F.nanvl(F.try_divide(_dot("embedding", "centre"), lengths), F.lit(0.0))
     is_core = F.coalesce(closeness >= math.sqrt((1 + threshold) / 2) + ROUNDING_MARGIN, F.lit(False)).alias("is_core")
@@ -51,6 +90,45 @@ def count_crowd_links(members: DataFrame, threshold: float, block_rows: int = BL
     return within_core.unionByName(dealt.groupBy("root", "cell").applyInArrow(count, "node long, n long"))
 
 
+def _centres(members: DataFrame) -> DataFrame:
+    sums = members.select("root", F.posexplode("embedding")).groupBy("root", "pos").agg(F.sum("col").alias("total"))
+    return sums.groupBy("root").agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).total.alias("centre"))
+
+
+def _within_reach(members: DataFrame, balls: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Each member once for each lesser root, its ``host``, in whose ball ``(centre, radius)`` it may have a link."""
+    reach = math.acos(max(threshold, -1.0)) + ANGLE_MARGIN
+
+    def compare(cell: pa.Table) -> pa.Table:
+        roots, radii, is_left = (cell[name].to_numpy() for name in ("root", "radius", "is_left"))
+        vectors = padded_matrix(cell["embedding"])
+        is_near = _angles(vectors[is_left], vectors[~is_left]) <= radii[~is_left] + reach
+        guest, host = np.nonzero(is_near & (roots[is_left, None] > roots[~is_left]))
+        guests = cell.select(["node", "root", "embedding"]).take(np.flatnonzero(is_left)[guest])
+        return guests.append_column("host", pa.array(roots[~is_left][host]))
+
+    points = members.selectExpr("node", "root", "cast(embedding AS array<double>) AS embedding", "0D AS radius")
+    sides = points, balls.selectExpr("root AS node", "root", "centre AS embedding", "radius")
+    n_blocks = (F.lit(max(1, math.ceil(side.count() / block_rows))) for side in sides)
+    dealt = in_block_pairs(*sides, *n_blocks, "node").repartition(shuffle_width(members.sparkSession), "cell")
+    return dealt.groupBy("cell").applyInArrow(compare, "node long, root long, embedding array<double>, host long")
+
+
+def _angles(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A centre that is zero or has overflowed is opposite to everything, so its ball holds all directions."""
+    with np.errstate(all="ignore"):
+        return np.nan_to_num(np.arccos(np.clip(cosines(left, right), -1, 1)), nan=math.pi)
+
+
+def _angle(left: str, right: str) -> Column:
+    @F.arrow_udf("double")
+    def angle(ones: pa.Array, others: pa.Array) -> pa.Array:
+        first = padded_matrix(ones, padded_matrix(others).shape[1])
+        return pa.array(_angles(first[:, None], padded_matrix(others, first.shape[1])[:, None]).ravel())
+
+    return angle(left, right)
+
+
 def _dot(left: str, right: str) -> Column:
     products = F.zip_with(left, right, lambda x, y: F.zeroifnull(x.cast("double") * y))
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -5,7 +5,8 @@ then introduces a vector's neighbours to one another. A list that holds nothing
 Passes go on until they find hardly any new link and an audit by brute force shows enough recall.
 
 Lists stop growing at a largest size, so that no group of copies is ever expanded into all its pairs. Vectors that
-saturate even that are crowded, and the links among them are counted exactly in :mod:`plaudit.llm.crowds`.
+saturate even that are crowded. All links among them, listed or not, join components and are counted exactly in
+:mod:`plaudit.llm.crowds`.
 """
 
 import logging
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from plaudit.cluster import checkpoint
 from plaudit.functions.batches import from_matrix
 from plaudit.llm.components import label_components
-from plaudit.llm.crowds import count_crowd_links
+from plaudit.llm.crowds import count_crowd_links, link_crowds
 from plaudit.llm.scaling import drawn_by_hash, shuffle_width, stored
 from plaudit.llm.vectors import cosines, is_finite, padded_matrix
 
@@ -75,12 +76,19 @@ def find_near_duplicates(vectors: DataFrame, settings: Descent = Descent()) -> N
     links = _descend(nodes, truth, settings).where(F.col("cosine") >= settings.threshold)
 
     components = checkpoint(label_components(rows.select("node", "vec_id"), links, "vec_id"))
-    counted = components.join(_link_counts(nodes, links, components, settings), "node", "left")
+    edges, counts = links.select("node", "other", "cosine"), links.where("rank = 1").select("node", "n_links")
+    crowded = checkpoint(_crowded(nodes, links, settings))
+    if crowded.count():
+        bridges = checkpoint(link_crowds(_with_roots(crowded, components), settings.threshold))
+        edges, components = edges.unionByName(bridges), _merged(components, bridges)
+        among_crowded = count_crowd_links(_with_roots(crowded, components), settings.threshold)
+        counts = _link_counts(links, among_crowded, settings)
+    counted = components.join(counts, "node", "left")
     groups = checkpoint(counted.select("vec_id", F.zeroifnull("n_links").alias("n_links"), "component_id", "node"))
     recall = _recall(truth, groups)
     level = logging.INFO if recall >= settings.min_recall else logging.WARNING
     log.log(level, "Audited recall of near-duplicate vectors: %.4f", recall)
-    return NearDuplicates(groups, links.select("node", "other", "cosine"), recall)
+    return NearDuplicates(groups, edges, recall)
 
 
 def _descend(nodes: DataFrame, truth: DataFrame, settings: Descent) -> DataFrame:
@@ -212,14 +220,27 @@ def _progress(graph: DataFrame, truth: DataFrame, settings: Descent) -> tuple[in
     return listed.agg(F.sum("n_links")).first()[0] or 0, _recall(listable, listed)
 
 
-def _link_counts(nodes: DataFrame, links: DataFrame, components: DataFrame, settings: Descent) -> DataFrame:
-    """An uncrowded node lists all its links. A crowded one has those that the uncrowded list, and its crowd's."""
+def _crowded(nodes: DataFrame, links: DataFrame, settings: Descent) -> DataFrame:
+    saturated = links.where("rank = 1").where(F.col("n_links") >= settings.max_list_size)
+    return nodes.join(saturated, "node", "left_semi")
+
+
+def _with_roots(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    return checkpoint(nodes.join(components, "node").select("node", "root", "embedding"))
+
+
+def _merged(components: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The components once those that a bridge joins are one."""
+    if not bridges.count():
+        return components
+    ties = components.selectExpr("node", "root AS other").unionByName(bridges.select("node", "other"))
+    return checkpoint(label_components(components.select("node", "vec_id"), ties, "vec_id"))
+
+
+def _link_counts(links: DataFrame, among_crowded: DataFrame, settings: Descent) -> DataFrame:
+    """An uncrowded node lists all its links. A crowded one has those that the uncrowded list, and its ``n`` others."""
     is_crowded = F.col("n_links") >= settings.max_list_size
     lists = links.where("rank = 1").select("node", "n_links")
-    crowded = lists.where(is_crowded).join(components, "node").join(nodes, "node")
-    crowded = checkpoint(crowded.select("node", "root", "embedding"))
-    if not crowded.count():
-        return lists
     from_outside = links.where(~is_crowded).groupBy(F.col("other").alias("node")).agg(F.count("*").alias("n"))
-    parts = from_outside.join(crowded, "node", "left_semi").unionByName(count_crowd_links(crowded, settings.threshold))
+    parts = from_outside.unionByName(among_crowded).join(lists.where(is_crowded), "node", "left_semi")
     return lists.where(~is_crowded).unionByName(parts.groupBy("node").agg(F.sum("n").alias("n_links")))

@@ -22,6 +22,20 @@ def cluster(draw, size: int, noise: float, centre: np.ndarray | None = None) ->
     return centre / np.linalg.norm(centre) + draw.normal(0, noise / math.sqrt(32), (size, 32))
 
 
+def turned(degrees: float, towards: int = 1) -> np.ndarray:
+    """The first axis, turned by so many degrees towards another."""
+    return math.cos(math.radians(degrees)) * np.eye(32)[0] + math.sin(math.radians(degrees)) * np.eye(32)[towards]
+
+
+def assert_exact(found: nn_descent.NearDuplicates, vectors: np.ndarray) -> None:
+    groups, linked = sorted(found.groups.collect()), true_links(vectors)
+    components = least_reachable(range(len(vectors)), lambda a, b: linked[a, b])
+    totals = len({row.component_id for row in groups}), sum(row.n_links for row in groups)
+    assert totals == (len(set(components)), linked.sum())
+    assert [row.n_links for row in groups] == linked.sum(axis=1).tolist()
+    assert [row.component_id for row in groups] == components
+
+
 def test_pairs_saturated_lists_and_crowds_are_all_found(frame):
     draw = np.random.default_rng(1)
     crowd = cluster(draw, 300, 0.1)
@@ -57,6 +71,25 @@ def test_crowds_with_a_fringe_are_counted_exactly(frame):
     assert [counts.get(node, 0) for node in range(220)] == true_links(vectors).sum(axis=1).tolist()
 
 
+def test_a_single_link_joins_two_crowds(frame):
+    draw = np.random.default_rng(4)
+    groups = [cluster(draw, 500, 0.01, centre=turned(degrees)) for degrees in (0, 45, 90)]
+    vectors = draw.permutation(np.vstack([*groups, *map(turned, (10, 35, 55, 80))]))
+    assert_exact(nn_descent.find_near_duplicates(frame(enumerate(vectors.tolist()), VECTORS)), vectors)
+
+
+def test_each_linked_pair_of_crowds_gets_one_link(frame):
+    draw = np.random.default_rng(5)
+    groups = [cluster(draw, 20, 0.1, centre=turned(degrees)) for degrees in (0, 26, 52, 83, 150)]
+    without_centre = np.array([turned(170), -turned(170)])
+    vectors, roots = np.vstack([*groups, without_centre]), np.arange(102) // 20
+    members = frame(zip(range(102), roots.tolist(), vectors.tolist()), "node long, root long, embedding array<double>")
+    links, linked = crowds.link_crowds(members, 0.9, block_rows=4).collect(), true_links(vectors)
+    expected = {(roots[a], roots[b]) for a, b in np.argwhere(linked) if roots[a] < roots[b]}
+    assert sorted(tuple(sorted(roots[[link.node, link.other]])) for link in links) == sorted(expected)
+    assert len(links) == 4 and all(linked[link.node, link.other] for link in links)
+
+
 def test_the_query_on_odd_rows(spark, frame, tmp_path):
     unusable = list(enumerate([None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan], [math.inf], [math.inf]]))
     at_threshold = [(10, [3.0, 1.0, 0.0]), (11, [3.0, 0.0, 1.0])]
