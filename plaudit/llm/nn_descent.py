@@ -5,8 +5,8 @@ then introduces a vector's neighbours to one another. A list that holds nothing
 Passes go on until they find hardly any new link and an audit by brute force shows enough recall.
 
 Lists stop growing at a largest size, so that no group of copies is ever expanded into all its pairs. Vectors that
-saturate even that are crowded. All links among them, listed or not, join components and are counted exactly in
-:mod:`plaudit.llm.crowds`.
+saturate even that are crowded, and so are those that list a link to one. All links among the crowded, listed or not,
+join components and are counted exactly in :mod:`plaudit.llm.crowds`.
 """
 
 import logging
@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,17 +73,18 @@ def find_near_duplicates(vectors: DataFrame, settings: Descent = Descent()) -> N
     usable_only = vectors.select("vec_id", F.when(is_usable, embedding).alias("embedding"))
     rows = checkpoint(usable_only.withColumn("node", F.monotonically_increasing_id()))
     nodes = rows.where(embedding.isNotNull()).select("node", "embedding")
-    truth = _true_link_counts(nodes, settings)
-    links = _descend(nodes, truth, settings).where(F.col("cosine") >= settings.threshold)
+    audited = nodes.sparkSession.sparkContext.broadcast(drawn_by_hash(nodes, "node", settings.audit_size).toArrow())
+    truth = checkpoint(_audited_links(nodes, audited, settings).selectExpr("node", "n AS n_true"))
+    links = _descend(nodes, audited, truth, settings).where(F.col("cosine") >= settings.threshold)
 
     components = checkpoint(label_components(rows.select("node", "vec_id"), links, "vec_id"))
     edges, counts = links.select("node", "other", "cosine"), links.where("rank = 1").select("node", "n_links")
-    crowded = checkpoint(_crowded(nodes, links, settings))
+    crowded = _crowded(nodes, links, settings)
     if crowded.count():
         bridges = checkpoint(link_crowds(_with_roots(crowded, components), settings.threshold))
         edges, components = edges.unionByName(bridges), _merged(components, bridges)
         among_crowded = count_crowd_links(_with_roots(crowded, components), settings.threshold)
-        counts = _link_counts(links, among_crowded, settings)
+        counts = _link_counts(links, crowded, among_crowded)
     counted = components.join(counts, "node", "left")
     groups = checkpoint(counted.select("vec_id", F.zeroifnull("n_links").alias("n_links"), "component_id", "node"))
     recall = _recall(truth, groups)
@@ -91,18 +93,18 @@ def find_near_duplicates(vectors: DataFrame, settings: Descent = Descent()) -> N
     return NearDuplicates(groups, edges, recall)
 
 
-def _descend(nodes: DataFrame, truth: DataFrame, settings: Descent) -> DataFrame:
+def _descend(nodes: DataFrame, audited: Broadcast, truth: DataFrame, settings: Descent) -> DataFrame:
     """The final lists, one row an entry. While the audit is not met, every pass also draws on new trees."""
     n_leaves = math.ceil(nodes.count() * settings.n_trees / settings.leaf_size)
     n_tasks = max(1, min(n_leaves, shuffle_width(nodes.sparkSession)))
     graph = _best_lists(_meet_in_leaves(nodes, n_tasks, 0, settings), settings)
-    n_links, recall = _progress(graph, truth, settings)
+    n_links, recall = _progress(nodes, graph, audited, truth, settings)
     for number in range(1, settings.max_passes + 1):
         offers = graph.select("node", "other", "cosine").unionByName(_meet_neighbours(nodes, graph, number, settings))
         if recall < settings.min_recall:
             offers = offers.unionByName(_meet_in_leaves(nodes, n_tasks, number, settings))
         graph, n_before = _best_lists(offers, settings), n_links
-        n_links, recall = _progress(graph, truth, settings)
+        n_links, recall = _progress(nodes, graph, audited, truth, settings)
         log.info("Pass %d: %d listed links, recall %.4f", number, n_links, recall)
         if recall >= settings.min_recall and n_links - n_before <= settings.max_gain * n_links:
             break
@@ -186,10 +188,8 @@ def _offers(members: np.ndarray, vectors: np.ndarray, floors: np.ndarray, settin
     return pa.record_batch(columns, ["node", "other", "cosine"])
 
 
-def _true_link_counts(nodes: DataFrame, settings: Descent) -> DataFrame:
-    """``node`` and ``n_true`` of the audited vectors that have links, from one pass over all vectors."""
-    drawn = drawn_by_hash(nodes, "node", settings.audit_size).toArrow()
-    audited = nodes.sparkSession.sparkContext.broadcast(drawn)
+def _audited_links(nodes: DataFrame, audited: Broadcast, settings: Descent) -> DataFrame:
+    """``node`` and ``n``, the number of links that an audited one of the nodes has among them, from one pass."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes, counts = audited.value, np.zeros(len(audited.value), np.int64)
@@ -200,8 +200,8 @@ def _true_link_counts(nodes: DataFrame, settings: Descent) -> DataFrame:
                 counts += (cosines(probed, vectors[start : start + AUDIT_TILE_ROWS]) >= settings.threshold).sum(axis=1)
         yield pa.record_batch({"node": probes["node"].to_numpy()[counts > 0], "n": counts[counts > 0]})
 
-    with_itself = nodes.mapInArrow(count, "node long, n long").groupBy("node").agg((F.sum("n") - 1).alias("n_true"))
-    return checkpoint(with_itself.where("n_true > 0"))
+    with_itself = nodes.mapInArrow(count, "node long, n long").groupBy("node").agg((F.sum("n") - 1).alias("n"))
+    return with_itself.where("n > 0")
 
 
 def _recall(truth: DataFrame, found: DataFrame) -> float:
@@ -213,16 +213,23 @@ def _recall(truth: DataFrame, found: DataFrame) -> float:
     return min((sums[0] or 0) / n_audited, (sums[1] or 0) / n_true)
 
 
-def _progress(graph: DataFrame, truth: DataFrame, settings: Descent) -> tuple[int, float]:
-    """How many links the lists hold, and the recall of those that they have room for."""
-    listed = graph.where("rank = 1").withColumn("n_links", F.least("n_links", F.lit(settings.max_list_size)))
-    listable = truth.withColumn("n_true", F.least("n_true", F.lit(settings.max_list_size)))
-    return listed.agg(F.sum("n_links")).first()[0] or 0, _recall(listable, listed)
+def _progress(
+    nodes: DataFrame, graph: DataFrame, audited: Broadcast, truth: DataFrame, settings: Descent
+) -> tuple[int, float]:
+    """How many links the lists hold, and the recall that the result would have if the descent ended here."""
+    links = graph.where(F.col("cosine") >= settings.threshold)
+    counts, crowded = links.where("rank = 1"), _crowded(nodes, links, settings)
+    if crowded.count():
+        counts = _link_counts(links, crowded, _audited_links(crowded, audited, settings))
+    return links.count(), _recall(truth, counts)
 
 
 def _crowded(nodes: DataFrame, links: DataFrame, settings: Descent) -> DataFrame:
-    saturated = links.where("rank = 1").where(F.col("n_links") >= settings.max_list_size)
-    return nodes.join(saturated, "node", "left_semi")
+    """The nodes whose links fill the largest list, and those that list a link to one of them."""
+    saturated = links.where("rank = 1").where(F.col("n_links") >= settings.max_list_size).select("node")
+    unsaturated = links.where(F.col("n_links") < settings.max_list_size)
+    beside = unsaturated.join(saturated.selectExpr("node AS other"), "other", "left_semi").select("node")
+    return checkpoint(nodes.join(saturated.unionByName(beside), "node", "left_semi"))
 
 
 def _with_roots(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -237,10 +244,10 @@ def _merged(components: DataFrame, bridges: DataFrame) -> DataFrame:
     return checkpoint(label_components(components.select("node", "vec_id"), ties, "vec_id"))
 
 
-def _link_counts(links: DataFrame, among_crowded: DataFrame, settings: Descent) -> DataFrame:
+def _link_counts(links: DataFrame, crowded: DataFrame, among_crowded: DataFrame) -> DataFrame:
     """An uncrowded node lists all its links. A crowded one has those that the uncrowded list, and its ``n`` others."""
-    is_crowded = F.col("n_links") >= settings.max_list_size
-    lists = links.where("rank = 1").select("node", "n_links")
-    from_outside = links.where(~is_crowded).groupBy(F.col("other").alias("node")).agg(F.count("*").alias("n"))
-    parts = from_outside.unionByName(among_crowded).join(lists.where(is_crowded), "node", "left_semi")
-    return lists.where(~is_crowded).unionByName(parts.groupBy("node").agg(F.sum("n").alias("n_links")))
+    outside = links.join(crowded, "node", "left_anti")
+    from_outside = outside.groupBy(F.col("other").alias("node")).agg(F.count("*").alias("n"))
+    parts = from_outside.unionByName(among_crowded).join(crowded, "node", "left_semi")
+    lists = outside.where("rank = 1").select("node", "n_links")
+    return lists.unionByName(parts.groupBy("node").agg(F.sum("n").alias("n_links")))

@@ -1,9 +1,11 @@
 """Near-duplicate vectors against comparing every pair."""
 
+import logging
 import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from plaudit.llm import crowds, nn_descent, queries
 from plaudit.llm.nn_descent import Descent
@@ -90,6 +92,25 @@ def test_each_linked_pair_of_crowds_gets_one_link(frame):
     assert len(links) == 4 and all(linked[link.node, link.other] for link in links)
 
 
+def test_groups_of_copies_link_though_they_share_no_leaf(frame):
+    draw = np.random.default_rng(6)
+    pair = np.array([turned(0), turned(math.degrees(math.acos(0.92)))])
+    originals = np.vstack([pair @ np.linalg.qr(draw.normal(size=(32, 32))).Q for _ in range(8)])
+    vectors = draw.permutation(np.vstack([np.repeat(originals, 150, axis=0), draw.normal(size=(1000, 32))]))
+    rows = frame(enumerate(vectors.tolist()), VECTORS)
+    assert_exact(nn_descent.find_near_duplicates(rows, Descent(n_trees=2, leaf_size=80)), vectors)
+
+
+def test_the_audit_of_a_pass_counts_every_link_that_a_crowd_lacks(frame, caplog):
+    around = [turned(degrees, axis) for degrees in (-23, 23) for axis in range(1, 32)]
+    vectors = np.vstack([[turned(0)] * 300, around, np.random.default_rng(7).normal(size=(1500, 32))])
+    rows = frame(enumerate(vectors.tolist()), VECTORS)
+    with caplog.at_level(logging.INFO, nn_descent.log.name):
+        found = nn_descent.find_near_duplicates(rows, Descent(list_size=2, n_trees=1, leaf_size=80, max_passes=1))
+    [steering] = [record.args[-1] for record in caplog.records if record.msg.startswith("Pass")]
+    assert steering == pytest.approx(found.recall) and found.recall < 1
+
+
 def test_the_query_on_odd_rows(spark, frame, tmp_path):
     unusable = list(enumerate([None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan], [math.inf], [math.inf]]))
     at_threshold = [(10, [3.0, 1.0, 0.0]), (11, [3.0, 0.0, 1.0])]
