@@ -4,12 +4,17 @@ A template is text in SPDX markup. ``<<beginOptional>>...<<endOptional>>`` may b
 ``<<var;name="...";match="...">>`` is replaceable: by any words if its pattern is ``.+`` or ``.*``, or else by one of
 the pattern's literal alternatives, which ``|`` parts. All other words are mandatory and must match exactly. Only
 ASCII punctuation, white space and the case of A-Z never matter.
+
+The pattern ``.{m,n}`` stands for m to n words. A wildcard without an upper bound runs to the nearest place from which
+the rest of its template matches, so that two notices are not joined over the text between them. If no mandatory word
+follows, it runs to the end of the text.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +25,8 @@ from pyspark.sql import functions as F
 from plaudit.llm.license_templates import NAMES, NOTICES
 from plaudit.llm.texts import AT_PUNCTUATION, find_words, in_slices, lists_by_text, struct_of
 
-MAX_REPLACING_WORDS = 20
 # Edge labels besides the numbers of words.
-ANY_WORD, NO_WORD = -1, -2
+ANY_WORDS, NO_WORD = -1, -2
 # Text symbols besides the numbers of words.
 UNLISTED = -3
 SCAN_TYPE = (
@@ -34,7 +38,7 @@ SCAN_TYPE = (
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = NAMES + NOTICES,
-    max_replacing_words: int = MAX_REPLACING_WORDS,
+    max_replacing_words: int | None = None,
 ) -> DataFrame:
     """Match ``(label, markup)`` templates against the whole ``text`` and add the struct ``licenses``.
 
@@ -43,6 +47,8 @@ def scan_licenses(
     ``end`` in characters. Of a template's matches, those within a longer one are left out; different templates may
     overlap. Null and empty texts have no words and coverage 0. Each row is scanned alone, so repeated rows get equal
     results. Other columns are kept, unless called ``licenses``. No rows give no rows.
+
+    If ``max_replacing_words`` is given, it is the upper bound of the wildcards that have none of their own.
     """
     vocabulary: dict[bytes, int] = {}
     automata = [Automaton(markup, vocabulary, max_replacing_words) for _, markup in templates]
@@ -56,11 +62,19 @@ def scan_licenses(
     return docs.withColumn("licenses", match_templates("text"))
 
 
+class Wildcard(NamedTuple):
+    """The least and the greatest number of words that a region stands for."""
+
+    least: int
+    most: int | None
+
+
 class Automaton:
     """A nondeterministic automaton whose edges all lead to higher states. It starts in 0 and accepts in the last."""
 
-    def __init__(self, markup: str, vocabulary: dict[bytes, int], max_replacing_words: int):
+    def __init__(self, markup: str, vocabulary: dict[bytes, int], max_replacing_words: int | None = None):
         self._edges: list[list[tuple[int, int]]] = [[]]
+        self._wildcards: dict[int, Wildcard] = {}
         self._vocabulary = vocabulary
         opened: list[int] = []
         for part in re.split(r"(<<.*?>>)", markup, flags=re.DOTALL):
@@ -74,34 +88,73 @@ class Automaton:
                 raise ValueError(f"Unexpected markup: {part}")
             else:
                 self._chain(self._last, self._labels(part))
-        if opened or self._last in self._reached_by(ANY_WORD, NO_WORD):
+        if opened or self._last in self._reached_by(ANY_WORDS, NO_WORD):
             raise ValueError(f"A template must close its optional regions and have mandatory words: {markup}")
 
     def possible_starts(self, symbols: np.ndarray) -> np.ndarray:
         """The places of the words with which a match can begin."""
         first = {label for state in self._reached_by(NO_WORD) for label, _ in self._edges[state]} - {NO_WORD}
-        return np.flatnonzero(np.isin(symbols, list(first), kind="sort") | (ANY_WORD in first))
+        return np.flatnonzero(np.isin(symbols, list(first), kind="sort") | (ANY_WORDS in first))
 
     def run(self, symbols: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and ends of the maximal matches that begin at one of ``starts`` and stay below its limit.
+        """The starts and ends of the maximal matches that begin at one of ``starts`` and stay below its limit."""
+        ends = self._ends(symbols, 0, starts, limits, self._exits(symbols, starts, limits))
+        reaches_further = np.diff(np.maximum.accumulate(ends), prepend=0) > 0
+        return starts[reaches_further], ends[reaches_further]
+
+    def _ends(self, symbols: np.ndarray, first: int, starts: np.ndarray, limits: np.ndarray, exits: dict) -> np.ndarray:
+        """The furthest place at which each start is accepted from the state ``first``, or 0.
 
         All attempts advance together, state by state. An attempt is the number of its start and its next place.
         """
-        arrived = defaultdict(list, {0: [np.stack([np.arange(len(starts)), starts])]})
-        for state, edges in enumerate(self._edges[:-1]):
+        ends = np.zeros(len(starts), np.int64)
+        arrived = defaultdict(list, {first: [np.stack([np.arange(len(starts)), starts])]})
+        for state, edges in enumerate(self._edges):
             if not arrived[state]:
                 continue
             attempt, place = attempts = _distinct_columns(arrived.pop(state))
-            symbol = np.where(place < limits[attempt], symbols.take(place, mode="clip"), NO_WORD)
-            for label, target in edges:
-                passes = symbol != NO_WORD if label == ANY_WORD else symbol == label
-                moved = attempts if label == NO_WORD else attempts[:, passes] + [[0], [1]]
-                if moved.size:
-                    arrived[target].append(moved)
-        attempt, ends = _distinct_columns(arrived[self._last] or [np.empty((2, 0), np.int64)])
-        order = np.lexsort((-ends, attempt))
-        reaches_further = np.diff(np.maximum.accumulate(ends[order]), prepend=0) > 0
-        return starts[attempt[order][reaches_further]], ends[order][reaches_further]
+            if state == self._last:
+                np.maximum.at(ends, attempt, place)
+            elif state in self._wildcards:
+                np.maximum.at(ends, attempt, self._jump(state, place, limits[attempt], *exits[state]))
+            else:
+                symbol = np.where(place < limits[attempt], symbols.take(place, mode="clip"), NO_WORD)
+                for label, target in edges:
+                    moved = attempts if label == NO_WORD else attempts[:, symbol == label] + [[0], [1]]
+                    if moved.size:
+                        arrived[target].append(moved)
+        return ends
+
+    def _exits(self, symbols: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> dict:
+        """For each wildcard, the keys of the places from which the rest of the template matches, and where it ends.
+
+        A key is a place plus its limit, which keeps the end of one text apart from the beginning of the next.
+        """
+        exits: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        if not self._wildcards:
+            return exits
+        text_limits, earliest = np.unique(limits, return_index=True)
+        lengths = text_limits - starts[earliest] + 1
+        limit = np.repeat(text_limits, lengths)
+        place = limit + np.arange(len(limit)) - np.repeat(np.cumsum(lengths) - 1, lengths)
+        for state in reversed(self._wildcards):
+            ends = self._ends(symbols, state + 1, place, limit, exits)
+            exits[state] = (place + limit)[ends > 0], ends[ends > 0]
+        return exits
+
+    def _jump(self, state: int, place: np.ndarray, limit: np.ndarray, keys: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the attempts that enter a wildcard at ``place`` are accepted, or 0."""
+        least, most = self._wildcards[state]
+        furthest = limit if most is None else np.minimum(place + most, limit)
+        low, high = np.searchsorted(keys, place + least + limit), np.searchsorted(keys, furthest + limit, "right")
+        ends = np.append(ends, 0)
+        if most is not None:
+            reached = np.maximum.reduceat(ends, np.column_stack([low, high]).ravel())[::2]
+        elif self._last in self._reached_by(ANY_WORDS, NO_WORD, origin=state):
+            reached = ends[high - 1]
+        else:
+            reached = ends[low]
+        return np.where(low < high, reached, 0)
 
     @property
     def _last(self) -> int:
@@ -125,15 +178,17 @@ class Automaton:
         for state in states:
             self._edges[state].append((NO_WORD, self._last))
 
-    def _replaceable(self, pattern: str, max_words: int) -> None:
+    def _replaceable(self, pattern: str, max_words: int | None) -> None:
         entry = self._last
-        if wildcard := re.fullmatch(r"\.(?:(\*|\{0,\d*\})|\+|\{\d+,\d*\})", pattern):
-            self._merge(self._chain(entry, [ANY_WORD] * max_words)[0 if wildcard[1] else 1 :])
+        if bounds := re.fullmatch(r"\.\{(\d+)(?:,(\d*))?\}", {".*": ".{0,}", ".+": ".{1,}"}.get(pattern, pattern)):
+            least, most = bounds.groups(default=bounds[1])
+            self._wildcards[entry] = Wildcard(int(least), int(most) if most else max_words)
+            self._chain(entry, [ANY_WORDS])
         else:
             self._merge([self._chain(entry, self._labels(choice))[-1] for choice in pattern.split("|")])
 
-    def _reached_by(self, *labels: int) -> set[int]:
-        reached = {0}
+    def _reached_by(self, *labels: int, origin: int = 0) -> set[int]:
+        reached = {origin}
         for state, edges in enumerate(self._edges):
             reached |= {target for label, target in edges if state in reached and label in labels}
         return reached

@@ -61,6 +61,38 @@ def test_notices_need_their_exact_mandatory_wording(frame):
     assert text[match.start : match.end] == f"Copyright (c) 2031 Zoë Example\n{grant}"
 
 
+def test_long_replaceable_parts_match_and_two_notices_stay_apart(frame):
+    # Made-up holders and file names within public licence wording.
+    notice = (
+        f"Copyright {'Zoë Example, ' * 40}Permission is hereby granted, free of charge, to any person obtaining a "
+        f'copy of {"a file, " * 3000}(the "Software"), to deal in the Software without restriction'
+    )
+    text = f"{notice} {'prose ' * 500}{notice}"
+    alone, twice = scan(frame, [notice, text])
+    assert alone.coverage == 1 and [text[match.start : match.end] for match in twice.matches] == [notice] * 2
+
+
+def test_wildcards_have_only_the_bounds_of_their_template(frame):
+    var = '<<var;name="x";match="{}">>'.format
+    patterns = {
+        f"a {var('.+')} b c": "a.+?bc",
+        f"a {var('.*')} b {var('.{2,}')} c d": "a.*?b.{2,}?cd",
+        f"a {var('.+')} b {var('.{2}')} c": "a.+?b.{2}c",
+        f"b {var('.{3,25}')} d": "b.{3,25}d",
+        f"{var('.{0,5000}')} d d": ".{0,5000}dd",
+        f"c c {var('.*')}": "cc.*",
+    }
+    draw = random.Random(4)
+    strings = ["".join(draw.choices("abcdzz", k=draw.randrange(70))) for _ in range(400)]
+    results = scan(frame, map(" ".join, strings), [(p, markup) for markup, p in patterns.items()])
+    for letters, result in zip(strings, results):
+        expected = set()
+        for pattern in patterns.values():
+            hits = [hit.span() for at in range(len(letters)) if (hit := re.compile(pattern).match(letters, at))]
+            expected |= {(pattern, a, b) for a, b in hits if sum(c <= a and b <= d for c, d in hits) == 1}
+        assert {(m.label, m.first_word, m.first_word + m.n_words) for m in result.matches} == expected
+
+
 @pytest.mark.parametrize(
     "markup", ["", "a <<beginOptional>> b", "a <<endOptional>>", '<<var;name="x";match=".+">>', "a <<other>>"]
 )
