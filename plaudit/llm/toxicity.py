@@ -31,7 +31,6 @@ from plaudit.llm.scaling import drawn_by_hash, look_up, stored
 from plaudit.llm.texts import AT_PUNCTUATION, Words, find_words, in_slices, lists_by_text, slices, struct_of
 
 MAX_EXAMPLES = 100_000
-MAX_TERMS = 100_000
 STEM_LENGTHS = (3, 5, 7)
 # A clearly toxic word is about seven times likelier in toxic text, and no word is taken to be certain.
 MIN_LOG_ODDS = 2.0
@@ -66,22 +65,20 @@ class Segment(NamedTuple):
     after: float
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from ``(doc_id, text)`` and ``(doc_id, toxic)``, of which at most ``max_examples`` are drawn by hash.
 
-    The model holds the clearly toxic words and stems and the exceptions to those stems, the commonest ``max_terms`` if
-    there are more. Null ids, texts and labels teach nothing. Repeated ids and equal texts count once, as toxic if any
-    of their labels says so. A word counts once in a document, and a stem once for each of its words. Without both
-    classes, or a clearly toxic word, the model is the default.
+    The model holds all clearly toxic words and stems of those examples and all exceptions to the stems. Null ids,
+    texts and labels teach nothing. Repeated ids and equal texts count once, as toxic if any of their labels says so.
+    A word counts once in a document, and a stem once for each of its words. Without both classes, or a clearly toxic
+    word, the model is the default.
     """
     examples = stored(_examples(docs, labels, max_examples))
     counts = checkpoint(_summed(examples.mapInArrow(_count_words, "word string, n_toxic long, n_clean long"), "word"))
     all_toxic, all_clean = _summed(counts).first()
     if not all_toxic or not all_clean:
         return ToxicityModel()
-    terms = _weigh_terms(counts, all_toxic / (all_toxic + all_clean), max_terms).collect()
+    terms = _weigh_terms(counts, all_toxic / (all_toxic + all_clean)).collect()
     toxic_words = [term for term in terms if term.log_odds and term.is_word]
     if not toxic_words:
         return ToxicityModel()
@@ -186,7 +183,7 @@ def _summed(counts: DataFrame, *by: Column | str) -> DataFrame:
     return counts.groupBy(*by).agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
 
 
-def _weigh_terms(counts: DataFrame, toxic_share: float, max_terms: int) -> DataFrame:
+def _weigh_terms(counts: DataFrame, toxic_share: float) -> DataFrame:
     """The log-odds of clearly toxic stems and words, and zero for the others that come directly under such a stem.
 
     Level by level, each term's share of toxic sightings is drawn towards its stem's. The prior is worth about one
@@ -219,7 +216,7 @@ def _weigh_terms(counts: DataFrame, toxic_share: float, max_terms: int) -> DataF
     matters = log_odds(F.greatest("share.less_one_clean", "prior.less_one_clean")) > 0
     listed = reduce(DataFrame.unionByName, levels).where(matters)
     weighed = listed.withColumns({weight: log_odds(F.col("share")[weight]) for weight in LEFT_OUT})
-    return weighed.drop("word", "prior", "share").orderBy(F.expr("n_toxic + n_clean").desc(), "term").limit(max_terms)
+    return weighed.drop("word", "prior", "share")
 
 
 def _scan(spark: SparkSession, log_odds: dict[str, float], background: float) -> Column:

@@ -66,6 +66,16 @@ def test_an_unseen_inflection_follows_its_stem_and_a_common_word_overrules_it(fr
     assert unseen.score > 0.3 and unseen.passages and harmless.score < 0.05 and not harmless.passages
 
 
+def test_a_large_vocabulary_keeps_its_rarest_terms(frame):
+    # Made-up inflections of a made-up insult, each seen once.
+    insults = [f"grumblor{number}" for number in range(110_000)]
+    calm = " ".join(f"w{number}" for number in range(3000))
+    texts = [" ".join(insults[first::20]) for first in range(20)] + [f"{calm} {number}" for number in range(400)]
+    labels = frame([(doc_id, int(doc_id < 20)) for doc_id in range(len(texts))], LABELS)
+    fitted = toxicity.fit_toxicity(frame(enumerate(texts), DOCS), labels)
+    assert sum(fitted.log_odds.get(word, 0) > 0 for word in insults) == len(insults)
+
+
 def test_odd_rows_score_lowest_and_survive_the_filter(frame, model):
     rows = [*enumerate(ODD_TEXTS), (None, "w1"), (None, "w1")]
     docs = frame([*rows, (99, " ".join(INSULTS))], DOCS, clashing="score passages scan row")
