@@ -139,3 +139,12 @@ def test_vocabulary_estimates_are_within_five_percent(spark, samples):
 def test_a_month_without_terms_has_a_vocabulary_of_none(spark, tables):
     tables.add("reviews", "text", [None, "a !"])
     assert [row[1:] for row in rows_of(features.approx_vocabulary_growth(spark, tables.path))] == [(2, 0, 0)]
+
+
+def test_workers_hold_a_table_of_replacements_in_little_more_than_its_text(spark):
+    table = spark.range(50_000).selectExpr("concat('word', id) AS term", "concat('new', id) AS new")
+    assert lookups._broadcast_lookup(table).value.nbytes < 30 * 50_000
+    texts = spark.sql("VALUES (1, 'word7 other word49999'), (2, ''), (3, NULL)").toDF("review_id", "text")
+    rewritten = lookups.WordReplacer(table).rewrite(texts)
+    assert rows_of(rewritten, "text", "n_changed") == [("new7 other new49999", 2), ("", 0), ("", 0)]
+    assert values_of(lookups.WordReplacer(table.limit(0)).rewrite(texts), "n_listed") == [0, 0, 0]
