@@ -148,3 +148,15 @@ def test_workers_hold_a_table_of_replacements_in_little_more_than_its_text(spark
     rewritten = lookups.WordReplacer(table).rewrite(texts)
     assert rows_of(rewritten, "text", "n_changed") == [("new7 other new49999", 2), ("", 0), ("", 0)]
     assert values_of(lookups.WordReplacer(table.limit(0)).rewrite(texts), "n_listed") == [0, 0, 0]
+
+
+def test_dealing_folds_does_not_multiply_the_tasks_of_a_training_pass(spark, awkward, many_partitions, either_join):
+    inputs = Inputs(spark, awkward)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, prepared = training.prepare_search(inputs.stratified(), inputs.vectors())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert prepared.examples.rdd.getNumPartitions() == 1
+    ids = [row.review_id for row in prepared.examples.select("review_id").collect()]
+    assert ids == sorted(ids) and len(ids) == prepared.n_rows
