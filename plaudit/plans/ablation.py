@@ -1,5 +1,6 @@
 """Whether spelling correction and context tagging pay off, review by review."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,9 @@ def spelling_and_tagging_ablation(spark: SparkSession, data_dir: str, output_dir
     ``predictions`` and the returned ``metrics``.
     """
     inputs, output = Inputs(spark, data_dir), Folder.for_output(spark, output_dir)
-    split, refiner = inputs.holdout(), inputs.refiner()
+    refiner = inputs.refiner()
+    # The stages before spelling are the same for all, and each speller reads its texts twice.
+    split = checkpoint(refiner.refine(inputs.holdout(), Switches(tags=False, spelling=False, lemmas=False)))
     scorers = {
         WORD_LIST: partial(lexical.word_list_scores, lexicon=inputs.lexicon()),
         SENSE_SCORE: inputs.sense_scorer(),
@@ -34,7 +37,8 @@ def spelling_and_tagging_ablation(spark: SparkSession, data_dir: str, output_dir
     }
 
     def predict(spelling: str) -> DataFrame:
-        refined = checkpoint(refiner.refine(split, Switches.correcting(spelling, tags=False)))
+        remaining = replace(Switches.correcting(spelling, tags=False), noise=False, lower_case=False)
+        refined = checkpoint(refiner.refine(split, remaining))
         texts = refined.select("review_id", "text")
         answers = {model: score(texts).withColumnRenamed("sentiment", "predicted") for model, score in scorers.items()}
         answers[NAIVE_BAYES] = MultinomialBayes.fit(on_side(refined, TRAIN)).predict(texts)

@@ -5,8 +5,9 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from plaudit.cluster import small_frame
 from plaudit.models.context_tagger import ContextTagger
-from plaudit.operators import morphology
+from plaudit.operators import morphology, spelling
 from plaudit.plans import language, language_sql, sentiment
 from plaudit.plans.inputs import Inputs
 from tests.brute_force import alignment_distance
@@ -157,3 +158,27 @@ def test_context_keeps_a_noun_from_counting_as_praise(spark, kind_reviews):
     kind_reviews.add("word_senses", "lemma word_class sense_no pos_score neg_score", senses)
     assert values_of(sentiment.sense_score_sentiment(spark, kind_reviews.path), "score")[:4] == [0.75, 0.75, 0, 0]
     assert values_of(sentiment.sense_score_in_context(spark, kind_reviews.path), "score")[:4] == [0.75, 0, 0, 0]
+
+
+def test_tagging_in_batches_takes_one_join_and_gives_the_rows_of_many(spark, awkward, limit_broadcasts, capsys):
+    inputs = Inputs(spark, str(awkward))
+    odd = [(-1, "ΟΔΟΣ.Α İyi\tKIND\u00a0Ⓐ😀😀 e\u0301 $0 _"), (-2, " "), (-3, None), (-4, "kind")]
+    texts = inputs.texts().unionByName(small_frame(spark, odd, "review_id bigint, text string"))
+    tagger = inputs.tagger()
+    in_batches = tagger.tag(texts)
+    plan = plan_of(in_batches, capsys)
+    assert plan.count("Join") == plan.count("ArrowEvalPython") == 1
+    limit_broadcasts(50_000)
+    by_joins = ContextTagger(tagger.readings, tagger.endings, tagger.affinities).tag(texts)
+    assert "ArrowEvalPython" not in plan_of(by_joins, capsys)
+    assert_same_rows(in_batches, by_joins)
+
+
+def test_the_keys_of_words_are_shuffled_only_for_a_large_dictionary(spark, limit_broadcasts, capsys):
+    words = small_frame(spark, [["bnak"], ["lone"], ["x"], ["zzzzzz"]], "word string")
+    dictionary = small_frame(spark, [("bank", 5), ("loan", 3), ("a", 9)], "term string, frequency bigint")
+    in_place = spelling.closest_terms(words, dictionary)
+    limit_broadcasts(0)
+    shuffled = spelling.closest_terms(words, dictionary)
+    assert ["hashpartitioning(key" in plan_of(found, capsys) for found in (in_place, shuffled)] == [False, True]
+    assert rows_of(in_place) == rows_of(shuffled) == [("bnak", 1, "bank", 5), ("lone", 2, "loan", 3), ("x", 1, "a", 9)]
